@@ -11,6 +11,8 @@ defaults.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,10 @@ from claimslake.plans import customers as customer_facts
 from claimslake.plans import insights, profiling, refresh, reports
 from claimslake.plans import providers as provider_facts
 from claimslake.plans.silver import SilverTables
-from claimslake.session import source_tag
+from claimslake.session import checkpoint_root, source_tag
+from claimslake.sources import archives
 from claimslake.sources.catalog import TableStore
+from claimslake.streaming import activity
 from claimslake.sources.tables import BATCH_TABLES, RawTables
 
 
@@ -473,3 +477,98 @@ def profile_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def profile_length_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.profile_length_histogram(_raw(spark, source_dir).agents, "Phone")
+
+
+# ------------------------------------------------------------------ zip deliveries
+
+def ingest_archives(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Unpack every delivered zip archive into the landing area; the files landed.
+
+    The manifest (landed files and unreadable archives with their errors) is stored as
+    bronze ``landing_manifest``; storing it is what lands the files, once per run."""
+    store = store_for(spark, source_dir, database)
+    listing = _raw(spark, source_dir).table("landing_archives")
+    manifest = archives.unpack_archives(listing, os.path.join(store.root, "landing"))
+    stored = store.save(manifest, "landing_manifest", "bronze",
+                        "Members unpacked from delivered archives, and archives that could not be read")
+    return archives.landed_files(stored)
+
+
+# ------------------------------------------------------------------ activity stream
+
+def _activity_source(source_dir: str) -> str:
+    return activity.as_stream_path(os.path.join(source_dir, "customer_stream.parquet"))
+
+
+def _stream_checkpoints(spark: SparkSession, store: TableStore, name: str) -> str:
+    return os.path.join(checkpoint_root(spark), store.database, name)
+
+
+def activity_stream_bronze(spark: SparkSession, source_dir: str,
+                           database: str | None = None) -> DataFrame:
+    """Append newly arrived activity files to bronze ``customer_stream_raw``; the table."""
+    store = store_for(spark, source_dir, database)
+    activity.ingest_bronze(spark, _activity_source(source_dir), store,
+                           _stream_checkpoints(spark, store, "activity"))
+    return store.table(activity.BRONZE_TABLE)
+
+
+def activity_stream_ingest(spark: SparkSession, source_dir: str,
+                           database: str | None = None) -> DataFrame:
+    """Stream activity files through bronze into silver ``customer_stream_clean``."""
+    store = store_for(spark, source_dir, database)
+    checkpoints = _stream_checkpoints(spark, store, "activity")
+    activity.ingest_bronze(spark, _activity_source(source_dir), store, checkpoints)
+    activity.ingest_silver(spark, store, checkpoints)
+    return store.table(activity.SILVER_TABLE)
+
+
+def activity_rollups_refresh(spark: SparkSession, source_dir: str,
+                             database: str | None = None) -> DataFrame:
+    """Bring the silver activity table up to date and store both rollups as gold."""
+    store = store_for(spark, source_dir, database)
+    activity_stream_ingest(spark, source_dir, store.database)
+    silver_activity = store.table(activity.SILVER_TABLE)
+    store.save(activity.daily_rollup(silver_activity), activity.DAILY_TABLE, "gold",
+               "Per customer and UTC day: mean heart rate, total steps and calories")
+    store.save(activity.weekly_rollup(silver_activity), activity.WEEKLY_TABLE, "gold",
+               "Per customer and Monday-start week: mean heart rate, total steps and calories")
+    return store.row_counts([activity.DAILY_TABLE, activity.WEEKLY_TABLE])
+
+
+def _activity_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.clean_activity(_raw(spark, source_dir).table("customer_stream"))
+
+
+def customer_stream_daily_agg_facts(spark: SparkSession, source_dir: str,
+                                    database: str | None = None) -> DataFrame:
+    """Store gold daily activity per customer over every reading; the stored rows."""
+    store = store_for(spark, source_dir, database)
+    return store.save(activity.daily_rollup(_activity_batch(spark, source_dir)), activity.DAILY_TABLE,
+                      "gold", "Per customer and UTC day: mean heart rate, total steps and calories")
+
+
+def customer_stream_weekly_agg_facts(spark: SparkSession, source_dir: str,
+                                     database: str | None = None) -> DataFrame:
+    """Store gold weekly activity per customer over every reading; the stored rows."""
+    store = store_for(spark, source_dir, database)
+    return store.save(activity.weekly_rollup(_activity_batch(spark, source_dir)), activity.WEEKLY_TABLE,
+                      "gold", "Per customer and Monday-start week: mean heart rate, total steps and calories")
+
+
+def activity_daily_watermarked(spark: SparkSession, source_dir: str,
+                               database: str | None = None) -> DataFrame:
+    """Incremental daily rollup over the activity stream, ten minutes' lateness allowed."""
+    store = store_for(spark, source_dir, database)
+    return activity.run_watermarked_rollup(
+        spark, _activity_source(source_dir), store, "activity_daily_watermarked",
+        _stream_checkpoints(spark, store, "activity_daily_watermarked"), "day")
+
+
+def activity_weekly_watermarked(spark: SparkSession, source_dir: str,
+                                database: str | None = None) -> DataFrame:
+    """Incremental weekly rollup over the activity stream, ten minutes' lateness allowed."""
+    store = store_for(spark, source_dir, database)
+    return activity.run_watermarked_rollup(
+        spark, _activity_source(source_dir), store, "activity_weekly_watermarked",
+        _stream_checkpoints(spark, store, "activity_weekly_watermarked"), "week")
