@@ -21,7 +21,7 @@ from claimslake.plans import agents as agent_facts
 from claimslake.plans import customers as customer_facts
 from claimslake.plans import insights, profiling, refresh, reports
 from claimslake.plans import providers as provider_facts
-from claimslake.plans.silver import SilverTables
+from claimslake.plans.silver import SilverTables, clean_payments
 from claimslake.session import checkpoint_root, source_tag
 from claimslake.sources import archives
 from claimslake.sources.catalog import TableStore
@@ -307,7 +307,10 @@ def total_payments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payment_history(spark: SparkSession, source_dir: str,
                     policy_number: str = insights.DEFAULT_POLICY_NUMBER) -> DataFrame:
-    return insights.payment_history(silver(spark, source_dir).payments, policy_number)
+    # Payments are cleaned row by row, so the key filter can run on the delivered column
+    # first, where it reaches the Parquet scan (the cleaned column is an expression).
+    delivered = _raw(spark, source_dir).payments.where(F.col("Policy_Number") == F.lit(policy_number))
+    return insights.payment_history(clean_payments(delivered), policy_number)
 
 
 def payments_by_customer(spark: SparkSession, source_dir: str, order: str = "ASC") -> DataFrame:

@@ -6,6 +6,7 @@ the ``TEST_DATA_DIR`` environment variable.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import sys
 from decimal import Decimal
@@ -49,6 +50,8 @@ def normalize(value):
         return value
     if isinstance(value, (float, Decimal)):
         return round(float(value), 6)
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v) for v in value)
     return value
