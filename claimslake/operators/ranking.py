@@ -36,7 +36,9 @@ def top_n(df: DataFrame, n: int, order_by: Sequence[Column]) -> DataFrame:
 def rows_at_max(df: DataFrame, value: str) -> DataFrame:
     """Every row whose ``value`` equals the column's maximum (all ties kept).
 
-    The maximum is an uncorrelated scalar subquery: computed once with a partial
-    aggregate and compared row by row, with no global window or cross join.
+    The maximum is a global aggregate (always exactly one row, so broadcasting it is
+    bounded) joined back on equality. Both sides share ``df``'s plan, so Spark computes
+    it once and reuses the shuffle; there is no global window and no cross join.
     """
-    return df.where(F.col(value) == df.select(F.max(value)).scalar())
+    top = df.agg(F.max(value).alias("__max_value"))
+    return df.join(F.broadcast(top), F.col(value) == F.col("__max_value")).drop("__max_value")
