@@ -240,6 +240,11 @@ def agents_with_most_rejections(spark: SparkSession, source_dir: str) -> DataFra
                                                s.rejected_claims)
 
 
+def claim_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = silver(spark, source_dir)
+    return reports.claim_status_summary(s.claims, s.reimbursement, s.rejected_claims)
+
+
 # ------------------------------------------------------------------ insights
 
 def claims_for_agent(spark: SparkSession, source_dir: str,

@@ -18,26 +18,35 @@ from pyspark.sql import functions as F
 from claimslake.functions.money import TOTAL
 
 
-def agent_monthly_totals(customers: DataFrame, policies: DataFrame) -> DataFrame:
-    """Per agent id (NULL a group) and start month: policies sold, premium, start dates."""
-    per_customer = policies.groupBy(
-        "customer_id", F.month("policy_start_date").cast("int").alias("start_month")).agg(
+def agent_monthly_totals(customers: DataFrame, policies: DataFrame,
+                         by_year: bool = False) -> DataFrame:
+    """Per agent id (NULL a group) and start month: policies sold, premium, start dates.
+
+    ``by_year=True`` keeps the start year (``start_year``) apart instead of merging years."""
+    periods = [F.month("policy_start_date").cast("int").alias("start_month")]
+    if by_year:
+        periods.insert(0, F.year("policy_start_date").cast("int").alias("start_year"))
+    keys = [c for c in ("start_year", "start_month") if by_year or c == "start_month"]
+    per_customer = policies.groupBy("customer_id", *periods).agg(
         F.count("policy_number").alias("sold"),
         F.sum("daily_premium").alias("premium"),
         F.count("policy_start_date").alias("started"),
     )
     joined = per_customer.join(customers.select("customer_id", "agent_id"), "customer_id")
-    return joined.groupBy("agent_id", "start_month").agg(
+    return joined.groupBy("agent_id", *keys).agg(
         F.sum("sold").alias("policies_sold"),
         F.sum("premium").alias("premium"),
         F.sum("started").alias("started"),
     )
 
 
-def agent_monthly_sales(customers: DataFrame, policies: DataFrame) -> DataFrame:
-    """Policies sold per agent and calendar month of start (years merged)."""
-    return agent_monthly_totals(customers, policies).select(
-        "agent_id", "start_month", F.col("policies_sold").cast("bigint"))
+def agent_monthly_sales(customers: DataFrame, policies: DataFrame,
+                        by_year: bool = False) -> DataFrame:
+    """Policies sold per agent and calendar month of start (years merged unless
+    ``by_year``)."""
+    periods = ["start_year", "start_month"] if by_year else ["start_month"]
+    return agent_monthly_totals(customers, policies, by_year).select(
+        "agent_id", *periods, F.col("policies_sold").cast("bigint"))
 
 
 def _agent_totals(monthly: DataFrame) -> DataFrame:

@@ -29,13 +29,18 @@ def customer_renewals(policies: DataFrame) -> DataFrame:
     return policies.groupBy("customer_id").agg(F.count("policy_number").alias("total_policy_renewals"))
 
 
-def customer_quarter_totals(claims: DataFrame, policies: DataFrame) -> DataFrame:
+def customer_quarter_totals(claims: DataFrame, policies: DataFrame,
+                            by_year: bool = False) -> DataFrame:
     """Per customer id and claim quarter over ``claims JOIN policies``: pairs, claims with
-    a number, summed premium, claims above the policy's coverage."""
+    a number, summed premium, claims above the policy's coverage. Quarters of different
+    years merge unless ``by_year``."""
     pairs = claims.select("policy_number", "claim_number", "claim_date", "amount_claimed").join(
         policies.select("policy_number", "customer_id", "daily_premium", "insurance_coverage"),
         "policy_number")
-    return pairs.groupBy("customer_id", F.quarter("claim_date").alias("quarter")).agg(
+    periods = [F.quarter("claim_date").alias("quarter")]
+    if by_year:
+        periods.insert(0, F.year("claim_date").alias("year"))
+    return pairs.groupBy("customer_id", *periods).agg(
         F.count(F.lit(1)).alias("pairs"),
         F.count("claim_number").alias("numbered"),
         F.sum("daily_premium").alias("premium"),
@@ -43,8 +48,8 @@ def customer_quarter_totals(claims: DataFrame, policies: DataFrame) -> DataFrame
     )
 
 
-def _quarterly_metrics(claims: DataFrame, policies: DataFrame) -> DataFrame:
-    quarters = customer_quarter_totals(claims, policies)
+def _quarterly_metrics(claims: DataFrame, policies: DataFrame, by_year: bool = False) -> DataFrame:
+    quarters = customer_quarter_totals(claims, policies, by_year)
     ratio = F.try_divide(F.col("premium").cast("double"), F.nullif(F.col("numbered"), F.lit(0)))
     return quarters.groupBy("customer_id").agg(
         F.avg(F.col("pairs").cast("double")).alias("average_claim_frequency"),
@@ -53,14 +58,18 @@ def _quarterly_metrics(claims: DataFrame, policies: DataFrame) -> DataFrame:
     )
 
 
-def customer_claim_frequency(claims: DataFrame, policies: DataFrame) -> DataFrame:
-    """Mean claims per quarter with claims, years merged."""
-    return _quarterly_metrics(claims, policies).select("customer_id", "average_claim_frequency")
+def customer_claim_frequency(claims: DataFrame, policies: DataFrame,
+                             by_year: bool = False) -> DataFrame:
+    """Mean claims per quarter with claims; years merged unless ``by_year`` (then each
+    year's quarter counts on its own)."""
+    return _quarterly_metrics(claims, policies, by_year).select("customer_id", "average_claim_frequency")
 
 
-def customer_premium_ratio(claims: DataFrame, policies: DataFrame) -> DataFrame:
-    """Mean over quarters of summed daily premium per claim."""
-    return _quarterly_metrics(claims, policies).select("customer_id", "quarterly_avg_ratio")
+def customer_premium_ratio(claims: DataFrame, policies: DataFrame,
+                           by_year: bool = False) -> DataFrame:
+    """Mean over quarters of summed daily premium per claim (years merged unless
+    ``by_year``)."""
+    return _quarterly_metrics(claims, policies, by_year).select("customer_id", "quarterly_avg_ratio")
 
 
 def customer_invalid_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:

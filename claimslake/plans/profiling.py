@@ -127,16 +127,19 @@ def profile_invalid_dates(checks: Mapping[str, tuple[DataFrame, list[str]]]) ->
     return _union(parts)
 
 
-def profile_missing_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+def profile_missing_rows(tables: Mapping[str, DataFrame], include_nulls: bool = False) -> DataFrame:
     """Rows holding a cell written as a missing-value word (``null``, ``n/a``, ``na``,
-    ``?`` after trimming white space and lowercasing); real NULLs do not count."""
+    ``?`` after trimming white space and lowercasing). Real NULLs do not count unless
+    ``include_nulls``, which also reports rows with a NULL cell in any column."""
     parts = []
     for name, df in tables.items():
         text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-        if not text_cols:
+        checks = [F.coalesce(is_missing_word(F.col(f"`{c}`")), F.lit(False)) for c in text_cols]
+        if include_nulls:
+            checks += [F.col(f"`{c}`").isNull() for c in df.columns]
+        if not checks:
             continue
-        hit = reduce(lambda a, b: a | b,
-                     [F.coalesce(is_missing_word(F.col(f"`{c}`")), F.lit(False)) for c in text_cols])
+        hit = reduce(lambda a, b: a | b, checks)
         parts.append(df.where(hit).select(
             F.lit(name).alias("table_name"),
             F.col(f"`{df.columns[0]}`").cast("string").alias("record_id")))

@@ -92,14 +92,21 @@ def provider_rejected_claims(claims: DataFrame, rejected_claims: DataFrame) -> D
 
 
 def providers_agg_facts(claims: DataFrame, reimbursement: DataFrame,
-                        rejected_claims: DataFrame) -> DataFrame:
+                        rejected_claims: DataFrame, keep_all: bool = False) -> DataFrame:
     """The provider fact table: one row per non-NULL provider id present in all four
     metrics, i.e. with at least one never-rejected claim and one rejected claim.
 
-    The provider table plays no part, so unknown provider ids appear."""
-    totals = provider_outcome_totals(claims, reimbursement, rejected_claims).where(
-        (F.col("kept_claims") > 0) & F.col("provider_id").isNotNull())
+    The provider table plays no part, so unknown provider ids appear. ``keep_all=True``
+    keeps every provider with a claim instead, with NULL where a metric has no row."""
+    totals = provider_outcome_totals(claims, reimbursement, rejected_claims)
     rejected = provider_rejected_claims(claims, rejected_claims)
+    if keep_all:
+        totals = totals.withColumn(
+            "total_profit", F.when(F.col("kept_claims") > 0, F.col("total_profit")))
+        return totals.join(rejected, "provider_id", "left").select(
+            "provider_id", "total_profit", "average_settlement_time", "total_reimburse_claims",
+            "total_rejected_claims")
+    totals = totals.where((F.col("kept_claims") > 0) & F.col("provider_id").isNotNull())
     return totals.join(rejected, "provider_id").select(
         "provider_id", "total_profit", "average_settlement_time", "total_reimburse_claims",
         "total_rejected_claims")

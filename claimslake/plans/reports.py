@@ -173,3 +173,33 @@ def agents_with_most_rejections(agents: DataFrame, customers: DataFrame, policie
     counts = per_name.select("agent_id", "name",
                              F.col("value").cast("bigint").alias("rejected_claim_count"))
     return rows_at_max(counts, "rejected_claim_count")
+
+
+# Claim outcome labels, from the outcome tables a claim appears in.
+CLAIM_STATUSES = ("reimbursed", "rejected", "reimbursed and rejected", "pending")
+
+
+def claim_status_summary(claims: DataFrame, reimbursement: DataFrame,
+                         rejected_claims: DataFrame) -> DataFrame:
+    """Claims per outcome: ``reimbursed`` (a reimbursement row, no rejection row),
+    ``rejected`` (the reverse), ``reimbursed and rejected``, or ``pending`` (neither).
+
+    Per status: ``claims`` (claim rows), ``total_claimed`` and ``total_approved`` (summed
+    over the claims' reimbursement rows). The outcome tables are reduced to one row per
+    claim number before the join, so a claim settled twice still counts once."""
+    paid = reimbursement.groupBy("claim_number").agg(F.sum("amount_approved").alias("approved"),
+                                                     F.lit(True).alias("reimbursed"))
+    refused = rejected_claims.select("claim_number").distinct().withColumn("rejected", F.lit(True))
+    rows = claims.select("claim_number", "amount_claimed") \
+        .join(paid, "claim_number", "left").join(refused, "claim_number", "left")
+    is_paid = F.col("reimbursed").isNotNull()
+    is_refused = F.col("rejected").isNotNull()
+    status = (F.when(is_paid & is_refused, F.lit(CLAIM_STATUSES[2]))
+              .when(is_paid, F.lit(CLAIM_STATUSES[0]))
+              .when(is_refused, F.lit(CLAIM_STATUSES[1]))
+              .otherwise(F.lit(CLAIM_STATUSES[3])))
+    return rows.groupBy(status.alias("status")).agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.sum("amount_claimed").cast(TOTAL).alias("total_claimed"),
+        F.sum("approved").cast(TOTAL).alias("total_approved"),
+    )

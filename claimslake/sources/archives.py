@@ -142,3 +142,21 @@ def landed_files(manifest: DataFrame) -> DataFrame:
 def unreadable(manifest: DataFrame) -> DataFrame:
     """Archives and members that could not be landed, with the reason."""
     return manifest.where(F.col("error").isNotNull()).select("archive", "member", "error")
+
+
+def landed_exports(spark, manifest: DataFrame, file_name: str, multiline: bool = False,
+                   schema=None) -> DataFrame:
+    """All landed copies of one export (for example ``Claims.csv``, in any folder of any
+    archive) read as one table, with the file each row came from.
+
+    The file names come from the stored manifest; the read itself is one distributed
+    CSV scan over all of them."""
+    from claimslake.sources.csv import scan_csv, scan_csv_multiline, with_source_file
+    rows = manifest.where(F.col("error").isNull() & F.col("landed_path").isNotNull()
+                          & (F.element_at(F.split("member", "/"), -1) == F.lit(file_name))) \
+        .select("landed_path").distinct().collect()
+    paths = sorted(r[0] for r in rows)
+    if not paths:
+        return None
+    reader = scan_csv_multiline if multiline else scan_csv
+    return with_source_file(reader(spark, paths, schema=schema))

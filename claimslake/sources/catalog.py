@@ -80,3 +80,16 @@ class TableStore:
         for part in parts[1:]:
             out = out.unionByName(part)
         return out
+
+
+def register_views(tables, names) -> list[str]:
+    """Make tables queryable in SQL: a temporary view per name over ``tables.table(name)``
+    (for example the silver tables of ``SilverTables``). Returns the view names."""
+    for name in names:
+        tables.table(name).createOrReplaceTempView(name)
+    return list(names)
+
+
+def scan_table(spark: SparkSession, qualified_name: str) -> DataFrame:
+    """A stored table by its (optionally database-qualified) name."""
+    return spark.table(qualified_name)

@@ -81,3 +81,15 @@ def test_landed_csv_reads_back(spark, tmp_path):
     provider = scan_csv_multiline(spark, str(folder / "Provider.csv"))
     assert dict(provider.dtypes)["Phone"] == "string"
     assert [tuple(r) for r in provider.collect()] == [("Provider_1", "Care,\nCentre", "0123456789")]
+
+
+def test_landed_exports_read_every_copy(spark, tmp_path):
+    first = make_zip({"export/Claims.csv": CLAIMS_CSV.encode()}, folders=["export/"])
+    second = make_zip({"Claims.csv": CLAIMS_CSV.replace("CLM-1", "CLM-9").encode()},
+                      compression=zipfile.ZIP_STORED)
+    manifest = archives.unpack_archives(listing(spark, [("a.zip", first), ("b.zip", second)]),
+                                        str(tmp_path / "landing"))
+    stored = spark.createDataFrame(manifest.collect(), manifest.schema)
+    claims = archives.landed_exports(spark, stored, "Claims.csv")
+    assert sorted(r.Claim_Number for r in claims.collect()) == ["CLM-1", "CLM-2", "CLM-2", "CLM-9"]
+    assert claims.select("source_file").distinct().count() == 2

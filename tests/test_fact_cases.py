@@ -149,3 +149,31 @@ def test_agents_with_most_policies_keeps_all_ties(spark):
                                  ("P2", "CU2", None, None, None, None, None)], POL)
     rows = sorted(tuple(r) for r in reports.agents_with_most_policies(agents_df, cust, pol).collect())
     assert rows == [("AG1", "A", 1), ("AG2", "B", 1)]
+
+
+def test_keep_all_providers_option(outcome_tables):
+    claims, reimbursement, rejected = outcome_tables
+    rows = {r.provider_id: r for r in providers.providers_agg_facts(
+        claims, reimbursement, rejected, keep_all=True).collect()}
+    assert set(rows) == {"PR1", "PR2", None}
+    assert rows["PR2"].total_profit is None and rows["PR2"].total_rejected_claims == 1
+    assert rows[None].total_rejected_claims is None
+
+
+def test_by_year_keeps_years_apart(spark):
+    import datetime as dt
+    cust = spark.createDataFrame([("CU1", "A", "AG1", None, None, None, None, None, None)], CUST)
+    pol = spark.createDataFrame([
+        ("P1", "CU1", "PL1", dt.date(2020, 3, 1), None, None, None),
+        ("P2", "CU1", "PL1", dt.date(2021, 3, 9), None, None, None),
+    ], POL)
+    merged = [tuple(r) for r in agents.agent_monthly_sales(cust, pol).collect()]
+    assert merged == [("AG1", 3, 2)]
+    split = sorted(tuple(r) for r in agents.agent_monthly_sales(cust, pol, by_year=True).collect())
+    assert split == [("AG1", 2020, 3, 1), ("AG1", 2021, 3, 1)]
+    claims = spark.createDataFrame([
+        ("C1", "P1", None, dt.date(2020, 1, 5), None, None),
+        ("C2", "P1", None, dt.date(2021, 1, 5), None, None),
+    ], CLAIMS)
+    assert customers.customer_claim_frequency(claims, pol).first().average_claim_frequency == 2.0
+    assert customers.customer_claim_frequency(claims, pol, by_year=True).first().average_claim_frequency == 1.0

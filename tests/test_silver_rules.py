@@ -70,3 +70,23 @@ def test_expectation_counts_add_up(spark):
         "valid_amount_claimed": (1, 1, 1),
     }
     assert all(sum(v) == 3 for v in report.values())
+
+
+def test_missing_rows_can_include_real_nulls(spark):
+    from claimslake.plans.profiling import profile_missing_rows
+
+    df = spark.createDataFrame([("A", " N/A "), ("B", None), ("C", "ok")], "id string, v string")
+    assert [r.record_id for r in profile_missing_rows({"t": df}).collect()] == ["A"]
+    assert sorted(r.record_id for r in profile_missing_rows({"t": df}, include_nulls=True).collect()) == ["A", "B"]
+
+
+def test_silver_tables_as_sql_views(spark):
+    from conftest import SMALL
+
+    from claimslake.sources.catalog import register_views
+    from claimslake.sources.tables import RawTables
+
+    tables = silver.SilverTables.from_raw(RawTables(spark, SMALL))
+    register_views(tables, ["claims", "reimbursement"])
+    n = spark.sql("SELECT count(*) FROM claims c JOIN reimbursement r USING (claim_number)").first()[0]
+    assert n == tables.claims.join(tables.reimbursement, "claim_number").count()
