@@ -25,7 +25,6 @@ from __future__ import annotations
 import json
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -48,6 +47,10 @@ PERIODS = {
 
 METRIC_COLUMNS = ("avg_heart_rate", "total_steps", "total_calories_burned")
 
+# Stored versions of incremental rollup windows, one per micro-batch that updated them.
+VERSION_SCHEMA = ("customer_id string, window_start timestamp, avg_heart_rate double, "
+                  "total_steps bigint, total_calories_burned double, batch_id bigint")
+
 
 def period_window(ts: Column | str, period: str) -> Column:
     """The UTC day or Monday-start week window holding ``ts``."""
@@ -76,16 +79,20 @@ def as_stream_path(path: str) -> str:
 
 # ------------------------------------------------------------------ schema store
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever filesystem the path names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    filesystem = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(filesystem.exists(hadoop_path))
+
+
 def stored_schema(spark: SparkSession, source_path: str, schema_dir: str) -> StructType:
     """The stream's schema: read from ``schema_dir`` if stored, else inferred from the
     files present now and stored there (written with Spark, so any shared filesystem
     works)."""
-    try:
-        text = spark.read.text(schema_dir).first()
-    except AnalysisException:
-        text = None
-    if text is not None:
-        return StructType.fromJson(json.loads(text[0]))
+    if path_exists(spark, schema_dir):
+        return StructType.fromJson(json.loads(spark.read.text(schema_dir).first()[0]))
     schema = spark.read.parquet(source_path).schema
     spark.createDataFrame([(schema.json(),)], "value string").coalesce(1) \
         .write.mode("errorifexists").text(schema_dir)
@@ -223,9 +230,11 @@ def run_watermarked_rollup(spark: SparkSession, source_path: str, store: TableSt
              .trigger(availableNow=True)
              .start())
     _finish(query)
-    versions = spark.read.schema(
-        "customer_id string, window_start timestamp, avg_heart_rate double, total_steps bigint, "
-        "total_calories_burned double, batch_id bigint").parquet(location)
+    if not path_exists(spark, location):
+        empty = spark.createDataFrame([], VERSION_SCHEMA).drop("batch_id")
+        return store.save(empty, table, "gold",
+                          f"Incremental {period} activity rollup per customer, labelled by window")
+    versions = spark.read.schema(VERSION_SCHEMA).parquet(location)
     latest = versions.groupBy("customer_id", "window_start").agg(
         F.max_by(F.struct(*METRIC_COLUMNS), "batch_id").alias("m"))
     current = latest.select("customer_id", "window_start",
