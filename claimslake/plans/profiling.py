@@ -114,14 +114,23 @@ def profile_invalid_emails(emails: Mapping[str, tuple[DataFrame, str]]) -> DataF
     return _union(parts)
 
 
-def profile_invalid_dates(checks: Mapping[str, tuple[DataFrame, list[str]]]) -> DataFrame:
+def profile_invalid_dates(checks: Mapping[str, tuple[DataFrame, list[str]]],
+                          strict: bool = False) -> DataFrame:
     """One row per input row and checked date column whose date is NULL:
-    ``table_name``, ``record_id`` (the row's first column), ``column_name``."""
+    ``table_name``, ``record_id`` (the row's first column), ``column_name``.
+
+    With ``strict=True`` a date delivered as text also counts as missing when it is not
+    a ``yyyy-MM-dd`` date (typed date columns are unaffected)."""
     parts = []
     for name, (df, cols) in checks.items():
         record = F.col(f"`{df.columns[0]}`").cast("string")
+        types = dict((f.name, f.dataType) for f in df.schema.fields)
         for col in cols:
-            parts.append(df.where(F.col(f"`{col}`").isNull()).select(
+            value = F.col(f"`{col}`")
+            missing = value.isNull()
+            if strict and isinstance(types[col], StringType):
+                missing = missing | F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).isNull()
+            parts.append(df.where(missing).select(
                 F.lit(name).alias("table_name"), record.alias("record_id"),
                 F.lit(col).alias("column_name")))
     return _union(parts)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation
 
@@ -37,6 +38,18 @@ GOLD_COMMENTS = {
 }
 
 
+# Tables of one layer are independent, so they are written by concurrent Spark jobs:
+# the small tables (agents, plans) then run beside the large ones instead of leaving the
+# cluster idle between jobs.
+PARALLEL_WRITES = 4
+
+
+def _each(items: Sequence[str], action: Callable[[str], object]) -> None:
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        for future in [pool.submit(action, item) for item in items]:
+            future.result()
+
+
 def bronze_name(table: str) -> str:
     return f"{table}_raw"
 
@@ -48,9 +61,8 @@ def silver_name(table: str) -> str:
 def load_bronze(store: TableStore, read: Callable[[str], DataFrame],
                 tables: Sequence[str] = BATCH_TABLES) -> DataFrame:
     """Store every delivered table unchanged as ``<table>_raw`` and return row counts."""
-    for table in tables:
-        store.save(read(table), bronze_name(table), "bronze",
-                   f"Delivered {table} rows, unchanged")
+    _each(tables, lambda table: store.save(read(table), bronze_name(table), "bronze",
+                                           f"Delivered {table} rows, unchanged"))
     return store.row_counts([bronze_name(t) for t in tables])
 
 
@@ -77,8 +89,7 @@ def save_silver_table(store: TableStore, table: str, raw: DataFrame) -> DataFram
 def refresh_silver(store: TableStore, read: Callable[[str], DataFrame],
                    tables: Sequence[str] = BATCH_TABLES) -> DataFrame:
     """Build every silver table from the given inputs and return row counts."""
-    for table in tables:
-        save_silver_table(store, table, read(table))
+    _each(tables, lambda table: save_silver_table(store, table, read(table)))
     return store.row_counts([silver_name(t) for t in tables])
 
 
@@ -95,9 +106,8 @@ def gold_tables(silver: SilverTables) -> dict[str, DataFrame]:
 
 def refresh_gold(store: TableStore) -> DataFrame:
     """Build the fact tables from the *stored* silver tables and return row counts."""
-    silver = SilverTables.from_store(store)
-    for name, df in gold_tables(silver).items():
-        store.save(df, name, "gold", GOLD_COMMENTS[name])
+    facts = gold_tables(SilverTables.from_store(store))
+    _each(list(facts), lambda name: store.save(facts[name], name, "gold", GOLD_COMMENTS[name]))
     return store.row_counts(list(GOLD_TABLES))
 
 

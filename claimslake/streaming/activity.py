@@ -47,6 +47,9 @@ PERIODS = {
 
 METRIC_COLUMNS = ("avg_heart_rate", "total_steps", "total_calories_burned")
 
+# Files taken per micro-batch: bounds the size of one batch when a backlog has built up.
+MAX_FILES_PER_TRIGGER = 1000
+
 # Stored versions of incremental rollup windows, one per micro-batch that updated them.
 VERSION_SCHEMA = ("customer_id string, window_start timestamp, avg_heart_rate double, "
                   "total_steps bigint, total_calories_burned double, batch_id bigint")
@@ -107,7 +110,7 @@ def _finish(query: StreamingQuery) -> StreamingQuery:
 
 
 def ingest_bronze(spark: SparkSession, source_path: str, store: TableStore, checkpoint_dir: str,
-                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+                  max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> StreamingQuery:
     """Append every newly arrived activity file to ``customer_stream_raw``; returns the
     finished query."""
     schema = stored_schema(spark, source_path, os.path.join(checkpoint_dir, "schema"))
@@ -202,7 +205,7 @@ def watermarked_windows(stream: DataFrame, period: str, delay: str = "10 minutes
 
 def run_watermarked_rollup(spark: SparkSession, source_path: str, store: TableStore, table: str,
                            checkpoint_dir: str, period: str, delay: str = "10 minutes",
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Maintain ``table`` incrementally from the activity files and return its rows, one
     per customer and window.
 
