@@ -155,9 +155,23 @@ def ingest_silver(spark: SparkSession, store: TableStore, checkpoint_dir: str) -
         seen.add(progress.batchId)
         for key in totals:
             totals[key] += int(metrics[key])
+    _add_rule_counts(store, SILVER_TABLE, totals)
     return totals
 
 
+def _add_rule_counts(store: TableStore, name: str, counts: dict[str, int]) -> None:
+    """Add one run's rule counts to the running totals kept as table properties
+    (``expectation.<rule>.<passed|failed|unknown>``)."""
+    current = {r.key: r.value for r in store.spark.sql(
+        f"SHOW TBLPROPERTIES {store.qualified(name)}").collect()}
+    updates = []
+    for key, value in counts.items():
+        rule, kind = key.split("__")
+        prop = f"expectation.{rule}.{kind}"
+        updates.append(f"'{prop}' = '{int(current.get(prop, 0)) + value}'")
+    store.spark.sql(f"ALTER TABLE {store.qualified(name)} SET TBLPROPERTIES ({', '.join(updates)})")
+
+
 def _tag(store: TableStore, name: str, layer: str, comment: str) -> None:
     store.spark.sql(f"COMMENT ON TABLE {store.qualified(name)} IS '{comment}'")
     store.spark.sql(f"ALTER TABLE {store.qualified(name)} SET TBLPROPERTIES ('quality' = '{layer}')")

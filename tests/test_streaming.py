@@ -61,6 +61,10 @@ def test_bronze_and_silver_take_each_file_once(spark, landing, tmp_path):
                               "heart_rate", "total_steps", "calories"]
     assert Counter(tuple(r) for r in silver.collect()) == Counter(first + second)
     assert Counter(tuple(r) for r in store.table(activity.BRONZE_TABLE).collect()) == Counter(first + second)
+    props = {r.key: r.value for r in spark.sql(
+        f"SHOW TBLPROPERTIES {store.qualified(activity.SILVER_TABLE)}").collect()}
+    assert (int(props["expectation.valid_heart_rate.passed"]), int(props["expectation.valid_heart_rate.failed"]),
+            int(props["expectation.valid_heart_rate.unknown"])) == (2, 1, 1)
     assert store.layer_of(activity.BRONZE_TABLE) == "bronze"
     assert store.layer_of(activity.SILVER_TABLE) == "silver"
 
