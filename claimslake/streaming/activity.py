@@ -224,9 +224,12 @@ def run_watermarked_rollup(spark: SparkSession, source_path: str, store: TableSt
     per customer and window.
 
     Each micro-batch's updated windows are written under their batch id (a replayed
-    batch rewrites exactly its own folder), and the table's answer is the newest version
-    of each window. Windows that fell behind the watermark are closed in the streaming
-    state and never change again, so a very late reading cannot reopen one.
+    batch rewrites exactly its own folder). After the run, only the versions newer than
+    the last merged batch (kept in the table property ``rollup.merged_through``) are
+    merged into the current table, newest version winning, so a run costs the size of
+    the table plus its own updates, not the whole history. Windows that fell behind the
+    watermark are closed in the streaming state and never change again, so a very late
+    reading cannot reopen one.
     """
     schema = stored_schema(spark, source_path, os.path.join(checkpoint_dir, "schema"))
     reader = spark.readStream.schema(schema)
@@ -247,14 +250,43 @@ def run_watermarked_rollup(spark: SparkSession, source_path: str, store: TableSt
              .trigger(availableNow=True)
              .start())
     _finish(query)
+    return merge_versions(spark, store, table, location, period)
+
+
+def merge_versions(spark: SparkSession, store: TableStore, table: str, location: str,
+                   period: str) -> DataFrame:
+    """Fold the window versions written since the last merge into ``table``."""
+    comment = f"Incremental {period} activity rollup per customer, labelled by window"
+    columns = ["customer_id", "window_start", *METRIC_COLUMNS]
+    merged_through = -1
+    current = None
+    if store.exists(table):
+        props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {store.qualified(table)}").collect()}
+        merged_through = int(props.get("rollup.merged_through", -1))
+        current = store.table(table).select(*columns, F.lit(-1).cast("bigint").alias("batch_id"))
     if not path_exists(spark, location):
-        empty = spark.createDataFrame([], VERSION_SCHEMA).drop("batch_id")
-        return store.save(empty, table, "gold",
-                          f"Incremental {period} activity rollup per customer, labelled by window")
-    versions = spark.read.schema(VERSION_SCHEMA).parquet(location)
-    latest = versions.groupBy("customer_id", "window_start").agg(
+        if current is not None:
+            return store.table(table)
+        return store.save(spark.createDataFrame([], VERSION_SCHEMA).drop("batch_id"), table, "gold", comment)
+    fresh = spark.read.schema(VERSION_SCHEMA).parquet(location).where(F.col("batch_id") > merged_through)
+    newest_batch = fresh.agg(F.max("batch_id")).first()[0]
+    if newest_batch is None and current is not None:
+        return store.table(table)
+    candidates = fresh if current is None else current.unionByName(fresh)
+    latest = candidates.groupBy("customer_id", "window_start").agg(
         F.max_by(F.struct(*METRIC_COLUMNS), "batch_id").alias("m"))
-    current = latest.select("customer_id", "window_start",
-                            *[F.col(f"m.{c}").alias(c) for c in METRIC_COLUMNS])
-    return store.save(current, table, "gold",
-                      f"Incremental {period} activity rollup per customer, labelled by window")
+    merged = latest.select("customer_id", "window_start",
+                           *[F.col(f"m.{c}").alias(c) for c in METRIC_COLUMNS])
+    # The merge reads the table it replaces: materialise it in the checkpoint folder first.
+    ensure_checkpoint_dir(spark)
+    stored = store.save(merged.checkpoint(), table, "gold", comment)
+    through = merged_through if newest_batch is None else int(newest_batch)
+    spark.sql(f"ALTER TABLE {store.qualified(table)} SET TBLPROPERTIES ('rollup.merged_through' = '{through}')")
+    return stored
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Use the session's checkpoint folder; name one under the lake only when unset."""
+    from claimslake.session import checkpoint_root
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(os.path.join(checkpoint_root(spark), "lineage"))
