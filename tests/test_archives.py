@@ -93,3 +93,22 @@ def test_landed_exports_read_every_copy(spark, tmp_path):
     claims = archives.landed_exports(spark, stored, "Claims.csv")
     assert sorted(r.Claim_Number for r in claims.collect()) == ["CLM-1", "CLM-2", "CLM-2", "CLM-9"]
     assert claims.select("source_file").distinct().count() == 2
+
+
+def test_ingest_archives_matches_zipfile_listing(spark):
+    from conftest import DATA_DIR
+
+    from claimslake import jobs
+
+    source = os.path.join(DATA_DIR, "sf0.1")
+    got = {(r.archive, r.member): r.n_bytes for r in jobs.ingest_archives(spark, source, "landing_check").collect()}
+    expected = {}
+    for row in spark.read.parquet(os.path.join(source, "landing_archives.parquet")).collect():
+        try:
+            bundle = zipfile.ZipFile(io.BytesIO(row.content))
+        except zipfile.BadZipFile:
+            continue
+        for info in bundle.infolist():
+            if not info.is_dir():
+                expected[(row.path, info.filename)] = info.file_size
+    assert got == expected and len(got) > 0

@@ -177,3 +177,30 @@ def test_by_year_keeps_years_apart(spark):
     ], CLAIMS)
     assert customers.customer_claim_frequency(claims, pol).first().average_claim_frequency == 2.0
     assert customers.customer_claim_frequency(claims, pol, by_year=True).first().average_claim_frequency == 1.0
+
+
+def test_approximate_subscriber_counts_are_exact_when_small(spark):
+    from pyspark.sql import functions as F
+
+    sizes = [1, 7, 42, 99, 150, 3000]
+    pol_rows, cust_rows, sub_rows, plan_rows = [], [], [], []
+    for size in sizes:
+        plan = f"PLAN-{size}"
+        plan_rows.append((plan,))
+        for i in range(size):
+            cust = f"CU-{size}-{i}"
+            pol_rows.append((f"P-{size}-{i}", cust, plan, None, None, None, None))
+            cust_rows.append((cust, None, None, f"SUB_{size}_{i}", None, None, None, None, None))
+            sub_rows.append((f"SUB_{size}_{i}",))
+    plans = spark.createDataFrame(plan_rows, "plan_id string")
+    pol = spark.createDataFrame(pol_rows, POL)
+    cust = spark.createDataFrame(cust_rows, CUST)
+    subs = spark.createDataFrame(sub_rows, "sub_id string").withColumn("name", F.lit(None).cast("string"))
+    approx = {r.plan_id: r.subscriber_count
+              for r in insights.subscribers_per_plan_approx(plans, pol, cust, subs).collect()}
+    for size in sizes:
+        estimate = approx[f"PLAN-{size}"]
+        if size < 100:
+            assert estimate == size
+        else:
+            assert abs(estimate - size) <= 0.05 * size
