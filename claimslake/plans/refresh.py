@@ -23,6 +23,7 @@ from claimslake.plans import agents as agent_facts
 from claimslake.plans import customers as customer_facts
 from claimslake.plans import providers as provider_facts
 from claimslake.plans.silver import RECIPES, SILVER_COMMENTS, SILVER_PARTITIONS, SilverTables
+from claimslake.sources import archives
 from claimslake.sources.catalog import TableStore
 from claimslake.sources.tables import BATCH_TABLES
 
@@ -66,6 +67,43 @@ def load_bronze(store: TableStore, read: Callable[[str], DataFrame],
     return store.row_counts([bronze_name(t) for t in tables])
 
 
+# File name of each batch export inside the delivered archives, and the exports whose
+# free-text fields may hold line breaks.
+EXPORT_FILES = {
+    "agents": "agents.csv",
+    "subscribers": "subscribers.csv",
+    "customers": "customers.csv",
+    "plans": "Plans.csv",
+    "policies": "Policies.csv",
+    "payments": "Payment.csv",
+    "provider": "Provider.csv",
+    "claims": "Claims.csv",
+    "reimbursement": "Reimbursement.csv",
+    "rejected_claims": "Rejected_claims.csv",
+}
+MULTILINE_EXPORTS = ("agents", "subscribers", "customers", "provider")
+
+
+def load_bronze_from_landing(spark, store: TableStore, manifest: DataFrame) -> DataFrame:
+    """Store the CSV exports landed from archives as bronze ``<table>_raw`` tables.
+
+    Every landed copy of an export (any archive, any folder) is read in one scan; cells
+    stay text exactly as delivered (silver types them, unreadable values becoming NULL).
+    Returns row counts of the bronze tables that had an export."""
+    stored = []
+    for table, file_name in EXPORT_FILES.items():
+        df = archives.landed_exports(spark, manifest, file_name,
+                                     multiline=table in MULTILINE_EXPORTS, infer=False)
+        if df is None:
+            continue
+        store.save(df.drop("source_file"), bronze_name(table), "bronze",
+                   f"{file_name} rows landed from delivered archives, as text")
+        stored.append(bronze_name(table))
+    if not stored:
+        return spark.createDataFrame([], "table_name string, row_count bigint")
+    return store.row_counts(stored)
+
+
 def save_silver_table(store: TableStore, table: str, raw: DataFrame) -> DataFrame:
     """Clean one delivered table, store it as ``<table>_clean`` and record its rule counts.
 

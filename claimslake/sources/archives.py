@@ -145,7 +145,7 @@ def unreadable(manifest: DataFrame) -> DataFrame:
 
 
 def landed_exports(spark, manifest: DataFrame, file_name: str, multiline: bool = False,
-                   schema=None) -> DataFrame:
+                   schema=None, infer: bool = True) -> DataFrame:
     """All landed copies of one export (for example ``Claims.csv``, in any folder of any
     archive) read as one table, with the file each row came from.
 
@@ -159,4 +159,4 @@ def landed_exports(spark, manifest: DataFrame, file_name: str, multiline: bool =
     if not paths:
         return None
     reader = scan_csv_multiline if multiline else scan_csv
-    return with_source_file(reader(spark, paths, schema=schema))
+    return with_source_file(reader(spark, paths, schema=schema, infer=infer))

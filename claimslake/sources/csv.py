@@ -20,11 +20,13 @@ TEXT_COLUMNS = ("Phone",)
 
 
 def _read(spark: SparkSession, path: str | Sequence[str], multiline: bool, schema,
-          text_columns: Sequence[str]) -> DataFrame:
+          text_columns: Sequence[str], infer: bool = True) -> DataFrame:
     reader = spark.read.option("header", True).option("multiLine", multiline) \
         .option("escape", '"').option("mode", "PERMISSIVE")
     if schema is not None:
         return reader.schema(schema).csv(path)
+    if not infer:
+        return reader.csv(path)
     inferred = reader.option("inferSchema", True).csv(path)
     pinned = [c for c in text_columns if c in inferred.columns]
     if not pinned:
@@ -37,15 +39,16 @@ def _read(spark: SparkSession, path: str | Sequence[str], multiline: bool, schem
 
 
 def scan_csv(spark: SparkSession, path: str | Sequence[str], schema=None,
-             text_columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
-    """A CSV export with a header row and one record per line."""
-    return _read(spark, path, False, schema, text_columns)
+             text_columns: Sequence[str] = TEXT_COLUMNS, infer: bool = True) -> DataFrame:
+    """A CSV export with a header row and one record per line. ``infer=False`` keeps
+    every column as text."""
+    return _read(spark, path, False, schema, text_columns, infer)
 
 
 def scan_csv_multiline(spark: SparkSession, path: str | Sequence[str], schema=None,
-                       text_columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
+                       text_columns: Sequence[str] = TEXT_COLUMNS, infer: bool = True) -> DataFrame:
     """A CSV export whose quoted fields may contain line breaks."""
-    return _read(spark, path, True, schema, text_columns)
+    return _read(spark, path, True, schema, text_columns, infer)
 
 
 def with_source_file(df: DataFrame) -> DataFrame:

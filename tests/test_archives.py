@@ -112,3 +112,27 @@ def test_ingest_archives_matches_zipfile_listing(spark):
             if not info.is_dir():
                 expected[(row.path, info.filename)] = info.file_size
     assert got == expected and len(got) > 0
+
+
+def test_bronze_and_silver_from_landed_exports(spark, tmp_path):
+    from claimslake.plans import refresh
+    from claimslake.sources.catalog import TableStore
+
+    claims = ("Claim_Number,Policy_Number,Provider_ID,Claim_Date,Treatment,Amount_Claimed\r\n"
+              "CLM-1,Policy-1,Provider_1,2020-01-02,Dental_Care,10.50\r\n"
+              "CLM-1,Policy-1,Provider_1,2020-01-02,Dental_Care,10.50\r\n"
+              "CLM-2,Policy-2,Provider_1,not a date,Vision_Care,?\r\n")
+    bundle = make_zip({"export/Claims.csv": claims.encode()}, folders=["export/"])
+    store = TableStore(spark, "from_landing", str(tmp_path / "lake"))
+    manifest = store.save(archives.unpack_archives(listing(spark, [("a.zip", bundle)]),
+                                                   str(tmp_path / "landing")),
+                          "landing_manifest", "bronze", "landed")
+    counts = {r.table_name: r.row_count for r in refresh.load_bronze_from_landing(spark, store, manifest).collect()}
+    assert counts == {"claims_raw": 3}
+    assert set(dict(store.table("claims_raw").dtypes).values()) == {"string"}
+    cleaned = refresh.save_silver_table(store, "claims", store.table("claims_raw"))
+    rows = sorted(tuple(r) for r in cleaned.collect())
+    import datetime as dt
+    from decimal import Decimal
+    assert rows == [("CLM-1", "Policy-1", "Provider_1", dt.date(2020, 1, 2), "Dental_Care", Decimal("10.50")),
+                    ("CLM-2", "Policy-2", "Provider_1", None, "Vision_Care", None)]
