@@ -128,70 +128,90 @@ customers_agg_facts = _gold_job("customers_agg_facts")
 # ------------------------------------------------------------------ provider, agent, customer metrics
 
 def provider_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claimed minus approved, summed per provider over claims without any rejection row."""
     s = silver(spark, source_dir)
     return provider_facts.provider_profit(s.claims, s.reimbursement, s.rejected_claims)
 
 
 def provider_settlement_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean days from claim to reimbursement per provider, over combinations whose
+    rejection reason is NULL; a pending claim counts as 0 days."""
     s = silver(spark, source_dir)
     return provider_facts.provider_settlement_time(s.claims, s.reimbursement, s.rejected_claims)
 
 
 def provider_reimbursed_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reimbursed combinations without a rejection reason, per provider (0 kept)."""
     s = silver(spark, source_dir)
     return provider_facts.provider_reimbursed_claims(s.claims, s.reimbursement, s.rejected_claims)
 
 
 def provider_rejected_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejection rows with a stated reason per provider, among claims with a rejection."""
     s = silver(spark, source_dir)
     return provider_facts.provider_rejected_claims(s.claims, s.rejected_claims)
 
 
 def agent_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Policies sold per agent and calendar month of start (years merged unless
+    ``by_year``)."""
     s = silver(spark, source_dir)
     return agent_facts.agent_monthly_sales(s.customers, s.policies)
 
 
 def agent_premium(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily premiums summed over the policies of each agent's customers."""
     s = silver(spark, source_dir)
     return agent_facts.agent_premium(s.customers, s.policies)
 
 
 def agent_renewals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Policies with a start date per agent; agents without one are absent."""
     s = silver(spark, source_dir)
     return agent_facts.agent_renewals(s.customers, s.policies)
 
 
 def customer_renewals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Policy rows with a policy number per customer id (NULL a group), first policy
+    included."""
     return customer_facts.customer_renewals(silver(spark, source_dir).policies)
 
 
 def customer_claim_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean claims per quarter with claims; years merged unless ``by_year`` (then each
+    year's quarter counts on its own)."""
     s = silver(spark, source_dir)
     return customer_facts.customer_claim_frequency(s.claims, s.policies)
 
 
 def customer_premium_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean over quarters of summed daily premium per claim (years merged unless
+    ``by_year``)."""
     s = silver(spark, source_dir)
     return customer_facts.customer_premium_ratio(s.claims, s.policies)
 
 
 def customer_settlement_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean days from claim to reimbursement over reimbursed claims."""
     s = silver(spark, source_dir)
     return customer_facts.customer_settlement_days(s.claims, s.policies, s.reimbursement)
 
 
 def customer_reimbursement_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total approved over total claimed, across reimbursed claims only."""
     s = silver(spark, source_dir)
     return customer_facts.customer_reimbursement_ratio(s.claims, s.policies, s.reimbursement)
 
 
 def customer_rejected_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejection rows against each customer's claims, whatever the reason. The NULL
+    customer id, if present, shows 0."""
     s = silver(spark, source_dir)
     return customer_facts.customer_rejected_claims(s.claims, s.policies, s.rejected_claims)
 
 
 def customer_invalid_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims asking more than the policy's insurance coverage."""
     s = silver(spark, source_dir)
     return customer_facts.customer_invalid_claims(s.claims, s.policies)
 
@@ -200,47 +220,65 @@ def customer_invalid_claims(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def yearly_reimbursement_by_treatment(spark: SparkSession, source_dir: str,
                                       start_year: int = 2018, end_year: int = 2022) -> DataFrame:
+    """Approved reimbursement per reimbursement year (bounds inclusive), one column per
+    treatment. Treatments are matched exactly; other spellings add to no column but
+    still make their year appear. Empty cells are 0; sums are rounded half up to 2
+    places."""
     s = silver(spark, source_dir)
     return reports.yearly_reimbursement_by_treatment(s.claims, s.reimbursement, start_year, end_year)
 
 
 def top_plans_per_year(spark: SparkSession, source_dir: str, start_year: int = 2018,
                        end_year: int = 2021) -> DataFrame:
+    """For each start year, the plans with the most policy rows at ranks 1..``ranks`` (ties
+    by plan id, NULL last). A rank without a plan is NULL."""
     return reports.top_plans_per_year(silver(spark, source_dir).policies, start_year, end_year)
 
 
 def top_providers_by_reimbursement(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` provider names with the largest approved totals. Providers sharing a name
+    merge; ties by name."""
     s = silver(spark, source_dir)
     return reports.top_providers_by_reimbursement(s.reimbursement, s.claims, s.provider, n)
 
 
 def agents_with_most_policies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Agents (id and name) whose customers hold the most distinct policy numbers; all
+    ties."""
     s = silver(spark, source_dir)
     return reports.agents_with_most_policies(s.agents, s.customers, s.policies)
 
 
 def top_subscribers_by_policies(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` subscribers (id and name) whose customers hold the most policy rows."""
     s = silver(spark, source_dir)
     return reports.top_subscribers_by_policies(s.subscribers, s.customers, s.policies, n)
 
 
 def customer_with_most_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer (id and name) with the most claims. Claims without a known policy or
+    customer pool into one NULL customer, which can win."""
     s = silver(spark, source_dir)
     return reports.customer_with_most_claims(s.customers, s.policies, s.claims)
 
 
 def customer_most_reimbursed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer with the largest total approved reimbursement."""
     s = silver(spark, source_dir)
     return reports.customer_most_reimbursed(s.customers, s.policies, s.claims, s.reimbursement)
 
 
 def agents_with_most_rejections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Agents (id and name) with the most rejection rows on their customers' claims,
+    whatever the reason; all ties. A count, not a rate."""
     s = silver(spark, source_dir)
     return reports.agents_with_most_rejections(s.agents, s.customers, s.policies, s.claims,
                                                s.rejected_claims)
 
 
 def claim_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims per outcome: ``reimbursed`` (a reimbursement row, no rejection row),
+    ``rejected`` (the reverse), ``reimbursed and rejected``, or ``pending`` (neither)."""
     s = silver(spark, source_dir)
     return reports.claim_status_summary(s.claims, s.reimbursement, s.rejected_claims)
 
@@ -249,64 +287,79 @@ def claim_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def claims_for_agent(spark: SparkSession, source_dir: str,
                      agent_id: str = insights.DEFAULT_AGENT_ID) -> DataFrame:
+    """Number and claimed total of the claims on one agent's customers' policies, one row
+    per name the agent has; no row when the agent has no claim."""
     s = silver(spark, source_dir)
     return insights.claims_for_agent(s.agents, s.customers, s.policies, s.claims, agent_id)
 
 
 def premium_by_agent(spark: SparkSession, source_dir: str, order: str = "ASC") -> DataFrame:
+    """Every agent with the summed daily premium of their customers' policies (NULL without
+    policies), sorted by the total, then agent id."""
     s = silver(spark, source_dir)
     return insights.premium_by_agent(s.agents, s.customers, s.policies, order)
 
 
 def premium_for_agent(spark: SparkSession, source_dir: str,
                       agent_id: str = insights.DEFAULT_AGENT_ID) -> DataFrame:
+    """One agent's row(s) of ``premium_by_agent``; none if the agent is unknown."""
     s = silver(spark, source_dir)
     return insights.premium_for_agent(s.agents, s.customers, s.policies, agent_id)
 
 
 def customers_per_agent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer rows per agent id and name, largest first, then agent id."""
     s = silver(spark, source_dir)
     return insights.customers_per_agent(s.agents, s.customers)
 
 
 def agent_customer_extremes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Names of the agents with the most and the fewest customers (ties by agent id)."""
     s = silver(spark, source_dir)
     return insights.agent_customer_extremes(s.agents, s.customers)
 
 
 def plan_averages(spark: SparkSession, source_dir: str, precision: int = 2,
                   order: str = "ASC") -> DataFrame:
+    """Per sold plan: the plan's daily premium and the policies' coverage, averaged over
+    the policies and rounded half up to ``precision`` places."""
     s = silver(spark, source_dir)
     return insights.plan_averages(s.policies, s.plans, precision, order)
 
 
 def subscribers_per_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct subscribers behind each plan's policies, most first, then plan id."""
     s = silver(spark, source_dir)
     return insights.subscribers_per_plan(s.plans, s.policies, s.customers, s.subscribers)
 
 
 def subscribers_per_plan_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct subscribers per plan from mergeable HyperLogLog sketches."""
     s = silver(spark, source_dir)
     return insights.subscribers_per_plan_approx(s.plans, s.policies, s.customers, s.subscribers)
 
 
 def plan_details(spark: SparkSession, source_dir: str,
                  plan_id: str = insights.DEFAULT_PLAN_ID) -> DataFrame:
+    """All columns of the plan rows with this id."""
     return insights.plan_details(silver(spark, source_dir).plans, plan_id)
 
 
 def duration_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean policy duration in days per plan (2 places); unknown plans pool under NULL."""
     s = silver(spark, source_dir)
     return insights.duration_by_plan(s.policies, s.plans)
 
 
 def duration_for_plan(spark: SparkSession, source_dir: str,
                       plan_id: str = insights.DEFAULT_PLAN_ID) -> DataFrame:
+    """Mean policy duration in days for one plan; no row if unknown or unsold."""
     s = silver(spark, source_dir)
     return insights.duration_for_plan(s.policies, s.plans, plan_id)
 
 
 def total_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sum of all paid amounts, negatives included."""
     return insights.total_payments(silver(spark, source_dir).payments)
 
 
@@ -314,28 +367,35 @@ def payment_history(spark: SparkSession, source_dir: str,
                     policy_number: str = insights.DEFAULT_POLICY_NUMBER) -> DataFrame:
     # Payments are cleaned row by row, so the key filter can run on the delivered column
     # first, where it reaches the Parquet scan (the cleaned column is an expression).
+    """One policy's payments, oldest first, repeats kept."""
     delivered = _raw(spark, source_dir).payments.where(F.col("Policy_Number") == F.lit(policy_number))
     return insights.payment_history(clean_payments(delivered), policy_number)
 
 
 def payments_by_customer(spark: SparkSession, source_dir: str, order: str = "ASC") -> DataFrame:
+    """Total paid on each customer's policies, sorted by the total, then customer id."""
     s = silver(spark, source_dir)
     return insights.payments_by_customer(s.customers, s.policies, s.payments, order)
 
 
 def payments_for_customer(spark: SparkSession, source_dir: str,
                           customer_id: str = insights.DEFAULT_CUSTOMER_ID) -> DataFrame:
+    """Total paid on one customer's policies; no row without a payment."""
     s = silver(spark, source_dir)
     return insights.payments_for_customer(s.customers, s.policies, s.payments, customer_id)
 
 
 def customers_on_cheapest_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct customers holding a policy on the cheapest plan actually sold (tied plans
+    all count); 0 if none."""
     s = silver(spark, source_dir)
     return insights.customers_on_cheapest_plan(s.policies, s.plans, s.customers)
 
 
 def preferred_providers(spark: SparkSession, source_dir: str,
                         customer_id: str = insights.DEFAULT_CUSTOMER_ID) -> DataFrame:
+    """Providers one customer visited, most visits first (then provider id). Empty when the
+    customer's agent is unknown."""
     s = silver(spark, source_dir)
     return insights.preferred_providers(s.customers, s.agents, s.policies, s.claims, s.provider,
                                         customer_id)
@@ -343,6 +403,8 @@ def preferred_providers(spark: SparkSession, source_dir: str,
 
 def providers_by_policies(spark: SparkSession, source_dir: str, order: str = "DESC",
                           n: int = 5) -> DataFrame:
+    """The ``n`` provider names linked to the most (``DESC``) or fewest (``ASC``) distinct
+    policies through claims; providers sharing a name merge; 0 allowed."""
     s = silver(spark, source_dir)
     return insights.providers_by_policies(s.provider, s.claims, s.policies, order, n)
 
@@ -350,66 +412,80 @@ def providers_by_policies(spark: SparkSession, source_dir: str, order: str = "DE
 def provider_claim_payments(spark: SparkSession, source_dir: str,
                             provider_id: str = insights.DEFAULT_PROVIDER_ID,
                             match_on: str = "claim_number") -> DataFrame:
+    """Distinct claims of one provider in all, with a payment and without one."""
     s = silver(spark, source_dir)
     return insights.provider_claim_payments(s.provider, s.claims, s.payments, provider_id, match_on)
 
 
 def reimbursement_by_customer(spark: SparkSession, source_dir: str, order: str = "ASC") -> DataFrame:
+    """Every reimbursed customer with the total approved (2 places), sorted; no limit."""
     s = silver(spark, source_dir)
     return insights.reimbursement_by_customer(s.customers, s.policies, s.claims, s.reimbursement, order)
 
 
 def reimbursement_for_customer(spark: SparkSession, source_dir: str,
                                customer_id: str = insights.DEFAULT_CUSTOMER_ID) -> DataFrame:
+    """Total approved reimbursement for one customer; no row if nothing was reimbursed."""
     s = silver(spark, source_dir)
     return insights.reimbursement_for_customer(s.customers, s.policies, s.claims, s.reimbursement,
                                                customer_id)
 
 
 def average_reimbursement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean approved amount, zero and negative amounts included."""
     return insights.average_reimbursement(silver(spark, source_dir).reimbursement)
 
 
 def approved_by_treatment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reimbursement rows per treatment as written; the NULL treatment shows 0."""
     s = silver(spark, source_dir)
     return insights.approved_by_treatment(s.reimbursement, s.claims)
 
 
 def approved_for_treatment(spark: SparkSession, source_dir: str,
                            treatment: str = insights.DEFAULT_TREATMENT) -> DataFrame:
+    """Reimbursement rows for one treatment; no row when nothing matches."""
     s = silver(spark, source_dir)
     return insights.approved_for_treatment(s.reimbursement, s.claims, treatment)
 
 
 def subscribers_of_type(spark: SparkSession, source_dir: str,
                         sub_type: str = insights.DEFAULT_SUB_TYPE) -> DataFrame:
+    """Subscriber rows of one type; always one row."""
     return insights.subscribers_of_type(silver(spark, source_dir).subscribers, sub_type)
 
 
 def claims_by_treatment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claim rows per treatment as written (NULL a group)."""
     return insights.claims_by_treatment(silver(spark, source_dir).claims)
 
 
 def claims_for_treatment(spark: SparkSession, source_dir: str,
                          treatment: str = insights.DEFAULT_TREATMENT) -> DataFrame:
+    """Claim rows for one treatment; no row when nothing matches."""
     return insights.claims_for_treatment(silver(spark, source_dir).claims, treatment)
 
 
 def average_claim(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean claimed amount, zero and negative amounts included."""
     return insights.average_claim(silver(spark, source_dir).claims)
 
 
 def fully_paid_percentage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Percentage of paying policy numbers whose payments reach their due amount."""
     s = silver(spark, source_dir)
     return insights.fully_paid_percentage(s.payments, s.policies)
 
 
 def rejections_for_reason(spark: SparkSession, source_dir: str,
                           reason: str = insights.DEFAULT_REASON) -> DataFrame:
+    """Rejection rows with one reason; no row when nothing matches."""
     return insights.rejections_for_reason(silver(spark, source_dir).rejected_claims, reason)
 
 
 def parameter_choices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every value each dashboard parameter can take: distinct non-NULL values drawn from
+    the data, plus the fixed treatment and sort-order choices."""
     s = silver(spark, source_dir)
     return insights.parameter_choices(spark, s.agents, s.plans, s.policies, s.customers,
                                       s.provider, s.subscribers, s.rejected_claims)
@@ -418,21 +494,27 @@ def parameter_choices(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ profiling (delivered tables)
 
 def profile_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per table: rows, distinct rows (NULLs equal) and whether they agree."""
     raw = _raw(spark, source_dir)
     return profiling.profile_row_counts({t: raw.table(t) for t in BATCH_TABLES})
 
 
 def profile_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct rows delivered more than once, with their number of copies."""
     return profiling.profile_duplicates(_raw(spark, source_dir).policies)
 
 
 def profile_missing_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per table and column: cells that are NULL or equal one of the missing tokens exactly
+    (``''``, ``na``, ``n/a``, ``N/A``, ``NA``, ``?``; plus per-table extras). Non-text
+    cells count only when NULL."""
     raw = _raw(spark, source_dir)
     tables = {t: raw.table(t) for t in BATCH_TABLES if t != "plans"}
     return profiling.profile_missing_counts(tables, {"subscribers": ("-",)})
 
 
 def profile_unique_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct values (as text, NULL included) of the chosen columns of each table."""
     raw = _raw(spark, source_dir)
     return profiling.profile_unique_values({
         "plans": (raw.plans, None),
@@ -448,14 +530,18 @@ def _email_columns(spark: SparkSession, source_dir: str):
 
 
 def profile_email_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct email domains per table, ``Invalid Email`` marking unusable addresses."""
     return profiling.profile_email_domains(_email_columns(spark, source_dir))
 
 
 def profile_invalid_emails(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every address (NULL included) without a domain, repeats kept."""
     return profiling.profile_invalid_emails(_email_columns(spark, source_dir))
 
 
 def profile_invalid_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per input row and checked date column whose date is NULL: ``table_name``,
+    ``record_id`` (the row's first column), ``column_name``."""
     raw = _raw(spark, source_dir)
     return profiling.profile_invalid_dates({
         "customers": (raw.customers, ["Birthdate"]),
@@ -467,15 +553,20 @@ def profile_invalid_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def profile_missing_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows holding a cell written as a missing-value word (``null``, ``n/a``, ``na``,
+    ``?`` after trimming white space and lowercasing). Real NULLs do not count unless
+    ``include_nulls``, which also reports rows with a NULL cell in any column."""
     raw = _raw(spark, source_dir)
     return profiling.profile_missing_rows({t: raw.table(t) for t in BATCH_TABLES})
 
 
 def profile_bad_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows whose ``column`` is not ``length`` characters long; NULL is not returned."""
     return profiling.profile_bad_lengths(_raw(spark, source_dir).provider, "Phone", 10)
 
 
 def profile_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows with a negative amount: ``table_name``, ``claim_number``, ``amount``."""
     raw = _raw(spark, source_dir)
     return profiling.profile_negatives({
         "reimbursement": (raw.reimbursement, "Claim_Number", "Amount_Approved"),
@@ -484,6 +575,7 @@ def profile_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def profile_length_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per character length of ``column`` (NULL a group), ascending."""
     return profiling.profile_length_histogram(_raw(spark, source_dir).agents, "Phone")
 
 
