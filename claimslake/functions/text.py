@@ -18,8 +18,13 @@ MISSING_TOKENS = ("", "na", "n/a", "N/A", "NA", "?")
 # dots and hyphens directly after an "@".
 _DOMAIN_PATTERN = r"@([\p{L}\p{N}_.\-]+)"
 
-# Leading and trailing white space of any kind (spaces, tabs, line breaks).
-_EDGE_SPACE = r"^[\s\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\p{Z}\x{1c}-\x{1f}\x{85}]+$"
+# White space trimmed from both ends of a cell: ASCII spaces, tabs and line breaks, the
+# information separators, next line, and the Unicode space separators.
+WHITE_SPACE = (
+    " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def standardize_phone(col: Column | str, country_code: str = "+91", area_code: str = "022") -> Column:
@@ -56,7 +61,7 @@ def email_domain(col: Column | str) -> Column:
 
 def strip_edges(col: Column) -> Column:
     """Remove leading and trailing white space, tabs and line breaks included."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def is_missing_word(col: Column) -> Column:

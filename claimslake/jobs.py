@@ -34,6 +34,12 @@ def silver(spark: SparkSession, source_dir: str) -> SilverTables:
     return SilverTables.from_raw(RawTables(spark, source_dir))
 
 
+def stored_silver(spark: SparkSession, source_dir: str, database: str | None = None) -> SilverTables:
+    """Silver tables as last stored by a refresh of this delivery: what dashboards read
+    in production, so each question does not clean the deliveries again."""
+    return SilverTables.from_store(store_for(spark, source_dir, database))
+
+
 def store_for(spark: SparkSession, source_dir: str, database: str | None = None) -> TableStore:
     """The table store of a delivery: one database per source folder unless named."""
     return TableStore(spark, database or f"lake_{source_tag(source_dir)}")

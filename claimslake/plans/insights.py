@@ -80,17 +80,21 @@ def premium_for_agent(agents: DataFrame, customers: DataFrame, policies: DataFra
     return _premium_per_agent(agents.where(wanted), customers.where(wanted), policies)
 
 
-def customers_per_agent(agents: DataFrame, customers: DataFrame) -> DataFrame:
-    """Customer rows per agent id and name, largest first, then agent id."""
+def _customers_per_agent(agents: DataFrame, customers: DataFrame) -> DataFrame:
     per_agent = customers.groupBy("agent_id").agg(F.count(F.lit(1)).alias("n"))
     joined = agents.select("agent_id", "name").join(per_agent, "agent_id")
-    counts = joined.groupBy("agent_id", "name").agg(F.sum("n").cast("bigint").alias("count"))
+    return joined.groupBy("agent_id", "name").agg(F.sum("n").cast("bigint").alias("count"))
+
+
+def customers_per_agent(agents: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customer rows per agent id and name, largest first, then agent id."""
+    counts = _customers_per_agent(agents, customers)
     return counts.orderBy(F.col("count").desc(), F.col("agent_id").asc())
 
 
 def agent_customer_extremes(agents: DataFrame, customers: DataFrame) -> DataFrame:
     """Names of the agents with the most and the fewest customers (ties by agent id)."""
-    counts = customers_per_agent(agents, customers)
+    counts = _customers_per_agent(agents, customers)
     return counts.agg(
         F.min_by("name", F.struct((-F.col("count")).alias("c"), F.col("agent_id"), F.col("name")))
         .alias("best_agent"),

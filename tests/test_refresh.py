@@ -47,3 +47,16 @@ def test_bronze_keeps_every_row_and_phone_text(spark):
     assert counts == {f"{t}_raw": raw.table(t).count() for t in BATCH_TABLES}
     store = jobs.store_for(spark, SMALL, "bronze_only")
     assert dict(store.table("agents_raw").dtypes)["Phone"] == "string"
+
+
+def test_stored_silver_answers_like_the_deliveries(spark):
+    from conftest import rows_of
+
+    from claimslake.plans import insights
+
+    jobs.silver_refresh(spark, SMALL, "dashboards")
+    stored = jobs.stored_silver(spark, SMALL, "dashboards")
+    fresh = jobs.silver(spark, SMALL)
+    got = rows_of(insights.premium_by_agent(stored.agents, stored.customers, stored.policies))
+    want = rows_of(insights.premium_by_agent(fresh.agents, fresh.customers, fresh.policies))
+    assert sorted(got, key=repr) == sorted(want, key=repr)
