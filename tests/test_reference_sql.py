@@ -22,7 +22,10 @@ def duckdb_rows(source_dir: str, sql: str) -> list[tuple]:
     con.execute("SET TimeZone = 'UTC'")
     for name in list(RAW_COLUMNS) + ["landing_archives"]:
         path = os.path.join(source_dir, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        if not os.path.exists(path):
+            continue
+        pattern = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{pattern}')")
     return [tuple(normalize(v) for v in row) for row in con.execute(sql).fetchall()]
 
 
