@@ -51,3 +51,32 @@ def test_point_lookup_prunes_columns_and_pushes_the_key(spark):
 ])
 def test_lookups_push_through_deduplication(spark, name, pushed):
     assert pushed in plan_text(getattr(jobs, name)(spark, SMALL))
+
+
+HOT_KEYS = [
+    ("provider_profit", "provider_id"),
+    ("provider_rejected_claims", "provider_id"),
+    ("agent_monthly_sales", "agent_id"),
+    ("customers_per_agent", "agent_id"),
+    ("customer_stream_daily_agg_facts", "customer_id"),
+    ("claims_by_treatment", "treatment"),
+]
+
+
+def _initial_plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("name, key", HOT_KEYS)
+def test_hot_keys_are_pre_aggregated_before_their_shuffle(spark, name, key):
+    import re
+
+    df = getattr(jobs, name)(spark, SMALL)
+    if name == "customer_stream_daily_agg_facts":
+        # The job returns the stored table; check the rollup plan itself.
+        from claimslake.streaming import activity
+        df = activity.daily_rollup(activity.clean_activity(jobs.RawTables(spark, SMALL).table("customer_stream")))
+    text = _initial_plan(df)
+    pattern = (rf"Exchange hashpartitioning\({key}#\d+[^\n]*\n\s*\+- HashAggregate\(keys=\[{key}#\d+"
+               rf"[^\]]*\], functions=\[partial_")
+    assert re.search(pattern, text), text
