@@ -64,3 +64,13 @@ def test_renames_are_idempotent(spark):
     once = lowercase_columns(underscore_columns(df))
     assert once.columns == ["claim_number", "policy_id"]
     assert lowercase_columns(underscore_columns(once)).columns == once.columns
+
+
+def test_dedup_and_sentinels_are_idempotent(spark):
+    from claimslake.operators.dedup import drop_duplicate_rows
+
+    df = spark.createDataFrame([("?", 1), ("?", 1), ("a", None), ("a", None), (None, 2)], "a string, n int")
+    once = nullify_sentinels(drop_duplicate_rows(df), "?")
+    twice = nullify_sentinels(drop_duplicate_rows(once), "?")
+    assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
+    assert once.count() == 3

@@ -80,3 +80,33 @@ def test_hot_keys_are_pre_aggregated_before_their_shuffle(spark, name, key):
     pattern = (rf"Exchange hashpartitioning\({key}#\d+[^\n]*\n\s*\+- HashAggregate\(keys=\[{key}#\d+"
                rf"[^\]]*\], functions=\[partial_")
     assert re.search(pattern, text), text
+
+
+@pytest.mark.parametrize("name", ["top_plans_per_year", "agents_agg_facts"])
+def test_windows_are_partitioned(spark, name):
+    from claimslake.plans import agents, reports
+
+    s = jobs.silver(spark, SMALL)
+    df = (reports.top_plans_per_year(s.policies) if name == "top_plans_per_year"
+          else agents.agents_agg_facts(s.customers, s.policies))
+    import re
+
+    windows = [line for line in _initial_plan(df).splitlines() if re.search(r"\bWindow \[", line)]
+    assert windows
+    for line in windows:
+        # Window [functions], [partition keys][, [order keys]]: partition keys must exist.
+        groups, depth, current = [], 0, ""
+        for ch in line[line.index("Window [") + len("Window "):]:
+            if ch == "[":
+                depth += 1
+                if depth == 1:
+                    current = ""
+                    continue
+            elif ch == "]":
+                depth -= 1
+                if depth == 0:
+                    groups.append(current)
+                    continue
+            if depth >= 1:
+                current += ch
+        assert len(groups) >= 2 and groups[1].strip(), line
