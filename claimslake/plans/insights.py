@@ -273,11 +273,21 @@ def preferred_providers(customers: DataFrame, agents: DataFrame, policies: DataF
 def providers_by_policies(provider: DataFrame, claims: DataFrame, policies: DataFrame,
                           order: str = "DESC", n: int = 5) -> DataFrame:
     """The ``n`` provider names linked to the most (``DESC``) or fewest (``ASC``) distinct
-    policies through claims; providers sharing a name merge; 0 allowed."""
+    policies through claims; providers sharing a name merge; 0 allowed.
+
+    The (provider, policy) links are named with an inner join, whose large side Spark
+    can split when one provider holds a large share of all claims; names without any
+    link are added back with 0 (a left join from the small provider table would put
+    the hot provider's links on the side that cannot be split)."""
     linked = claims.select("provider_id", "policy_number").distinct() \
         .join(policies.select("policy_number").distinct(), "policy_number")
-    counts = provider.select("provider_id", "provider_name").join(linked, "provider_id", "left") \
-        .groupBy("provider_name").agg(F.count_distinct("policy_number").alias("policies_sold"))
+    names = provider.select("provider_id", "provider_name")
+    counted = linked.join(names, "provider_id").groupBy("provider_name") \
+        .agg(F.count_distinct("policy_number").alias("policies_sold"))
+    all_names = names.select(F.col("provider_name").alias("name")).distinct()
+    unlinked = all_names.join(counted, all_names["name"].eqNullSafe(counted["provider_name"]), "left_anti") \
+        .select(F.col("name").alias("provider_name"))
+    counts = counted.unionByName(unlinked.withColumn("policies_sold", F.lit(0).cast("bigint")))
     return top_n(counts, int(n), [sort_key("policies_sold", order),
                                   F.col("provider_name").asc_nulls_last()])
 
@@ -290,6 +300,10 @@ def provider_claim_payments(provider: DataFrame, claims: DataFrame, payments: Da
     By default payments are matched by the claim's *claim number* against the payment's
     policy number, which is how the dashboard has always counted (so few claims match);
     ``match_on="policy_number"`` matches the claim's policy number instead.
+
+    The provider's claims are counted first (their distinct counts spread over tasks by
+    claim number, however many claims the provider has) and the one-row result is then
+    attached to the provider's rows; a provider without claims shows zeros.
     """
     if match_on not in ("claim_number", "policy_number"):
         raise ValueError("match_on must be 'claim_number' or 'policy_number'")
@@ -298,13 +312,16 @@ def provider_claim_payments(provider: DataFrame, claims: DataFrame, payments: Da
     its_claims = claims.where(wanted).select("provider_id", "claim_number",
                                              F.col(match_on).alias("paid_key"))
     paid = payments.select(F.col("policy_number").alias("paid_key"), "payment_id")
-    rows = mine.join(its_claims, "provider_id", "left").join(paid, "paid_key", "left")
+    rows = its_claims.join(paid, "paid_key", "left")
     claim = F.col("claim_number")
-    return rows.groupBy("provider_id", "provider_name").agg(
+    counts = rows.groupBy("provider_id").agg(
         F.count_distinct(claim).alias("total_claims"),
         F.count_distinct(F.when(F.col("payment_id").isNotNull(), claim)).alias("claims_with_payments"),
         F.count_distinct(F.when(F.col("payment_id").isNull(), claim)).alias("claims_without_payments"),
     )
+    measures = ("total_claims", "claims_with_payments", "claims_without_payments")
+    return mine.join(counts, "provider_id", "left").groupBy("provider_id", "provider_name").agg(
+        *[F.coalesce(F.max(m), F.lit(0)).cast("bigint").alias(m) for m in measures])
 
 
 # ---------------------------------------------------------------- reimbursements

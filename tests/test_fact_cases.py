@@ -204,3 +204,15 @@ def test_approximate_subscriber_counts_are_exact_when_small(spark):
             assert estimate == size
         else:
             assert abs(estimate - size) <= 0.05 * size
+
+
+def test_providers_by_policies_null_names_and_zero_links(spark):
+    provider = spark.createDataFrame([("PR1", None, None), ("PR2", None, None), ("PR3", "Solo", None),
+                                      (None, "Ghost", None)],
+                                     "provider_id string, provider_name string, phone string")
+    claims = spark.createDataFrame([("C1", "P1", "PR1", None, None, None), ("C2", "P2", "PR2", None, None, None),
+                                    ("C3", "P9", "PR3", None, None, None)], CLAIMS)
+    pol = spark.createDataFrame([("P1", None, None, None, None, None, None),
+                                 ("P2", None, None, None, None, None, None)], POL)
+    rows = [tuple(r) for r in insights.providers_by_policies(provider, claims, pol, n=10).collect()]
+    assert sorted(rows, key=repr) == sorted([(None, 2), ("Solo", 0), ("Ghost", 0)], key=repr)
