@@ -1,5 +1,5 @@
 """Hand-worked cases for the fact tables and insights whose NULL and join behaviour is
-easy to get wrong."""
+easy to get wrong. All rows are made up for the tests."""
 
 from __future__ import annotations
 

@@ -1,4 +1,6 @@
-"""Column functions: phone standardisation, email domains, missing-value words."""
+"""Column functions: phone standardisation, email domains, missing-value words.
+
+The phone numbers and addresses below are made up for the tests."""
 
 from __future__ import annotations
 

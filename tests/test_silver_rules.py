@@ -1,4 +1,4 @@
-"""Silver recipes and quality rules on hand-built rows."""
+"""Silver recipes and quality rules on hand-built rows (all made up for the tests)."""
 
 from __future__ import annotations
 
