@@ -109,6 +109,14 @@ def unpack_archive(archive_path: str, content: bytes, landing_dir: str) -> list[
     return rows
 
 
+def read_archive_listing(spark, folder: str, pattern: str = "*.zip") -> DataFrame:
+    """The zip files under ``folder`` (searched recursively) as a binary-file listing:
+    ``path``, ``modificationTime``, ``length``, ``content``. Files are read by the tasks
+    that unpack them; large archives each get their own task."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+            .option("recursiveFileLookup", "true").load(folder))
+
+
 def unpack_archives(archives: DataFrame, landing_dir: str) -> DataFrame:
     """Unpack every archive row of a binary-file listing; returns the manifest
     (``archive``, ``member``, ``n_bytes``, ``landed_path``, ``error``).

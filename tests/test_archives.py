@@ -136,3 +136,16 @@ def test_bronze_and_silver_from_landed_exports(spark, tmp_path):
     from decimal import Decimal
     assert rows == [("CLM-1", "Policy-1", "Provider_1", dt.date(2020, 1, 2), "Dental_Care", Decimal("10.50")),
                     ("CLM-2", "Policy-2", "Provider_1", None, "Vision_Care", None)]
+
+
+def test_archives_listed_from_a_folder(spark, tmp_path):
+    incoming = tmp_path / "incoming" / "2024"
+    incoming.mkdir(parents=True)
+    (incoming / "a.zip").write_bytes(make_zip({"Claims.csv": CLAIMS_CSV.encode()}))
+    (incoming / "notes.txt").write_text("not an archive")
+    listing_df = archives.read_archive_listing(spark, str(tmp_path / "incoming"))
+    assert listing_df.columns == ["path", "modificationTime", "length", "content"]
+    manifest = archives.unpack_archives(listing_df, str(tmp_path / "landing"))
+    rows = archives.landed_files(manifest).collect()
+    assert [(r.member, r.n_bytes) for r in rows] == [("Claims.csv", len(CLAIMS_CSV.encode()))]
+    assert rows[0].archive.endswith("incoming/2024/a.zip")
