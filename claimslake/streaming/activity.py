@@ -24,10 +24,11 @@ from __future__ import annotations
 
 import json
 import os
+import threading
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.types import StructType
 
 from claimslake.functions.columns import lowercase_columns, underscore_columns
@@ -133,26 +134,65 @@ def clean_activity(stream: DataFrame) -> DataFrame:
     return lowercase_columns(stream)
 
 
+class _ObservedMetrics(StreamingQueryListener):
+    """Collects a named observation from every micro-batch of the queries it watches,
+    and signals when a query has terminated (its last progress is then delivered)."""
+
+    def __init__(self, name: str):
+        self.name = name
+        self.by_query: dict[str, dict[int, dict]] = {}
+        self.finished: dict[str, threading.Event] = {}
+        self.lock = threading.Lock()
+
+    def _event(self, query_id: str) -> threading.Event:
+        with self.lock:
+            return self.finished.setdefault(query_id, threading.Event())
+
+    def onQueryStarted(self, event) -> None:
+        self._event(str(event.id))
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        metrics = progress.observedMetrics.get(self.name)
+        if metrics is not None:
+            with self.lock:
+                self.by_query.setdefault(str(progress.id), {})[progress.batchId] = metrics.asDict()
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self._event(str(event.id)).set()
+
+    def batches(self, query_id: str, timeout: float = 120.0) -> dict[int, dict]:
+        self._event(query_id).wait(timeout)
+        with self.lock:
+            return dict(self.by_query.get(query_id, {}))
+
+
 def ingest_silver(spark: SparkSession, store: TableStore, checkpoint_dir: str) -> dict[str, int]:
     """Append the new bronze rows to ``customer_stream_clean`` and return this run's
-    rule counts (``<rule>__passed`` / ``__failed`` / ``__unknown``)."""
+    rule counts (``<rule>__passed`` / ``__failed`` / ``__unknown``), summed over every
+    micro-batch of the run and added to the running totals on the table."""
     rules = RULES["customer_stream"]
+    name = "customer_stream_expectations"
     source = spark.readStream.table(store.qualified(BRONZE_TABLE))
-    cleaned = clean_activity(source).observe("customer_stream_expectations", *rule_counters(rules))
-    query = (cleaned.writeStream.format("parquet")
-             .option("checkpointLocation", os.path.join(checkpoint_dir, "silver"))
-             .option("path", store.location(SILVER_TABLE))
-             .trigger(availableNow=True)
-             .toTable(store.qualified(SILVER_TABLE)))
-    _finish(query)
+    cleaned = clean_activity(source).observe(name, *rule_counters(rules))
+    listener = _ObservedMetrics(name)
+    spark.streams.addListener(listener)
+    try:
+        query = (cleaned.writeStream.format("parquet")
+                 .option("checkpointLocation", os.path.join(checkpoint_dir, "silver"))
+                 .option("path", store.location(SILVER_TABLE))
+                 .trigger(availableNow=True)
+                 .toTable(store.qualified(SILVER_TABLE)))
+        _finish(query)
+        batches = listener.batches(str(query.id))
+    finally:
+        spark.streams.removeListener(listener)
     _tag(store, SILVER_TABLE, "silver", "Wearable activity readings with lowercased names")
     totals = {f"{r}__{k}": 0 for r in rules for k in ("passed", "failed", "unknown")}
-    seen = set()
-    for progress in query.recentProgress:
-        metrics = progress.observedMetrics.get("customer_stream_expectations")
-        if metrics is None or progress.batchId in seen:
-            continue
-        seen.add(progress.batchId)
+    for metrics in batches.values():
         for key in totals:
             totals[key] += int(metrics[key])
     _add_rule_counts(store, SILVER_TABLE, totals)
