@@ -31,6 +31,7 @@ def query_names() -> list[str]:
         name for name, fn in vars(jobs).items()
         if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == jobs.__name__
         and list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"]
+        and str(inspect.signature(fn).return_annotation) == "DataFrame"
     )
 
 
