@@ -22,7 +22,7 @@ from claimslake.plans import customers as customer_facts
 from claimslake.plans import insights, profiling, refresh, reports
 from claimslake.plans import providers as provider_facts
 from claimslake.plans.silver import SilverTables, clean_payments
-from claimslake.session import checkpoint_root, source_tag
+from claimslake.session import source_tag
 from claimslake.sources import archives
 from claimslake.sources.catalog import TableStore
 from claimslake.streaming import activity
@@ -607,7 +607,7 @@ def _activity_source(source_dir: str) -> str:
 
 
 def _stream_checkpoints(spark: SparkSession, store: TableStore, name: str) -> str:
-    return os.path.join(checkpoint_root(spark), store.database, name)
+    return activity.stream_checkpoint_dir(spark, store, name)
 
 
 def activity_stream_bronze(spark: SparkSession, source_dir: str,

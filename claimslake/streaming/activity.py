@@ -25,6 +25,7 @@ from __future__ import annotations
 import json
 import os
 import threading
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,6 +104,24 @@ def stored_schema(spark: SparkSession, source_path: str, schema_dir: str) -> Str
     return schema
 
 
+def stream_checkpoint_dir(spark: SparkSession, store: TableStore, name: str) -> str:
+    """The checkpoint folder of stream ``name`` writing into ``store``.
+
+    Checkpoints live under the session's checkpoint root, but a checkpoint only makes
+    sense together with the tables it wrote. The folder is therefore chosen by an id kept
+    in the store's own folder: the same store finds its checkpoint again, and a new or
+    emptied store starts a new one instead of skipping files it never received."""
+    from claimslake.session import checkpoint_root
+    marker = os.path.join(store.root, "_stream_ids", name)
+    if path_exists(spark, marker):
+        stream_id = spark.read.text(marker).first()[0]
+    else:
+        stream_id = uuid.uuid4().hex
+        spark.createDataFrame([(stream_id,)], "value string").coalesce(1) \
+            .write.mode("errorifexists").text(marker)
+    return os.path.join(checkpoint_root(spark), store.database, f"{name}-{stream_id}")
+
+
 # ------------------------------------------------------------------ bronze and silver
 
 def _finish(query: StreamingQuery) -> StreamingQuery:

@@ -122,3 +122,17 @@ def test_weekly_watermarked_windows_start_on_monday(spark, landing, tmp_path):
     starts = sorted(r.window_start for r in out.collect())
     assert starts == [ts(2024, 1, 1), ts(2024, 1, 8)]
     assert all(s.weekday() == 0 for s in starts)
+
+
+def test_a_new_lake_gets_its_own_stream_checkpoint(spark, landing, tmp_path):
+    rows = [reading("CUST_1", ts(2024, 1, 1, 8)), reading("CUST_2", ts(2024, 1, 1, 9))]
+    write_file(spark, landing, "part-1", rows)
+    counts = []
+    for lake in ("first", "second"):
+        store = TableStore(spark, "same_name", str(tmp_path / lake))
+        checkpoints = activity.stream_checkpoint_dir(spark, store, "activity")
+        assert activity.stream_checkpoint_dir(spark, store, "activity") == checkpoints
+        activity.ingest_bronze(spark, stream_path(landing), store, checkpoints)
+        counts.append(store.table(activity.BRONZE_TABLE).count())
+        spark.sql(f"DROP TABLE {store.qualified(activity.BRONZE_TABLE)}")
+    assert counts == [2, 2]
