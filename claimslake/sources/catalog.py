@@ -52,7 +52,10 @@ class TableStore:
             raise ValueError(f"layer must be one of {LAYERS}, got {layer!r}")
         columns = df.columns
         to_write = df.hint("rebalance", *partition_by) if partition_by else df
-        writer = to_write.write.mode("overwrite").format("parquet").option("path", self.location(name))
+        # Replace the whole table even when the session prefers dynamic partition
+        # overwrite: partitions missing from the new rows must disappear too.
+        writer = (to_write.write.mode("overwrite").format("parquet")
+                  .option("partitionOverwriteMode", "static").option("path", self.location(name)))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(self.qualified(name))

@@ -60,3 +60,19 @@ def test_stored_silver_answers_like_the_deliveries(spark):
     got = rows_of(insights.premium_by_agent(stored.agents, stored.customers, stored.policies))
     want = rows_of(insights.premium_by_agent(fresh.agents, fresh.customers, fresh.policies))
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_replacing_a_partitioned_table_drops_old_partitions(spark, tmp_path):
+    from claimslake.sources.catalog import TableStore
+
+    store = TableStore(spark, "replace_parts", str(tmp_path / "lake"))
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    second = spark.createDataFrame([("a", 3)], "k string, v int")
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        store.save(first, "t", "silver", "test", ["k"])
+        rows = [tuple(r) for r in store.save(second, "t", "silver", "test", ["k"]).collect()]
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    assert rows == [("a", 3)]
