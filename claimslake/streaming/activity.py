@@ -246,8 +246,9 @@ def rollup(activity: DataFrame, period: str, keep_period: bool = False) -> DataF
     label = "date" if period == "day" else "week_start_date"
     columns = ["customer_id", *METRIC_COLUMNS]
     if keep_period:
-        grouped = grouped.withColumn(
-            label, F.date_format(F.col("period.start"), "yyyy-MM-dd"))
+        # UTC calendar date of the window start, whatever the session time zone.
+        utc_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("period.start")) / 86400).cast("int"))
+        grouped = grouped.withColumn(label, F.date_format(utc_day, "yyyy-MM-dd"))
         columns.insert(1, label)
     return grouped.select(*columns)
 

@@ -136,3 +136,17 @@ def test_a_new_lake_gets_its_own_stream_checkpoint(spark, landing, tmp_path):
         counts.append(store.table(activity.BRONZE_TABLE).count())
         spark.sql(f"DROP TABLE {store.qualified(activity.BRONZE_TABLE)}")
     assert counts == [2, 2]
+
+
+def test_period_labels_are_utc_in_any_session_time_zone(spark):
+    rows = [reading("CUST_1", ts(2024, 1, 7, 23, 30)), reading("CUST_1", ts(2024, 1, 8, 0, 30))]
+    df = activity.clean_activity(spark.createDataFrame(rows, SCHEMA))
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        daily = sorted(r.date for r in activity.daily_rollup(df, keep_period=True).collect())
+        weekly = sorted(r.week_start_date for r in activity.weekly_rollup(df, keep_period=True).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert daily == ["2024-01-07", "2024-01-08"]
+    assert weekly == ["2024-01-01", "2024-01-08"]
