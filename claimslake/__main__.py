@@ -27,6 +27,7 @@ def _value(text: str):
 
 
 def query_names() -> list[str]:
+    """Names of the jobs that take ``(spark, source_dir)`` and return a DataFrame."""
     return sorted(
         name for name, fn in vars(jobs).items()
         if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == jobs.__name__
@@ -36,6 +37,7 @@ def query_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the query, show or write its result."""
     parser = argparse.ArgumentParser(prog="claimslake", description="Run one claimslake query.")
     parser.add_argument("query", choices=query_names())
     parser.add_argument("source_dir")

@@ -52,10 +52,12 @@ def _each(items: Sequence[str], action: Callable[[str], object]) -> None:
 
 
 def bronze_name(table: str) -> str:
+    """Stored name of a delivered table's bronze copy."""
     return f"{table}_raw"
 
 
 def silver_name(table: str) -> str:
+    """Stored name of a table's silver version."""
     return f"{table}_clean"
 
 

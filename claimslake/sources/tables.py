@@ -50,6 +50,7 @@ RAW_COLUMNS = {
 
 
 def table_path(source_dir: str, name: str) -> str:
+    """Location of a delivered table inside a source folder."""
     return os.path.join(source_dir, f"{name}.parquet")
 
 

@@ -7,8 +7,8 @@
   names, every row kept, four quality rules counted per micro-batch (named ``observe``).
 * ``daily_rollup`` / ``weekly_rollup`` - batch rollups per customer and UTC day or
   Monday-start week of ``activity_timestamp``; every row counts however late it came.
-* ``watermarked_rollup`` - the same rollups maintained incrementally, tolerating readings
-  up to a lateness delay and labelled by window start.
+* ``watermarked_windows`` / ``run_watermarked_rollup`` - the same rollups maintained
+  incrementally, tolerating readings up to a lateness delay and labelled by window start.
 
 Streams run with ``trigger(availableNow=True)``: each run processes what has arrived
 and stops. The file sources and sinks record progress in checkpoints, so a run stopped
