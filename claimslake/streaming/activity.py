@@ -84,6 +84,13 @@ def as_stream_path(path: str) -> str:
 
 # ------------------------------------------------------------------ schema store
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Remove a folder this job wrote itself (recursively), on any filesystem."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever filesystem the path names."""
     jvm = spark.sparkContext._jvm
@@ -297,11 +304,13 @@ def run_watermarked_rollup(spark: SparkSession, source_path: str, store: TableSt
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = lowercase_columns(underscore_columns(reader.parquet(source_path)))
     location = store.location(f"{table}_versions")
+    written: list[int] = []
 
     def write_versions(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(location))
+        written.append(batch_id)
 
     query = (watermarked_windows(stream, period, delay).writeStream
              .outputMode("update")
@@ -310,7 +319,12 @@ def run_watermarked_rollup(spark: SparkSession, source_path: str, store: TableSt
              .trigger(availableNow=True)
              .start())
     _finish(query)
-    return merge_versions(spark, store, table, location, period)
+    merged = merge_versions(spark, store, table, location, period)
+    # The folders this run wrote are now folded into the table and their batches are
+    # committed, so they are never read again.
+    for batch_id in written:
+        delete_path(spark, os.path.join(location, f"batch_id={batch_id}"))
+    return merged
 
 
 def merge_versions(spark: SparkSession, store: TableStore, table: str, location: str,

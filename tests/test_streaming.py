@@ -111,6 +111,8 @@ def test_watermarked_rollup_counts_slightly_late_readings_and_survives_restart(s
     restarted = activity.run_watermarked_rollup(spark, stream_path(landing), store, "daily_wm", checkpoints,
                                                 "day", max_files_per_trigger=1)
     assert sorted(map(tuple, restarted.collect())) == before
+    versions = store.location("daily_wm_versions")
+    assert not any(name.startswith("batch_id=") for name in os.listdir(versions))
 
 
 def test_weekly_watermarked_windows_start_on_monday(spark, landing, tmp_path):
