@@ -80,12 +80,15 @@ def _land(filesystem, target: str, source) -> int:
     return written
 
 
-def unpack_archive(archive_path: str, content: bytes, landing_dir: str) -> list[tuple]:
+def unpack_archive(archive_path: str, content, landing_dir: str) -> list[tuple]:
     """Land the members of one archive; one manifest row per file member, or a single
-    row carrying the error when the archive cannot be read."""
+    row carrying the error when the archive cannot be read.
+
+    ``content`` is the archive's bytes or a seekable file object over them."""
     filesystem, root = _filesystem(landing_dir)
+    source = io.BytesIO(content) if isinstance(content, (bytes, bytearray)) else content
     try:
-        bundle = zipfile.ZipFile(io.BytesIO(content))
+        bundle = zipfile.ZipFile(source)
         members = bundle.infolist()
     except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError) as exc:
         return [(archive_path, None, None, None, f"unreadable archive: {exc}")]
@@ -133,7 +136,10 @@ def unpack_archives(archives: DataFrame, landing_dir: str) -> DataFrame:
             paths = batch.column("path").to_pylist()
             contents = batch.column("content")
             for i, path in enumerate(paths):
-                rows = unpack_archive(path, contents[i].as_py() or b"", landing_dir)
+                # Read the archive in place from the Arrow buffer (no copy into Python).
+                cell = contents[i]
+                content = pa.BufferReader(cell.as_buffer()) if cell.is_valid else b""
+                rows = unpack_archive(path, content, landing_dir)
                 if rows:
                     yield pa.RecordBatch.from_pylist(
                         [dict(zip(out_schema.names, r)) for r in rows], schema=out_schema)
