@@ -152,3 +152,40 @@ def test_period_labels_are_utc_in_any_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert daily == ["2024-01-07", "2024-01-08"]
     assert weekly == ["2024-01-01", "2024-01-08"]
+
+
+@pytest.mark.parametrize("seed", [7, 11])
+def test_watermark_counts_every_reading_within_the_delay(spark, tmp_path, seed):
+    import random
+
+    rng = random.Random(seed)
+    base = ts(2024, 1, 1)
+    readings = []
+    for i in range(120):
+        measured = base + dt.timedelta(minutes=7 * i + rng.randint(0, 5))
+        delay = rng.choice([dt.timedelta(seconds=30)] * 6 + [dt.timedelta(minutes=8), dt.timedelta(hours=3),
+                                                             dt.timedelta(days=2)])
+        readings.append((rng.choice(["CUST_1", "CUST_2", None]), measured, measured + delay, 80, 1 + i, 1.0))
+    readings.sort(key=lambda r: r[2])                       # arrival order
+    folder = tmp_path / "incoming"
+    folder.mkdir()
+    for start in range(0, len(readings), 10):
+        write_file(spark, str(folder), f"part-{start:04d}", readings[start:start + 10])
+    store = TableStore(spark, f"wm_prop_{seed}", str(tmp_path / "lake"))
+    out = activity.run_watermarked_rollup(spark, stream_path(str(folder)), store, "daily", str(tmp_path / "ck"),
+                                          "day", max_files_per_trigger=1)
+    got = {(r.customer_id, r.window_start): r.total_steps for r in out.collect()}
+    assert len(got) == out.count()
+    must, seen_max = [], None
+    for r in readings:
+        if seen_max is None or r[1] >= seen_max - dt.timedelta(minutes=10):
+            must.append(r)
+        seen_max = r[1] if seen_max is None else max(seen_max, r[1])
+    totals, must_totals = {}, {}
+    for group, rows in ((totals, readings), (must_totals, must)):
+        for cust, measured, _, _, steps, _ in rows:
+            key = (cust, dt.datetime(measured.year, measured.month, measured.day))
+            group[key] = group.get(key, 0) + steps
+    assert set(must_totals) <= set(got) <= set(totals)
+    for key, steps in got.items():
+        assert must_totals.get(key, 0) <= steps <= totals[key]
