@@ -600,6 +600,14 @@ def ingest_archives(spark: SparkSession, source_dir: str, database: str | None =
     return archives.landed_files(stored)
 
 
+def landed_exports_bronze(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Unpack the delivered archives and store their CSV exports as bronze text tables;
+    the row count of each bronze table built."""
+    store = store_for(spark, source_dir, database)
+    ingest_archives(spark, source_dir, store.database)
+    return refresh.load_bronze_from_landing(spark, store, store.table("landing_manifest"))
+
+
 # ------------------------------------------------------------------ activity stream
 
 def _activity_source(source_dir: str) -> str:
@@ -662,6 +670,17 @@ def customer_stream_weekly_agg_facts(spark: SparkSession, source_dir: str,
                       "gold", "Per customer and Monday-start week: mean heart rate, total steps and calories")
 
 
+def activity_daily_labelled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily activity per customer over every reading, keeping the UTC day (``date``)."""
+    return activity.daily_rollup(_activity_batch(spark, source_dir), keep_period=True)
+
+
+def activity_weekly_labelled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly activity per customer over every reading, keeping the Monday the week
+    starts on (``week_start_date``)."""
+    return activity.weekly_rollup(_activity_batch(spark, source_dir), keep_period=True)
+
+
 def activity_daily_watermarked(spark: SparkSession, source_dir: str,
                                database: str | None = None) -> DataFrame:
     """Incremental daily rollup over the activity stream, ten minutes' lateness allowed."""

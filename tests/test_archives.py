@@ -149,3 +149,30 @@ def test_archives_listed_from_a_folder(spark, tmp_path):
     rows = archives.landed_files(manifest).collect()
     assert [(r.member, r.n_bytes) for r in rows] == [("Claims.csv", len(CLAIMS_CSV.encode()))]
     assert rows[0].archive.endswith("incoming/2024/a.zip")
+
+
+def test_landed_exports_bronze_counts_every_csv_record(spark):
+    import csv
+    from collections import Counter
+
+    from conftest import DATA_DIR
+
+    from claimslake import jobs
+    from claimslake.plans.refresh import EXPORT_FILES
+
+    source = os.path.join(DATA_DIR, "sf0.1")
+    got = {r.table_name: r.row_count for r in jobs.landed_exports_bronze(spark, source, "exports_check").collect()}
+    by_file = {v: k for k, v in EXPORT_FILES.items()}
+    expected = Counter()
+    for row in spark.read.parquet(os.path.join(source, "landing_archives.parquet")).collect():
+        try:
+            bundle = zipfile.ZipFile(io.BytesIO(row.content))
+        except zipfile.BadZipFile:
+            continue
+        for info in bundle.infolist():
+            table = by_file.get(info.filename.rsplit("/", 1)[-1])
+            if table and not info.is_dir():
+                text = bundle.read(info).decode("utf-8")
+                records = list(csv.reader(io.StringIO(text)))
+                expected[f"{table}_raw"] += len([r for r in records[1:] if r])
+    assert got == dict(expected) and got
