@@ -91,19 +91,22 @@ def load_bronze_from_landing(spark, store: TableStore, manifest: DataFrame) -> D
 
     Every landed copy of an export (any archive, any folder) is read in one scan; cells
     stay text exactly as delivered (silver types them, unreadable values becoming NULL).
-    Returns row counts of the bronze tables that had an export."""
-    stored = []
-    for table, file_name in EXPORT_FILES.items():
-        df = archives.landed_exports(spark, manifest, file_name,
-                                     multiline=table in MULTILINE_EXPORTS, infer=False)
-        if df is None:
-            continue
+    The manifest is read once and the tables are written by concurrent jobs. Returns row
+    counts of the bronze tables that had an export."""
+    paths = archives.landed_paths(manifest)
+    found = [t for t, file_name in EXPORT_FILES.items() if paths.get(file_name)]
+
+    def store_export(table: str) -> None:
+        file_name = EXPORT_FILES[table]
+        df = archives.read_exports(spark, paths[file_name], multiline=table in MULTILINE_EXPORTS,
+                                   infer=False)
         store.save(df.drop("source_file"), bronze_name(table), "bronze",
                    f"{file_name} rows landed from delivered archives, as text")
-        stored.append(bronze_name(table))
-    if not stored:
+
+    _each(found, store_export)
+    if not found:
         return spark.createDataFrame([], "table_name string, row_count bigint")
-    return store.row_counts(stored)
+    return store.row_counts([bronze_name(t) for t in found])
 
 
 def save_silver_table(store: TableStore, table: str, raw: DataFrame) -> DataFrame:

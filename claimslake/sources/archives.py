@@ -158,19 +158,32 @@ def unreadable(manifest: DataFrame) -> DataFrame:
     return manifest.where(F.col("error").isNotNull()).select("archive", "member", "error")
 
 
+def landed_paths(manifest: DataFrame) -> dict[str, list[str]]:
+    """Landed files by member file name (folder dropped), read from the manifest once.
+
+    Only paths come to the driver, one per landed member."""
+    rows = manifest.where(F.col("error").isNull() & F.col("landed_path").isNotNull()) \
+        .select(F.element_at(F.split("member", "/"), -1).alias("file_name"), "landed_path") \
+        .distinct().collect()
+    paths: dict[str, list[str]] = {}
+    for file_name, landed_path in rows:
+        paths.setdefault(file_name, []).append(landed_path)
+    return {name: sorted(found) for name, found in paths.items()}
+
+
+def read_exports(spark, paths: list[str], multiline: bool = False, schema=None,
+                 infer: bool = True) -> DataFrame:
+    """Landed CSV files of one export read as one table, with the file of each row."""
+    from claimslake.sources.csv import scan_csv, scan_csv_multiline, with_source_file
+    reader = scan_csv_multiline if multiline else scan_csv
+    return with_source_file(reader(spark, paths, schema=schema, infer=infer))
+
+
 def landed_exports(spark, manifest: DataFrame, file_name: str, multiline: bool = False,
-                   schema=None, infer: bool = True) -> DataFrame:
+                   schema=None, infer: bool = True) -> DataFrame | None:
     """All landed copies of one export (for example ``Claims.csv``, in any folder of any
-    archive) read as one table, with the file each row came from.
-
-    The file names come from the stored manifest; the read itself is one distributed
-    CSV scan over all of them."""
-    from claimslake.sources.csv import scan_csv, scan_csv_multiline, with_source_file
-    rows = manifest.where(F.col("error").isNull() & F.col("landed_path").isNotNull()
-                          & (F.element_at(F.split("member", "/"), -1) == F.lit(file_name))) \
-        .select("landed_path").distinct().collect()
-    paths = sorted(r[0] for r in rows)
+    archive) read as one table, with the file each row came from; None if none landed."""
+    paths = landed_paths(manifest).get(file_name)
     if not paths:
         return None
-    reader = scan_csv_multiline if multiline else scan_csv
-    return with_source_file(reader(spark, paths, schema=schema, infer=infer))
+    return read_exports(spark, paths, multiline, schema, infer)
