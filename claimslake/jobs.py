@@ -591,10 +591,21 @@ def ingest_archives(spark: SparkSession, source_dir: str, database: str | None =
     """Unpack every delivered zip archive into the landing area; the files landed.
 
     The manifest (landed files and unreadable archives with their errors) is stored as
-    bronze ``landing_manifest``; storing it is what lands the files, once per run."""
+    bronze ``landing_manifest``; storing it is what lands the files. A rerun lands only
+    archives that are new or changed since the stored manifest."""
     store = store_for(spark, source_dir, database)
     listing = _raw(spark, source_dir).table("landing_archives")
-    manifest = archives.unpack_archives(listing, os.path.join(store.root, "landing"))
+    landing = os.path.join(store.root, "landing")
+    if store.exists("landing_manifest") and "archive_modified" in store.table("landing_manifest").columns:
+        # Land only new or changed archives; keep the rows of those landed before. The
+        # new manifest reads the one it replaces, so it is materialised first.
+        previous = store.table("landing_manifest")
+        fresh = archives.unpack_archives(archives.unlanded(listing, previous), landing)
+        manifest = archives.still_delivered(previous, listing).unionByName(fresh)
+        activity.ensure_checkpoint_dir(spark)
+        manifest = manifest.checkpoint()
+    else:
+        manifest = archives.unpack_archives(listing, landing)
     stored = store.save(manifest, "landing_manifest", "bronze",
                         "Members unpacked from delivered archives, and archives that could not be read")
     return archives.landed_files(stored)

@@ -33,7 +33,8 @@ from pyspark.sql import functions as F
 # so executors need only pyarrow, not an installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MANIFEST_SCHEMA = "archive string, member string, n_bytes bigint, landed_path string, error string"
+MANIFEST_SCHEMA = ("archive string, member string, n_bytes bigint, landed_path string, error string, "
+                   "archive_modified timestamp, archive_length bigint")
 
 _CHUNK = 1 << 20
 
@@ -144,7 +145,35 @@ def unpack_archives(archives: DataFrame, landing_dir: str) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(
                         [dict(zip(out_schema.names, r)) for r in rows], schema=out_schema)
 
-    return archives.select("path", "content").mapInArrow(unpack, MANIFEST_SCHEMA)
+    unpacked = archives.select("path", "content").mapInArrow(
+        unpack, "archive string, member string, n_bytes bigint, landed_path string, error string")
+    # Remember which version of each archive was landed, so a rerun can skip it.
+    modified = (F.col("modificationTime") if "modificationTime" in archives.columns
+                else F.lit(None).cast("timestamp"))
+    length = F.col("length") if "length" in archives.columns else F.length("content").cast("bigint")
+    versions = archives.select(F.col("path").alias("archive"), modified.alias("archive_modified"),
+                               length.alias("archive_length"))
+    return unpacked.join(versions, "archive").select(
+        "archive", "member", "n_bytes", "landed_path", "error", "archive_modified", "archive_length")
+
+
+def unlanded(archives: DataFrame, previous: DataFrame) -> DataFrame:
+    """The archives of a listing not yet landed in that exact version (same path,
+    modification time and length) according to a previous manifest."""
+    seen = previous.select("archive", "archive_modified", "archive_length").distinct()
+    same = ((archives["path"] == seen["archive"])
+            & (archives["modificationTime"] == seen["archive_modified"])
+            & (archives["length"] == seen["archive_length"]))
+    return archives.join(seen, same, "left_anti")
+
+
+def still_delivered(previous: DataFrame, archives: DataFrame) -> DataFrame:
+    """Rows of a previous manifest whose archive is still in the listing unchanged."""
+    listing = archives.select("path", "modificationTime", "length")
+    same = ((previous["archive"] == listing["path"])
+            & (previous["archive_modified"] == listing["modificationTime"])
+            & (previous["archive_length"] == listing["length"]))
+    return previous.join(listing, same, "left_semi")
 
 
 def landed_files(manifest: DataFrame) -> DataFrame:

@@ -176,3 +176,25 @@ def test_landed_exports_bronze_counts_every_csv_record(spark):
                 records = list(csv.reader(io.StringIO(text)))
                 expected[f"{table}_raw"] += len([r for r in records[1:] if r])
     assert got == dict(expected) and got
+
+
+def test_rerun_lands_only_new_archives(spark, tmp_path):
+    import shutil
+
+    from conftest import DATA_DIR
+
+    from claimslake import jobs
+
+    source = tmp_path / "delivery"
+    source.mkdir()
+    shutil.copytree(os.path.join(DATA_DIR, "sf0.1", "landing_archives.parquet"),
+                    source / "landing_archives.parquet") if os.path.isdir(
+        os.path.join(DATA_DIR, "sf0.1", "landing_archives.parquet")) else shutil.copy(
+        os.path.join(DATA_DIR, "sf0.1", "landing_archives.parquet"), source / "landing_archives.parquet")
+    first = sorted(tuple(r) for r in jobs.ingest_archives(spark, str(source), "rerun_landing").collect())
+    store = jobs.store_for(spark, str(source), "rerun_landing")
+    landed = [r.landed_path for r in store.table("landing_manifest").where("landed_path IS NOT NULL").collect()]
+    stamps = {p: os.stat(p).st_mtime_ns for p in landed}
+    second = sorted(tuple(r) for r in jobs.ingest_archives(spark, str(source), "rerun_landing").collect())
+    assert first == second and first
+    assert {p: os.stat(p).st_mtime_ns for p in landed} == stamps
