@@ -698,7 +698,7 @@ def activity_daily_watermarked(spark: SparkSession, source_dir: str,
     store = store_for(spark, source_dir, database)
     return activity.run_watermarked_rollup(
         spark, _activity_source(source_dir), store, "activity_daily_watermarked",
-        _stream_checkpoints(spark, store, "activity_daily_watermarked"), "day")
+        _stream_checkpoints(spark, store, f"activity_daily_watermarked-v{activity.ROLLUP_STATE_LAYOUT}"), "day")
 
 
 def activity_weekly_watermarked(spark: SparkSession, source_dir: str,
@@ -707,4 +707,4 @@ def activity_weekly_watermarked(spark: SparkSession, source_dir: str,
     store = store_for(spark, source_dir, database)
     return activity.run_watermarked_rollup(
         spark, _activity_source(source_dir), store, "activity_weekly_watermarked",
-        _stream_checkpoints(spark, store, "activity_weekly_watermarked"), "week")
+        _stream_checkpoints(spark, store, f"activity_weekly_watermarked-v{activity.ROLLUP_STATE_LAYOUT}"), "week")

@@ -52,9 +52,15 @@ METRIC_COLUMNS = ("avg_heart_rate", "total_steps", "total_calories_burned")
 # Files taken per micro-batch: bounds the size of one batch when a backlog has built up.
 MAX_FILES_PER_TRIGGER = 1000
 
-# Stored versions of incremental rollup windows, one per micro-batch that updated them.
-VERSION_SCHEMA = ("customer_id string, window_start timestamp, avg_heart_rate double, "
-                  "total_steps bigint, total_calories_burned double, batch_id bigint")
+# Layout of the incremental rollup state (versions, merge marker); a new layout starts
+# new stream checkpoints so state written under an older one is rebuilt, not misread.
+ROLLUP_STATE_LAYOUT = 2
+
+# Rows of an incremental rollup table, and their stored versions (one per micro-batch
+# that updated a window).
+ROLLUP_SCHEMA = ("customer_id string, window_start timestamp, avg_heart_rate double, "
+                 "total_steps bigint, total_calories_burned double")
+VERSION_SCHEMA = ROLLUP_SCHEMA + ", batch_id bigint"
 
 
 def period_window(ts: Column | str, period: str) -> Column:
@@ -292,7 +298,7 @@ def run_watermarked_rollup(spark: SparkSession, source_path: str, store: TableSt
 
     Each micro-batch's updated windows are written under their batch id (a replayed
     batch rewrites exactly its own folder). After the run, only the versions newer than
-    the last merged batch (kept in the table property ``rollup.merged_through``) are
+    the last merged batch (kept beside the versions in ``_merged_through``) are
     merged into the current table, newest version winning, so a run costs the size of
     the table plus its own updates, not the whole history. Windows that fell behind the
     watermark are closed in the streaming state and never change again, so a very late
@@ -329,24 +335,29 @@ def run_watermarked_rollup(spark: SparkSession, source_path: str, store: TableSt
 
 def merge_versions(spark: SparkSession, store: TableStore, table: str, location: str,
                    period: str) -> DataFrame:
-    """Fold the window versions written since the last merge into ``table``."""
+    """Fold the window versions written since the last merge into ``table``.
+
+    The merge state lives with the files, not in the catalog: the number of the last
+    merged batch is kept in ``<versions>/_merged_through`` and the current rows are read
+    from the table's folder, so any later session (with a fresh catalog) continues
+    where the last one stopped."""
     comment = f"Incremental {period} activity rollup per customer, labelled by window"
     columns = ["customer_id", "window_start", *METRIC_COLUMNS]
-    merged_through = -1
-    current = None
-    if store.exists(table):
-        props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {store.qualified(table)}").collect()}
-        merged_through = int(props.get("rollup.merged_through", -1))
-        current = store.table(table).select(*columns, F.lit(-1).cast("bigint").alias("batch_id"))
-    if not path_exists(spark, location):
-        if current is not None:
-            return store.table(table)
-        return store.save(spark.createDataFrame([], VERSION_SCHEMA).drop("batch_id"), table, "gold", comment)
-    fresh = spark.read.schema(VERSION_SCHEMA).parquet(location).where(F.col("batch_id") > merged_through)
-    newest_batch = fresh.agg(F.max("batch_id")).first()[0]
-    if newest_batch is None and current is not None:
-        return store.table(table)
-    candidates = fresh if current is None else current.unionByName(fresh)
+    marker = os.path.join(location, "_merged_through")
+    merged_through = int(spark.read.text(marker).first()[0]) if path_exists(spark, marker) else -1
+    table_dir = store.location(table)
+    parts = []
+    if merged_through >= 0 and path_exists(spark, table_dir):
+        parts.append(spark.read.schema(ROLLUP_SCHEMA).parquet(table_dir)
+                     .select(*columns, F.lit(-1).cast("bigint").alias("batch_id")))
+    newest_batch = None
+    if path_exists(spark, location):
+        fresh = spark.read.schema(VERSION_SCHEMA).parquet(location).where(F.col("batch_id") > merged_through)
+        newest_batch = fresh.agg(F.max("batch_id")).first()[0]
+        parts.append(fresh)
+    if not parts:
+        return store.save(spark.createDataFrame([], ROLLUP_SCHEMA), table, "gold", comment)
+    candidates = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     latest = candidates.groupBy("customer_id", "window_start").agg(
         F.max_by(F.struct(*METRIC_COLUMNS), "batch_id").alias("m"))
     merged = latest.select("customer_id", "window_start",
@@ -355,7 +366,8 @@ def merge_versions(spark: SparkSession, store: TableStore, table: str, location:
     ensure_checkpoint_dir(spark)
     stored = store.save(merged.checkpoint(), table, "gold", comment)
     through = merged_through if newest_batch is None else int(newest_batch)
-    spark.sql(f"ALTER TABLE {store.qualified(table)} SET TBLPROPERTIES ('rollup.merged_through' = '{through}')")
+    spark.createDataFrame([(str(through),)], "value string").coalesce(1) \
+        .write.mode("overwrite").text(marker)
     return stored
 
 

@@ -189,3 +189,15 @@ def test_watermark_counts_every_reading_within_the_delay(spark, tmp_path, seed):
     assert set(must_totals) <= set(got) <= set(totals)
     for key, steps in got.items():
         assert must_totals.get(key, 0) <= steps <= totals[key]
+
+
+def test_rollup_survives_a_fresh_catalog(spark, landing, tmp_path):
+    store = TableStore(spark, "fresh_catalog", str(tmp_path / "lake"))
+    write_file(spark, landing, "part-1", [reading("CUST_1", ts(2024, 1, 1, 10)), reading("CUST_1", ts(2024, 1, 2, 10))])
+    checkpoints = str(tmp_path / "ck")
+    first = sorted(map(tuple, activity.run_watermarked_rollup(
+        spark, stream_path(landing), store, "daily_fc", checkpoints, "day").collect()))
+    # A later session knows nothing of the table; only the files remain.
+    spark.sql(f"DROP TABLE {store.qualified('daily_fc')}")
+    again = activity.run_watermarked_rollup(spark, stream_path(landing), store, "daily_fc", checkpoints, "day")
+    assert sorted(map(tuple, again.collect())) == first and len(first) == 2
