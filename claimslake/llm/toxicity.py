@@ -19,13 +19,13 @@ from claimslake.llm.texts import map_rows
 
 #: Labelled documents to learn from: all of them up to this many, else those with the
 #: smallest hashed ids.
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 10_000
 #: Words that the models use: those that tell the classes apart best.
-FEATURES = 500
+FEATURES = 300
 #: A word is considered if at least this many training documents contain it.
 MIN_DOCUMENTS = 5
-FOLDS = 5
-STEPS = 300
+FOLDS = 3
+STEPS = 200
 PENALTY = 1e-5
 
 _words = re.compile(r"[^\W\d_]+").findall
