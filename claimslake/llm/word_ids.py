@@ -11,8 +11,8 @@ from __future__ import annotations
 import functools
 import json
 import os
-import re
 import string
+import sys
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -20,7 +20,10 @@ from tokenizers import Tokenizer
 #: Words remembered per Python worker before the memory is emptied (about 250 MB).
 REMEMBERED_WORDS = 1_200_000
 
-_space_run = re.compile(r"\s\s|[^\S \n]").search
+#: What a text must not hold to be encoded word by word: white space other than spaces and
+#: line breaks, and runs of these.
+SPACE_RUNS = ("  ", "\n\n", " \n", "\n ", *(
+    char for char in map(chr, range(sys.maxunicode + 1)) if char.isspace() and char not in " \n"))
 
 
 #: Marks that may follow a word's letters; together they are one pre-tokenized unit. An
@@ -45,6 +48,7 @@ class _Words(dict):
         self.split = tokenizer.pre_tokenizer.pre_tokenize_str
         self.tokenize = tokenizer.model.tokenize
         self.symbols = byte_symbols()
+        self.first_symbol = before.translate(self.symbols)
         self.id_bytes = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
 
     def _ids(self, symbols: str) -> bytes:
@@ -56,6 +60,8 @@ class _Words(dict):
             ids = b"".join([self._ids(symbols) for symbols, _ in self.split(self.before + word)])
         elif len(body) < len(word):
             ids = self[body] + self._ids(word[len(body):])
+        elif word.isascii():  # letters stand for themselves
+            ids = self._ids(self.first_symbol + word)
         else:
             ids = self._ids((self.before + word).encode().decode("latin-1").translate(self.symbols))
         self[word] = ids
@@ -81,7 +87,7 @@ class WordTokenizer:
         """The text's ids as little-endian unsigned 32-bit integers; none for NULL."""
         if not text:
             return b""
-        if not self.by_word or _space_run(text):
+        if not self.by_word or any(map(text.__contains__, SPACE_RUNS)):
             return self._whole(text)
         for words in (self.first, self.later):
             if len(words) > REMEMBERED_WORDS:
