@@ -249,7 +249,7 @@ def find_links(docs: DataFrame, sketches: DataFrame, common: list[tuple[int, flo
             break
         different = checked.filter("not alike").select(
             F.col("a").alias("doc_id"), F.col("b").alias("leader"))
-        further = sketches.select("doc_id", F.col("extras")[level].alias("sample"))
+        further = sketches.select("doc_id", F.get("extras", F.lit(level)).alias("sample"))
         rest = members.join(different, ["doc_id", "leader"], "left_semi").join(further, "doc_id")
         members = _crowded(rest.select(F.xxhash64("key", "sample").alias("key"), "doc_id"))
         if members.isEmpty():
