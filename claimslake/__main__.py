@@ -17,13 +17,10 @@ from claimslake import jobs
 from claimslake.session import build_session
 
 
-def _value(text: str):
-    for cast in (int, float):
-        try:
-            return cast(text)
-        except ValueError:
-            pass
-    return text
+def _value(job, name: str, text: str):
+    """The text of a parameter as the type that the job declares for it."""
+    declared = str(inspect.signature(job).parameters[name].annotation)
+    return int(text) if declared.startswith("int") else float(text) if declared.startswith("float") else text
 
 
 def query_names() -> list[str]:
@@ -48,7 +45,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     params = dict(p.split("=", 1) for p in args.param)
     spark = build_session(args.master)
-    result = getattr(jobs, args.query)(spark, args.source_dir, **{k: _value(v) for k, v in params.items()})
+    job = getattr(jobs, args.query)
+    result = job(spark, args.source_dir, **{k: _value(job, k, v) for k, v in params.items()})
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -16,6 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimslake.functions.columns import lowercase_columns
 from claimslake.operators.quality import RULES, expectation_report
 from claimslake.plans import agents as agent_facts
 from claimslake.plans import customers as customer_facts
@@ -24,7 +25,7 @@ from claimslake.plans import providers as provider_facts
 from claimslake.plans.silver import SilverTables, clean_payments
 from claimslake.session import source_tag
 from claimslake.sources import archives
-from claimslake.sources.catalog import TableStore
+from claimslake.sources.catalog import TableStore, register_views
 from claimslake.streaming import activity
 from claimslake.sources.tables import BATCH_TABLES, RawTables
 
@@ -37,12 +38,15 @@ def silver(spark: SparkSession, source_dir: str) -> SilverTables:
 def stored_silver(spark: SparkSession, source_dir: str, database: str | None = None) -> SilverTables:
     """Silver tables as last stored by a refresh of this delivery: what dashboards read
     in production, so each question does not clean the deliveries again."""
-    return SilverTables.from_store(store_for(spark, source_dir, database))
+    return SilverTables.from_store(store_for(spark, source_dir, database, "silver_refresh"))
 
 
-def store_for(spark: SparkSession, source_dir: str, database: str | None = None) -> TableStore:
-    """The table store of a delivery: one database per source folder unless named."""
-    return TableStore(spark, database or f"lake_{source_tag(source_dir)}")
+def store_for(spark: SparkSession, source_dir: str, database: str | None = None,
+              job: str = "shared") -> TableStore:
+    """The table store of a job: a database for this job and source folder unless named, so
+    that jobs running side by side never write each other's tables. Jobs given the same
+    ``database`` share their tables."""
+    return TableStore(spark, database or f"lake_{source_tag(source_dir)}_{job}")
 
 
 def _raw(spark: SparkSession, source_dir: str) -> RawTables:
@@ -53,7 +57,7 @@ def _raw(spark: SparkSession, source_dir: str) -> RawTables:
 
 def _silver_job(table: str):
     def job(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
-        store = store_for(spark, source_dir, database)
+        store = store_for(spark, source_dir, database, f"{table}_clean")
         return refresh.save_silver_table(store, table, _raw(spark, source_dir).table(table))
     job.__name__ = f"{table}_clean"
     job.__doc__ = (f"Store silver ``{table}_clean`` (with its quality rule counts) from the "
@@ -95,30 +99,29 @@ def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bronze_batch_load(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
     """Store the ten delivered tables as bronze ``<table>_raw``; row counts."""
-    return refresh.load_bronze(store_for(spark, source_dir, database), _raw(spark, source_dir).table)
+    return refresh.load_bronze(store_for(spark, source_dir, database, "bronze_batch_load"), _raw(spark, source_dir).table)
 
 
 def silver_refresh(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
     """Store the ten silver tables from the delivered tables; row counts."""
-    return refresh.refresh_silver(store_for(spark, source_dir, database), _raw(spark, source_dir).table)
+    return refresh.refresh_silver(store_for(spark, source_dir, database, "silver_refresh"), _raw(spark, source_dir).table)
 
 
 def gold_refresh(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
-    """Store the three fact tables from stored silver tables (built first if missing)."""
-    store = store_for(spark, source_dir, database)
-    if not all(store.exists(refresh.silver_name(t)) for t in BATCH_TABLES):
-        refresh.refresh_silver(store, _raw(spark, source_dir).table)
+    """Clean the delivered tables, store them, and store the three fact tables from them."""
+    store = store_for(spark, source_dir, database, "gold_refresh")
+    refresh.refresh_silver(store, _raw(spark, source_dir).table)
     return refresh.refresh_gold(store)
 
 
 def batch_refresh(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
     """Bronze, silver and gold in order; row counts of all 23 stored tables."""
-    return refresh.refresh_all(store_for(spark, source_dir, database), _raw(spark, source_dir).table)
+    return refresh.refresh_all(store_for(spark, source_dir, database, "batch_refresh"), _raw(spark, source_dir).table)
 
 
 def _gold_job(name: str):
     def job(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
-        store = store_for(spark, source_dir, database)
+        store = store_for(spark, source_dir, database, name)
         df = refresh.gold_tables(silver(spark, source_dir))[name]
         return store.save(df, name, "gold", refresh.GOLD_COMMENTS[name])
     job.__name__ = name
@@ -492,7 +495,9 @@ def rejections_for_reason(spark: SparkSession, source_dir: str,
 def parameter_choices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every value each dashboard parameter can take: distinct non-NULL values drawn from
     the data, plus the fixed treatment and sort-order choices."""
-    s = silver(spark, source_dir)
+    # Repeated rows add no value, so the delivered columns are read as they are.
+    raw = _raw(spark, source_dir)
+    s = SilverTables(lambda name: lowercase_columns(raw.table(name)))
     return insights.parameter_choices(spark, s.agents, s.plans, s.policies, s.customers,
                                       s.provider, s.subscribers, s.rejected_claims)
 
@@ -560,8 +565,7 @@ def profile_invalid_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def profile_missing_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows holding a cell written as a missing-value word (``null``, ``n/a``, ``na``,
-    ``?`` after trimming white space and lowercasing). Real NULLs do not count unless
-    ``include_nulls``, which also reports rows with a NULL cell in any column."""
+    ``?`` after trimming white space and lowercasing). Real NULLs do not count."""
     raw = _raw(spark, source_dir)
     return profiling.profile_missing_rows({t: raw.table(t) for t in BATCH_TABLES})
 
@@ -587,36 +591,68 @@ def profile_length_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ zip deliveries
 
-def ingest_archives(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
-    """Unpack every delivered zip archive into the landing area; the files landed.
+def _land_archives(store: TableStore, listing: DataFrame) -> DataFrame:
+    """Land the archives that are new or changed since the stored manifest; the new manifest.
 
-    The manifest (landed files and unreadable archives with their errors) is stored as
-    bronze ``landing_manifest``; storing it is what lands the files. A rerun lands only
-    archives that are new or changed since the stored manifest."""
-    store = store_for(spark, source_dir, database)
-    listing = _raw(spark, source_dir).table("landing_archives")
-    landing = os.path.join(store.root, "landing")
-    if store.exists("landing_manifest") and "archive_modified" in store.table("landing_manifest").columns:
-        # Land only new or changed archives; keep the rows of those landed before. The
-        # new manifest reads the one it replaces, so it is materialised first.
+    Storing it is what lands the files."""
+    landing = f"{store.root.rstrip('/')}/landing"
+    if store.exists("landing_manifest"):
         previous = store.table("landing_manifest")
         fresh = archives.unpack_archives(archives.unlanded(listing, previous), landing)
         manifest = archives.still_delivered(previous, listing).unionByName(fresh)
-        activity.ensure_checkpoint_dir(spark)
-        manifest = manifest.checkpoint()
     else:
         manifest = archives.unpack_archives(listing, landing)
-    stored = store.save(manifest, "landing_manifest", "bronze",
-                        "Members unpacked from delivered archives, and archives that could not be read")
-    return archives.landed_files(stored)
+    return store.save(manifest, "landing_manifest", "bronze",
+                      "Members unpacked from delivered archives, and archives that could not be read")
+
+
+def ingest_archives(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Unpack every delivered zip archive into the landing area; the files landed.
+
+    The manifest (landed files, and unreadable archives and members with their errors) is
+    stored as bronze ``landing_manifest``. A rerun lands only archives that are new or changed."""
+    store = store_for(spark, source_dir, database, "ingest_archives")
+    return archives.landed_files(_land_archives(store, _raw(spark, source_dir).table("landing_archives")))
 
 
 def landed_exports_bronze(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
     """Unpack the delivered archives and store their CSV exports as bronze text tables;
     the row count of each bronze table built."""
-    store = store_for(spark, source_dir, database)
-    ingest_archives(spark, source_dir, store.database)
-    return refresh.load_bronze_from_landing(spark, store, store.table("landing_manifest"))
+    store = store_for(spark, source_dir, database, "landed_exports_bronze")
+    manifest = _land_archives(store, _raw(spark, source_dir).table("landing_archives"))
+    return refresh.load_bronze_from_landing(store, manifest)
+
+
+def archive_refresh(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """The whole batch flow from zipped CSV exports: landing, bronze, silver and gold; rows and
+    filled cells of all 23 stored tables."""
+    store = store_for(spark, source_dir, database, "archive_refresh")
+    manifest = _land_archives(store, _raw(spark, source_dir).table("export_archives"))
+    return refresh.refresh_all(store, lambda table: refresh.typed_table(manifest, table), cells=True)
+
+
+# Subscription types and the care their subscribers' customers claim for.
+CARE_BY_SUBSCRIPTION = """
+SELECT s.sub_type, c.treatment, count(DISTINCT c.claim_number) AS claims,
+       count(DISTINCT h.customer_id) AS customers
+FROM claims_clean c
+JOIN (SELECT DISTINCT policy_number, customer_id FROM policies_clean) p USING (policy_number)
+JOIN (SELECT DISTINCT customer_id, sub_id FROM customers_clean) h ON h.customer_id = p.customer_id
+JOIN (SELECT DISTINCT sub_id, sub_type FROM subscribers_clean) s ON s.sub_id = h.sub_id
+GROUP BY s.sub_type, c.treatment"""
+
+
+def silver_sql(spark: SparkSession, source_dir: str, statement: str = CARE_BY_SUBSCRIPTION,
+               database: str | None = None) -> DataFrame:
+    """The answer to one SQL statement over the ten silver tables (``claims_clean`` and so on),
+    which are stored from the current deliveries first. The views live in a session of their
+    own, so statements running side by side never see each other's tables."""
+    store = store_for(spark, source_dir, database, "silver_sql")
+    refresh.refresh_silver(store, _raw(spark, source_dir).table)
+    names = [refresh.silver_name(table) for table in BATCH_TABLES]
+    session = spark.newSession()
+    register_views(TableStore(session, store.database, store.root), names)
+    return session.sql(statement)
 
 
 # ------------------------------------------------------------------ activity stream
@@ -632,7 +668,7 @@ def _stream_checkpoints(spark: SparkSession, store: TableStore, name: str) -> st
 def activity_stream_bronze(spark: SparkSession, source_dir: str,
                            database: str | None = None) -> DataFrame:
     """Append newly arrived activity files to bronze ``customer_stream_raw``; the table."""
-    store = store_for(spark, source_dir, database)
+    store = store_for(spark, source_dir, database, "activity_stream_bronze")
     activity.ingest_bronze(spark, _activity_source(source_dir), store,
                            _stream_checkpoints(spark, store, "activity"))
     return store.table(activity.BRONZE_TABLE)
@@ -641,7 +677,7 @@ def activity_stream_bronze(spark: SparkSession, source_dir: str,
 def activity_stream_ingest(spark: SparkSession, source_dir: str,
                            database: str | None = None) -> DataFrame:
     """Stream activity files through bronze into silver ``customer_stream_clean``."""
-    store = store_for(spark, source_dir, database)
+    store = store_for(spark, source_dir, database, "activity_stream_ingest")
     checkpoints = _stream_checkpoints(spark, store, "activity")
     activity.ingest_bronze(spark, _activity_source(source_dir), store, checkpoints)
     activity.ingest_silver(spark, store, checkpoints)
@@ -651,7 +687,7 @@ def activity_stream_ingest(spark: SparkSession, source_dir: str,
 def activity_rollups_refresh(spark: SparkSession, source_dir: str,
                              database: str | None = None) -> DataFrame:
     """Bring the silver activity table up to date and store both rollups as gold."""
-    store = store_for(spark, source_dir, database)
+    store = store_for(spark, source_dir, database, "activity_rollups_refresh")
     activity_stream_ingest(spark, source_dir, store.database)
     silver_activity = store.table(activity.SILVER_TABLE)
     store.save(activity.daily_rollup(silver_activity), activity.DAILY_TABLE, "gold",
@@ -668,7 +704,7 @@ def _activity_batch(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_stream_daily_agg_facts(spark: SparkSession, source_dir: str,
                                     database: str | None = None) -> DataFrame:
     """Store gold daily activity per customer over every reading; the stored rows."""
-    store = store_for(spark, source_dir, database)
+    store = store_for(spark, source_dir, database, "customer_stream_daily_agg_facts")
     return store.save(activity.daily_rollup(_activity_batch(spark, source_dir)), activity.DAILY_TABLE,
                       "gold", "Per customer and UTC day: mean heart rate, total steps and calories")
 
@@ -676,7 +712,7 @@ def customer_stream_daily_agg_facts(spark: SparkSession, source_dir: str,
 def customer_stream_weekly_agg_facts(spark: SparkSession, source_dir: str,
                                      database: str | None = None) -> DataFrame:
     """Store gold weekly activity per customer over every reading; the stored rows."""
-    store = store_for(spark, source_dir, database)
+    store = store_for(spark, source_dir, database, "customer_stream_weekly_agg_facts")
     return store.save(activity.weekly_rollup(_activity_batch(spark, source_dir)), activity.WEEKLY_TABLE,
                       "gold", "Per customer and Monday-start week: mean heart rate, total steps and calories")
 
@@ -695,7 +731,7 @@ def activity_weekly_labelled(spark: SparkSession, source_dir: str) -> DataFrame:
 def activity_daily_watermarked(spark: SparkSession, source_dir: str,
                                database: str | None = None) -> DataFrame:
     """Incremental daily rollup over the activity stream, ten minutes' lateness allowed."""
-    store = store_for(spark, source_dir, database)
+    store = store_for(spark, source_dir, database, "activity_daily_watermarked")
     return activity.run_watermarked_rollup(
         spark, _activity_source(source_dir), store, "activity_daily_watermarked",
         _stream_checkpoints(spark, store, f"activity_daily_watermarked-v{activity.ROLLUP_STATE_LAYOUT}"), "day")
@@ -704,7 +740,7 @@ def activity_daily_watermarked(spark: SparkSession, source_dir: str,
 def activity_weekly_watermarked(spark: SparkSession, source_dir: str,
                                 database: str | None = None) -> DataFrame:
     """Incremental weekly rollup over the activity stream, ten minutes' lateness allowed."""
-    store = store_for(spark, source_dir, database)
+    store = store_for(spark, source_dir, database, "activity_weekly_watermarked")
     return activity.run_watermarked_rollup(
         spark, _activity_source(source_dir), store, "activity_weekly_watermarked",
         _stream_checkpoints(spark, store, f"activity_weekly_watermarked-v{activity.ROLLUP_STATE_LAYOUT}"), "week")

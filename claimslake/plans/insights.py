@@ -10,7 +10,7 @@ is known to be small at run time) instead of being aggregated whole and filtered
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimslake.functions.money import TOTAL
@@ -38,6 +38,12 @@ TREATMENT_CHOICES = (
 )
 
 
+def matching(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` occurs in ``keys``. A semi-join on a column passes below the
+    removal of repeated rows, so a lookup cleans only the rows it is about."""
+    return df.join(keys.select(column), column, "left_semi")
+
+
 # ---------------------------------------------------------------- agents
 
 def claims_for_agent(agents: DataFrame, customers: DataFrame, policies: DataFrame,
@@ -46,8 +52,10 @@ def claims_for_agent(agents: DataFrame, customers: DataFrame, policies: DataFram
     per name the agent has; no row when the agent has no claim."""
     agent = agents.where(F.col("agent_id") == F.lit(agent_id)).select("agent_id", "name")
     mine = customers.where(F.col("agent_id") == F.lit(agent_id)).select("customer_id", "agent_id")
-    held = policies.select("policy_number", "customer_id").join(mine, "customer_id")
-    rows = claims.select("policy_number", "amount_claimed").join(held, "policy_number") \
+    held = matching(policies, mine, "customer_id").select("policy_number", "customer_id") \
+        .join(mine, "customer_id")
+    rows = matching(claims, held, "policy_number").select("policy_number", "amount_claimed") \
+        .join(held, "policy_number") \
         .join(agent, "agent_id")
     return rows.groupBy("name", "agent_id").agg(
         F.count(F.lit(1)).alias("claim_count"),
@@ -77,7 +85,8 @@ def premium_for_agent(agents: DataFrame, customers: DataFrame, policies: DataFra
                       agent_id: str = DEFAULT_AGENT_ID) -> DataFrame:
     """One agent's row(s) of ``premium_by_agent``; none if the agent is unknown."""
     wanted = F.col("agent_id") == F.lit(agent_id)
-    return _premium_per_agent(agents.where(wanted), customers.where(wanted), policies)
+    mine = customers.where(wanted)
+    return _premium_per_agent(agents.where(wanted), mine, matching(policies, mine, "customer_id"))
 
 
 def _customers_per_agent(agents: DataFrame, customers: DataFrame) -> DataFrame:
@@ -105,6 +114,16 @@ def agent_customer_extremes(agents: DataFrame, customers: DataFrame) -> DataFram
 
 # ---------------------------------------------------------------- plans
 
+def rounded_mean(column: str, precision: int) -> Column:
+    """The mean of a money column, rounded half up once from the exact sum and count."""
+    cents = (F.sum(column) * 100).cast("decimal(38,0)")
+    # Twice the mean in units of the last place, plus one, halved: rounds half up.
+    unit = F.nullif(F.count(column).cast("decimal(20,0)") * F.lit(200), F.lit(0))
+    doubled = F.abs(cents) * F.lit(2 * 10 ** precision) + F.count(column) * 100
+    places = F.floor(F.try_divide(doubled - F.pmod(doubled, unit), unit))
+    return F.signum(cents) * places / F.lit(10.0 ** precision) + F.lit(0.0)
+
+
 def plan_averages(policies: DataFrame, plans: DataFrame, precision: int = 2,
                   order: str = "ASC") -> DataFrame:
     """Per sold plan: the plan's daily premium and the policies' coverage, averaged over
@@ -113,8 +132,8 @@ def plan_averages(policies: DataFrame, plans: DataFrame, precision: int = 2,
     joined = policies.select("plan_id", "insurance_coverage").join(
         plans.select("plan_id", F.col("daily_premium").alias("plan_premium")), "plan_id")
     averages = joined.groupBy("plan_id").agg(
-        F.round(F.avg("plan_premium"), precision).cast("double").alias("avg_premium"),
-        F.round(F.avg("insurance_coverage"), precision).cast("double").alias("avg_insurance_coverage"),
+        rounded_mean("plan_premium", precision).alias("avg_premium"),
+        rounded_mean("insurance_coverage", precision).alias("avg_insurance_coverage"),
     )
     return averages.orderBy(sort_key("avg_premium", order), F.col("plan_id").asc())
 
@@ -217,7 +236,9 @@ def payments_for_customer(customers: DataFrame, policies: DataFrame, payments: D
                           customer_id: str = DEFAULT_CUSTOMER_ID) -> DataFrame:
     """Total paid on one customer's policies; no row without a payment."""
     wanted = F.col("customer_id") == F.lit(customer_id)
-    return _payments_per_customer(customers.where(wanted), policies.where(wanted), payments)
+    held = policies.where(wanted)
+    return _payments_per_customer(customers.where(wanted), held,
+                                  matching(payments, held, "policy_number"))
 
 
 def fully_paid_percentage(payments: DataFrame, policies: DataFrame) -> DataFrame:
@@ -263,8 +284,10 @@ def preferred_providers(customers: DataFrame, agents: DataFrame, policies: DataF
     wanted = F.col("customer_id") == F.lit(customer_id)
     person = customers.where(wanted).select("customer_id", "agent_id") \
         .join(agents.select("agent_id"), "agent_id")
-    visits = policies.where(wanted).select("policy_number", "customer_id").join(person, "customer_id") \
-        .join(claims.select("policy_number", "provider_id"), "policy_number") \
+    held = policies.where(wanted).select("policy_number", "customer_id")
+    visits = held.join(person, "customer_id") \
+        .join(matching(claims, held, "policy_number").select("policy_number", "provider_id"),
+              "policy_number") \
         .join(provider.select("provider_id", "provider_name"), "provider_id")
     counts = visits.groupBy("provider_id", "provider_name").agg(F.count(F.lit(1)).alias("num_visits"))
     return counts.orderBy(F.col("num_visits").desc(), F.col("provider_id").asc())
@@ -312,7 +335,7 @@ def provider_claim_payments(provider: DataFrame, claims: DataFrame, payments: Da
     its_claims = claims.where(wanted).select("provider_id", "claim_number",
                                              F.col(match_on).alias("paid_key"))
     paid = payments.select(F.col("policy_number").alias("paid_key"), "payment_id")
-    rows = its_claims.join(paid, "paid_key", "left")
+    rows = its_claims.join(matching(paid, its_claims, "paid_key"), "paid_key", "left")
     claim = F.col("claim_number")
     counts = rows.groupBy("provider_id").agg(
         F.count_distinct(claim).alias("total_claims"),
@@ -340,8 +363,10 @@ def reimbursement_for_customer(customers: DataFrame, policies: DataFrame, claims
                                customer_id: str = DEFAULT_CUSTOMER_ID) -> DataFrame:
     """Total approved reimbursement for one customer; no row if nothing was reimbursed."""
     wanted = F.col("customer_id") == F.lit(customer_id)
-    totals = reimbursement_per_customer(customers.where(wanted), policies.where(wanted),
-                                        claims, reimbursement)
+    held = policies.where(wanted)
+    made = matching(claims, held, "policy_number")
+    totals = reimbursement_per_customer(customers.where(wanted), held, made,
+                                        matching(reimbursement, made, "claim_number"))
     return totals.withColumn("total_reimbursement_amount",
                              F.round("total_reimbursement_amount", 2).cast(TOTAL))
 
@@ -416,7 +441,7 @@ def parameter_choices(spark: SparkSession, agents: DataFrame, plans: DataFrame,
         ("sub_type", subscribers, "sub_type"),
         ("rejection_reason", rejected_claims, "reason"),
     ]
-    parts = [df.select(F.lit(name).alias("parameter"), F.col(col).cast("string").alias("value"))
+    parts = [df.select(F.lit(name).alias("parameter"), F.col(col).cast("string").alias("value")).distinct()
              for name, df, col in drawn]
     fixed = [("treatment", t) for t in TREATMENT_CHOICES] + [("sort_order", o) for o in ("ASC", "DESC")]
     parts.append(spark.createDataFrame(fixed, "parameter string, value string"))

@@ -17,15 +17,17 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from claimslake.operators.quality import RULES, report_rows, rule_counters
 from claimslake.plans import agents as agent_facts
 from claimslake.plans import customers as customer_facts
 from claimslake.plans import providers as provider_facts
-from claimslake.plans.silver import RECIPES, SILVER_COMMENTS, SILVER_PARTITIONS, SilverTables
+from claimslake.plans.silver import (RECIPES, SILVER_COMMENTS, SILVER_PARTITIONS, SILVER_TYPES,
+                                     SilverTables)
 from claimslake.sources import archives
 from claimslake.sources.catalog import TableStore
-from claimslake.sources.tables import BATCH_TABLES
+from claimslake.sources.tables import BATCH_TABLES, RAW_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -69,8 +71,7 @@ def load_bronze(store: TableStore, read: Callable[[str], DataFrame],
     return store.row_counts([bronze_name(t) for t in tables])
 
 
-# File name of each batch export inside the delivered archives, and the exports whose
-# free-text fields may hold line breaks.
+# File name of each batch export inside the delivered archives.
 EXPORT_FILES = {
     "agents": "agents.csv",
     "subscribers": "subscribers.csv",
@@ -83,30 +84,36 @@ EXPORT_FILES = {
     "reimbursement": "Reimbursement.csv",
     "rejected_claims": "Rejected_claims.csv",
 }
-MULTILINE_EXPORTS = ("agents", "subscribers", "customers", "provider")
 
 
-def load_bronze_from_landing(spark, store: TableStore, manifest: DataFrame) -> DataFrame:
-    """Store the CSV exports landed from archives as bronze ``<table>_raw`` tables.
+def landed_table(manifest: DataFrame, table: str) -> DataFrame:
+    """The landed exports of one table, as text under the delivered column names."""
+    return archives.landed_exports(manifest, EXPORT_FILES[table], RAW_COLUMNS[table])
 
-    Every landed copy of an export (any archive, any folder) is read in one scan; cells
-    stay text exactly as delivered (silver types them, unreadable values becoming NULL).
-    The manifest is read once and the tables are written by concurrent jobs. Returns row
-    counts of the bronze tables that had an export."""
-    paths = archives.landed_paths(manifest)
-    found = [t for t, file_name in EXPORT_FILES.items() if paths.get(file_name)]
 
-    def store_export(table: str) -> None:
-        file_name = EXPORT_FILES[table]
-        df = archives.read_exports(spark, paths[file_name], multiline=table in MULTILINE_EXPORTS,
-                                   infer=False)
-        store.save(df.drop("source_file"), bronze_name(table), "bronze",
-                   f"{file_name} rows landed from delivered archives, as text")
+def typed_table(manifest: DataFrame, table: str) -> DataFrame:
+    """The landed exports of one table with the types of a delivered table; a value that
+    cannot be read as its type is NULL. Paid amounts are delivered as text."""
+    types = SILVER_TYPES[table] | ({"paid_amount": "string"} if table == "payments" else {})
+    return landed_table(manifest, table).select(
+        *(F.col(name).try_cast(types[name.lower()]).alias(name) for name in RAW_COLUMNS[table]))
 
-    _each(found, store_export)
-    if not found:
-        return spark.createDataFrame([], "table_name string, row_count bigint")
-    return store.row_counts([bronze_name(t) for t in found])
+
+def landed_name(table: str) -> str:
+    """Stored name of a table's landed exports, kept apart from the delivered tables."""
+    return f"{table}_landed"
+
+
+def load_bronze_from_landing(store: TableStore, manifest: DataFrame) -> DataFrame:
+    """Store the CSV exports landed from archives as bronze ``<table>_landed`` tables.
+
+    Cells stay text exactly as delivered (silver types them, unreadable values becoming
+    NULL). The tables are written by concurrent jobs. Returns the row counts of the tables
+    that had an export with rows."""
+    _each(BATCH_TABLES, lambda table: store.save(
+        landed_table(manifest, table), landed_name(table), "bronze",
+        f"{EXPORT_FILES[table]} rows landed from delivered archives, as text"))
+    return store.row_counts([landed_name(t) for t in BATCH_TABLES]).where("row_count > 0")
 
 
 def save_silver_table(store: TableStore, table: str, raw: DataFrame) -> DataFrame:
@@ -154,11 +161,13 @@ def refresh_gold(store: TableStore) -> DataFrame:
     return store.row_counts(list(GOLD_TABLES))
 
 
-def refresh_all(store: TableStore, read: Callable[[str], DataFrame]) -> DataFrame:
-    """Delivered tables to bronze, bronze to silver, silver to gold; 23 row counts."""
+def refresh_all(store: TableStore, read: Callable[[str], DataFrame],
+                cells: bool = False) -> DataFrame:
+    """Delivered tables to bronze, bronze to silver, silver to gold; 23 row counts, with
+    ``cells`` also the counts of filled cells."""
     load_bronze(store, read)
     refresh_silver(store, lambda t: store.table(bronze_name(t)))
     refresh_gold(store)
     names = [bronze_name(t) for t in BATCH_TABLES] + [silver_name(t) for t in BATCH_TABLES] \
         + list(GOLD_TABLES)
-    return store.row_counts(names)
+    return store.row_counts(names, cells)

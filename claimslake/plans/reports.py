@@ -101,9 +101,9 @@ def agents_with_most_policies(agents: DataFrame, customers: DataFrame,
                               policies: DataFrame) -> DataFrame:
     """Agents (id and name) whose customers hold the most distinct policy numbers; all ties.
 
-    An agent id delivered with two names forms two groups."""
-    holders = policies.select("customer_id", "policy_number").where(
-        F.col("policy_number").isNotNull()).distinct()
+    An agent id delivered with two names forms two groups. Policies without a number count
+    0, so when there are only such, all agents with a policy tie."""
+    holders = policies.select("customer_id", "policy_number").distinct()
     owners = customers.select("customer_id", "agent_id").distinct().join(
         agents.select("agent_id", F.col("name").alias("agent_name")), "agent_id")
     counts = (holders.join(owners, "customer_id")

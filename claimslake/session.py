@@ -64,4 +64,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def source_tag(path: str) -> str:
     """A short stable tag for a source location, used to keep separate checkpoints and
     databases for separate deliveries."""
-    return hashlib.sha1(os.path.abspath(path).encode("utf-8")).hexdigest()[:10]
+    place = path if "://" in path else os.path.abspath(path)
+    return hashlib.sha1(place.encode("utf-8")).hexdigest()[:10]
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Remove a folder this job wrote itself (recursively), on any filesystem."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever filesystem the path names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    filesystem = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(filesystem.exists(hadoop_path))

@@ -9,20 +9,25 @@ streamed to storage in chunks; they are never held whole in memory.
 Each member lands at ``<landing_dir>/<archive stem>-<path hash>/<member name>``. A member
 is first written under a temporary name and then moved into place, so a task that is
 retried (or a rerun of the whole job) replaces a file with identical bytes instead of
-duplicating it. Member names that would leave the archive's folder (absolute paths,
-``..``) are refused. An archive whose directory cannot be read (cut short, not a zip)
-lands nothing and is reported with its error instead.
+duplicating it. Characters of a member name that could lead out of the archive's folder or
+that a file system may refuse are written as ``%XX``; the manifest keeps the stored name. An
+archive whose directory cannot be read (cut short, not a zip) lands nothing and is reported
+with its error instead, and so is a damaged or encrypted member.
 """
 
 from __future__ import annotations
 
+import csv
 import hashlib
 import io
 import posixpath
+import re
 import sys
 import uuid
 import zipfile
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -38,6 +43,10 @@ MANIFEST_SCHEMA = ("archive string, member string, n_bytes bigint, landed_path s
 
 _CHUNK = 1 << 20
 
+# What reading a damaged, encrypted or unsupported archive or member raises.
+UNREADABLE = (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, EOFError, OSError,
+              RuntimeError, ValueError)
+
 
 def archive_folder(archive_path: str) -> str:
     """Folder name of an archive in the landing area: its file stem plus a short hash of
@@ -48,21 +57,23 @@ def archive_folder(archive_path: str) -> str:
     return f"{stem}-{digest}"
 
 
-def safe_member_path(member: str) -> str | None:
-    """The member's relative path, or None if it would escape the archive's folder."""
-    if member.startswith("/") or "\\" in member:
-        return None
-    parts = [p for p in member.split("/") if p not in ("", ".")]
-    if not parts or any(p == ".." for p in parts):
-        return None
+def safe_member_path(member: str) -> str:
+    """A relative path for any member name, different for different names."""
+    parts = []
+    for part in member.split("/"):
+        part = re.sub(r'[%\\:*?"<>|\x00-\x1f]', lambda found: f"%{ord(found[0]):02X}", part)
+        parts.append("%" if not part else part.replace(".", "%2E") if part in (".", "..") else part)
     return "/".join(parts)
 
 
-def _filesystem(landing_dir: str):
+def _filesystem(location: str):
+    """The store and its own path of a landing location (a path or any URI)."""
     from pyarrow import fs
-    if "://" in landing_dir:
-        return fs.FileSystem.from_uri(landing_dir)
-    return fs.LocalFileSystem(), landing_dir
+    if "://" in location or location.startswith("file:"):
+        # Names are meant literally, so what would be decoded in a URI is encoded first.
+        plain = quote(re.sub("^s3[an]://", "s3://", location), safe="/:@?&=+,;")
+        return fs.FileSystem.from_uri(plain)
+    return fs.LocalFileSystem(), location
 
 
 def _land(filesystem, target: str, source) -> int:
@@ -70,13 +81,14 @@ def _land(filesystem, target: str, source) -> int:
     filesystem.create_dir(directory, recursive=True)
     temporary = posixpath.join(directory, f".{posixpath.basename(target)}.{uuid.uuid4().hex}.part")
     written = 0
-    with filesystem.open_output_stream(temporary) as out:
-        while True:
-            chunk = source.read(_CHUNK)
-            if not chunk:
-                break
-            out.write(chunk)
-            written += len(chunk)
+    try:
+        with filesystem.open_output_stream(temporary) as out:
+            while chunk := source.read(_CHUNK):
+                out.write(chunk)
+                written += len(chunk)
+    except UNREADABLE:
+        filesystem.delete_file(temporary)
+        raise
     filesystem.move(temporary, target)
     return written
 
@@ -91,25 +103,20 @@ def unpack_archive(archive_path: str, content, landing_dir: str) -> list[tuple]:
     try:
         bundle = zipfile.ZipFile(source)
         members = bundle.infolist()
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError) as exc:
+    except UNREADABLE as exc:
         return [(archive_path, None, None, None, f"unreadable archive: {exc}")]
     rows = []
-    folder = posixpath.join(root, archive_folder(archive_path))
     for info in members:
         if info.is_dir():
             continue
-        relative = safe_member_path(info.filename)
-        if relative is None:
-            rows.append((archive_path, info.filename, info.file_size, None, "unsafe member name"))
-            continue
-        target = posixpath.join(folder, relative)
+        place = f"{archive_folder(archive_path)}/{safe_member_path(info.filename)}"
         try:
             with bundle.open(info) as source:
-                written = _land(filesystem, target, source)
-        except (zipfile.BadZipFile, OSError, EOFError, ValueError, NotImplementedError) as exc:
+                written = _land(filesystem, posixpath.join(root, place), source)
+        except UNREADABLE as exc:
             rows.append((archive_path, info.filename, info.file_size, None, f"unreadable member: {exc}"))
             continue
-        rows.append((archive_path, info.filename, written, target, None))
+        rows.append((archive_path, info.filename, written, f"{landing_dir.rstrip('/')}/{place}", None))
     return rows
 
 
@@ -130,31 +137,25 @@ def unpack_archives(archives: DataFrame, landing_dir: str) -> DataFrame:
     """
     out_schema = pa.schema([("archive", pa.string()), ("member", pa.string()),
                             ("n_bytes", pa.int64()), ("landed_path", pa.string()),
-                            ("error", pa.string())])
+                            ("error", pa.string()), ("archive_modified", pa.timestamp("us", "UTC")),
+                            ("archive_length", pa.int64())])
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content")
-            for i, path in enumerate(paths):
+            for path, cell, modified, length in zip(*batch.columns):
                 # Read the archive in place from the Arrow buffer (no copy into Python).
-                cell = contents[i]
                 content = pa.BufferReader(cell.as_buffer()) if cell.is_valid else b""
-                rows = unpack_archive(path, content, landing_dir)
+                # The version of the archive goes along, so a rerun can skip it.
+                version = (modified.as_py(), length.as_py())
+                rows = [(*row, *version) for row in unpack_archive(path.as_py(), content, landing_dir)]
                 if rows:
                     yield pa.RecordBatch.from_pylist(
                         [dict(zip(out_schema.names, r)) for r in rows], schema=out_schema)
 
-    unpacked = archives.select("path", "content").mapInArrow(
-        unpack, "archive string, member string, n_bytes bigint, landed_path string, error string")
-    # Remember which version of each archive was landed, so a rerun can skip it.
     modified = (F.col("modificationTime") if "modificationTime" in archives.columns
                 else F.lit(None).cast("timestamp"))
     length = F.col("length") if "length" in archives.columns else F.length("content").cast("bigint")
-    versions = archives.select(F.col("path").alias("archive"), modified.alias("archive_modified"),
-                               length.alias("archive_length"))
-    return unpacked.join(versions, "archive").select(
-        "archive", "member", "n_bytes", "landed_path", "error", "archive_modified", "archive_length")
+    return archives.select("path", "content", modified, length).mapInArrow(unpack, MANIFEST_SCHEMA)
 
 
 def unlanded(archives: DataFrame, previous: DataFrame) -> DataFrame:
@@ -187,32 +188,44 @@ def unreadable(manifest: DataFrame) -> DataFrame:
     return manifest.where(F.col("error").isNotNull()).select("archive", "member", "error")
 
 
-def landed_paths(manifest: DataFrame) -> dict[str, list[str]]:
-    """Landed files by member file name (folder dropped), read from the manifest once.
-
-    Only paths come to the driver, one per landed member."""
-    rows = manifest.where(F.col("error").isNull() & F.col("landed_path").isNotNull()) \
-        .select(F.element_at(F.split("member", "/"), -1).alias("file_name"), "landed_path") \
-        .distinct().collect()
-    paths: dict[str, list[str]] = {}
-    for file_name, landed_path in rows:
-        paths.setdefault(file_name, []).append(landed_path)
-    return {name: sorted(found) for name, found in paths.items()}
-
-
-def read_exports(spark, paths: list[str], multiline: bool = False, schema=None,
-                 infer: bool = True) -> DataFrame:
-    """Landed CSV files of one export read as one table, with the file of each row."""
-    from claimslake.sources.csv import scan_csv, scan_csv_multiline, with_source_file
-    reader = scan_csv_multiline if multiline else scan_csv
-    return with_source_file(reader(spark, paths, schema=schema, infer=infer))
+def landed_exports(manifest: DataFrame, file_name: str, columns: Sequence[str]) -> DataFrame:
+    """The rows of every landed copy of one CSV export, as text.
 
+    ``file_name`` is matched whatever the folder and case. Each file's own header says where
+    its columns are, in any order and case; a column that it lacks is NULL, as is an empty
+    field. Files are parsed by the tasks, in constant memory, one file per row of the manifest.
+    """
+    schema = pa.schema([(name, pa.string()) for name in columns])
+    stored_name = F.lower(F.regexp_extract("member", r"([^/\\\\]*)$", 1))
+    files = (manifest.where(F.col("landed_path").isNotNull() & (stored_name == file_name.lower()))
+             .select("landed_path"))
 
-def landed_exports(spark, manifest: DataFrame, file_name: str, multiline: bool = False,
-                   schema=None, infer: bool = True) -> DataFrame | None:
-    """All landed copies of one export (for example ``Claims.csv``, in any folder of any
-    archive) read as one table, with the file each row came from; None if none landed."""
-    paths = landed_paths(manifest).get(file_name)
-    if not paths:
-        return None
-    return read_exports(spark, paths, multiline, schema, infer)
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path in batch.column(0).to_pylist():
+                for rows in csv_rows(path, columns):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(values, pa.string()) for values in zip(*rows)], schema=schema)
+
+    ddl = ", ".join(f"`{name}` string" for name in columns)
+    return files.repartition("landed_path").mapInArrow(parse, ddl)
+
+
+def csv_rows(path: str, columns: Sequence[str], at_once: int = 10_000) -> Iterator[list[list]]:
+    """Lists of up to ``at_once`` rows of a UTF-8 CSV file, with ``columns`` in their order."""
+    store, place = _filesystem(path)
+    csv.field_size_limit(1 << 30)
+    with io.TextIOWrapper(store.open_input_stream(place), "utf-8-sig", "replace", newline="") as text:
+        reader = csv.reader(text)
+        header = [name.strip().lower() for name in next(reader, [])]
+        places = [header.index(name.lower()) if name.lower() in header else None for name in columns]
+        rows = []
+        for row in reader:
+            if row:
+                rows.append([row[at] or None if at is not None and at < len(row) else None
+                             for at in places])
+            if len(rows) == at_once:
+                yield rows
+                rows = []
+        if rows:
+            yield rows

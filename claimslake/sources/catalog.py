@@ -1,8 +1,9 @@
 """Storing tables: one database in the session catalog, Parquet files under a lake root.
 
 Every stored table carries a comment and a ``quality`` property naming its layer
-(``bronze``, ``silver`` or ``gold``). Writes replace the table, so a rerun (or a rerun
-after a failure part way) never appends twice. Partitioned tables are written through
+(``bronze``, ``silver`` or ``gold``). Each write goes to a new folder, and the table is
+switched to it once it is complete: a write that stops part way leaves the old rows, and a
+rerun never appends twice. Partitioned tables are written through
 a rebalancing shuffle on the partition columns, so a hot value (one provider with a
 third of all claims) is split into several evenly sized files instead of one huge task.
 """
@@ -10,15 +11,23 @@ third of all claims) is split into several evenly sized files instead of one hug
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
-from claimslake.session import warehouse_dir
+from claimslake.session import delete_path, warehouse_dir
 
 LAYERS = ("bronze", "silver", "gold")
 
+# Folders written by this process, per table location. The newest two stay, as results that
+# were returned earlier may still be read from the one before; older ones are removed.
+# Folders of earlier runs are never touched.
+_WRITTEN: dict[str, list[str]] = {}
+KEPT_VERSIONS = 2
+
 
 class TableStore:
     """A database of layered tables.
@@ -45,40 +54,60 @@ class TableStore:
              partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace table ``name`` with the rows of ``df`` and return the stored table.
 
-        The returned DataFrame keeps ``df``'s column order (a partitioned table would
-        otherwise list its partition columns last).
+        The returned DataFrame reads the version just written, with ``df``'s columns; a
+        later write does not change it. ``partition_by`` columns name the folders through a
+        copy, ``<column>_partition``.
         """
         if layer not in LAYERS:
             raise ValueError(f"layer must be one of {LAYERS}, got {layer!r}")
-        columns = df.columns
-        to_write = df.hint("rebalance", *partition_by) if partition_by else df
-        # Replace the whole table even when the session prefers dynamic partition
-        # overwrite: partitions missing from the new rows must disappear too.
-        writer = (to_write.write.mode("overwrite").format("parquet")
-                  .option("partitionOverwriteMode", "static").option("path", self.location(name)))
+        # An empty text and NULL would share a partition folder, so the folders are named by
+        # a copy of the column and the files keep the column itself.
+        folders = {column: f"{column}_partition" for column in partition_by}
+        to_write = df.withColumns({copy: F.col(column) for column, copy in folders.items()})
+        version = os.path.join(self.location(name), uuid.uuid4().hex)
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.qualified(name))
-        escaped = comment.replace("'", "\\'")
-        self.spark.sql(f"COMMENT ON TABLE {self.qualified(name)} IS '{escaped}'")
+            to_write.hint("rebalance", *folders.values()).write.partitionBy(*folders.values()) \
+                .parquet(version)
+        else:
+            to_write.write.parquet(version)
+        self._switch(name, version, df, layer, comment)
+        return self.spark.read.schema(df.schema).parquet(version).select(*df.columns)
+
+    def _switch(self, name: str, version: str, df: DataFrame, layer: str, comment: str) -> None:
+        """Point the table at a complete version and drop versions nobody reads any more."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        plain = f"{self.database}.{name}"
+        try:
+            created = self.spark.catalog.createTable(plain, version, "parquet", description=comment)
+            if created.columns != df.columns:
+                self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)}")
+        except AnalysisException:  # a partitioned table without rows has no file to read types from
+            self.spark.catalog.createTable(plain, version, "parquet", df.schema, comment)
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ('quality' = '{layer}')")
-        return self.table(name).select(*columns)
+        written = _WRITTEN.setdefault(self.location(name), [])
+        written.append(version)
+        while len(written) > KEPT_VERSIONS:
+            delete_path(self.spark, written.pop(0))
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.table(self.qualified(name))
+        """A stored table, without the copies that name its partition folders."""
+        stored = self.spark.table(self.qualified(name))
+        return stored.drop(*(column for column in stored.columns if column.endswith("_partition")))
 
     def layer_of(self, name: str) -> str | None:
         props = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}")
         rows = props.where(F.col("key") == "quality").select("value").take(1)
         return rows[0][0] if rows else None
 
-    def row_counts(self, names: Sequence[str]) -> DataFrame:
-        """One row per stored table: ``table_name``, ``row_count``."""
-        parts = [
-            self.table(n).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(n).alias("table_name"), "row_count")
-            for n in names
-        ]
+    def row_counts(self, names: Sequence[str], cells: bool = False) -> DataFrame:
+        """One row per stored table: ``table_name``, ``row_count`` and, if asked for,
+        ``filled_cells`` (cells that are not NULL)."""
+        parts = []
+        for name in names:
+            table = self.table(name)
+            filled = sum((F.count(column) for column in table.columns), F.lit(0)).cast("bigint")
+            counts = [F.count(F.lit(1)).alias("row_count"), filled.alias("filled_cells")]
+            parts.append(table.agg(*counts[:1 + cells]).select(F.lit(name).alias("table_name"), "*"))
         out = parts[0]
         for part in parts[1:]:
             out = out.unionByName(part)

@@ -4,7 +4,7 @@
   as delivered (spaces in names become underscores); the schema found in the first
   files is stored next to the checkpoint and reused, so later files cannot change it.
 * ``ingest_silver``   - ``customer_stream_raw`` -> ``customer_stream_clean``: lowercased
-  names, every row kept, four quality rules counted per micro-batch (named ``observe``).
+  names, every row kept; four quality rules counted over all rows by a stream of its own.
 * ``daily_rollup`` / ``weekly_rollup`` - batch rollups per customer and UTC day or
   Monday-start week of ``activity_timestamp``; every row counts however late it came.
 * ``watermarked_windows`` / ``run_watermarked_rollup`` - the same rollups maintained
@@ -24,16 +24,16 @@ from __future__ import annotations
 
 import json
 import os
-import threading
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from claimslake.functions.columns import lowercase_columns, underscore_columns
 from claimslake.operators.quality import RULES, rule_counters
+from claimslake.session import path_exists
 from claimslake.sources.catalog import TableStore
 
 BRONZE_TABLE = "customer_stream_raw"
@@ -49,18 +49,13 @@ PERIODS = {
 
 METRIC_COLUMNS = ("avg_heart_rate", "total_steps", "total_calories_burned")
 
-# Files taken per micro-batch: bounds the size of one batch when a backlog has built up.
-MAX_FILES_PER_TRIGGER = 1000
+# Layout of the incremental rollup; a new layout starts new stream checkpoints so state
+# written under an older one is rebuilt, not misread.
+ROLLUP_STATE_LAYOUT = 3
 
-# Layout of the incremental rollup state (versions, merge marker); a new layout starts
-# new stream checkpoints so state written under an older one is rebuilt, not misread.
-ROLLUP_STATE_LAYOUT = 2
-
-# Rows of an incremental rollup table, and their stored versions (one per micro-batch
-# that updated a window).
+# Rows of an incremental rollup table.
 ROLLUP_SCHEMA = ("customer_id string, window_start timestamp, avg_heart_rate double, "
                  "total_steps bigint, total_calories_burned double")
-VERSION_SCHEMA = ROLLUP_SCHEMA + ", batch_id bigint"
 
 
 def period_window(ts: Column | str, period: str) -> Column:
@@ -90,21 +85,6 @@ def as_stream_path(path: str) -> str:
 
 # ------------------------------------------------------------------ schema store
 
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this job wrote itself (recursively), on any filesystem."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on whatever filesystem the path names."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    filesystem = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(filesystem.exists(hadoop_path))
-
-
 def stored_schema(spark: SparkSession, source_path: str, schema_dir: str) -> StructType:
     """The stream's schema: read from ``schema_dir`` if stored, else inferred from the
     files present now and stored there (written with Spark, so any shared filesystem
@@ -143,7 +123,7 @@ def _finish(query: StreamingQuery) -> StreamingQuery:
 
 
 def ingest_bronze(spark: SparkSession, source_path: str, store: TableStore, checkpoint_dir: str,
-                  max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> StreamingQuery:
+                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append every newly arrived activity file to ``customer_stream_raw``; returns the
     finished query."""
     schema = stored_schema(spark, source_path, os.path.join(checkpoint_dir, "schema"))
@@ -166,82 +146,44 @@ def clean_activity(stream: DataFrame) -> DataFrame:
     return lowercase_columns(stream)
 
 
-class _ObservedMetrics(StreamingQueryListener):
-    """Collects a named observation from every micro-batch of the queries it watches,
-    and signals when a query has terminated (its last progress is then delivered)."""
-
-    def __init__(self, name: str):
-        self.name = name
-        self.by_query: dict[str, dict[int, dict]] = {}
-        self.finished: dict[str, threading.Event] = {}
-        self.lock = threading.Lock()
-
-    def _event(self, query_id: str) -> threading.Event:
-        with self.lock:
-            return self.finished.setdefault(query_id, threading.Event())
-
-    def onQueryStarted(self, event) -> None:
-        self._event(str(event.id))
-
-    def onQueryProgress(self, event) -> None:
-        progress = event.progress
-        metrics = progress.observedMetrics.get(self.name)
-        if metrics is not None:
-            with self.lock:
-                self.by_query.setdefault(str(progress.id), {})[progress.batchId] = metrics.asDict()
-
-    def onQueryIdle(self, event) -> None:
-        pass
-
-    def onQueryTerminated(self, event) -> None:
-        self._event(str(event.id)).set()
-
-    def batches(self, query_id: str, timeout: float = 120.0) -> dict[int, dict]:
-        self._event(query_id).wait(timeout)
-        with self.lock:
-            return dict(self.by_query.get(query_id, {}))
-
-
 def ingest_silver(spark: SparkSession, store: TableStore, checkpoint_dir: str) -> dict[str, int]:
-    """Append the new bronze rows to ``customer_stream_clean`` and return this run's
-    rule counts (``<rule>__passed`` / ``__failed`` / ``__unknown``), summed over every
-    micro-batch of the run and added to the running totals on the table."""
-    rules = RULES["customer_stream"]
-    name = "customer_stream_expectations"
-    source = spark.readStream.table(store.qualified(BRONZE_TABLE))
-    cleaned = clean_activity(source).observe(name, *rule_counters(rules))
-    listener = _ObservedMetrics(name)
-    spark.streams.addListener(listener)
-    try:
-        query = (cleaned.writeStream.format("parquet")
-                 .option("checkpointLocation", os.path.join(checkpoint_dir, "silver"))
-                 .option("path", store.location(SILVER_TABLE))
-                 .trigger(availableNow=True)
-                 .toTable(store.qualified(SILVER_TABLE)))
-        _finish(query)
-        batches = listener.batches(str(query.id))
-    finally:
-        spark.streams.removeListener(listener)
+    """Append the new bronze rows to ``customer_stream_clean`` and return the rule counts
+    (``<rule>__passed`` / ``__failed`` / ``__unknown``) over all of its rows."""
+    cleaned = clean_activity(spark.readStream.table(store.qualified(BRONZE_TABLE)))
+    _finish(cleaned.writeStream.format("parquet")
+            .option("checkpointLocation", os.path.join(checkpoint_dir, "silver"))
+            .option("path", store.location(SILVER_TABLE))
+            .trigger(availableNow=True)
+            .toTable(store.qualified(SILVER_TABLE)))
     _tag(store, SILVER_TABLE, "silver", "Wearable activity readings with lowercased names")
-    totals = {f"{r}__{k}": 0 for r in rules for k in ("passed", "failed", "unknown")}
-    for metrics in batches.values():
-        for key in totals:
-            totals[key] += int(metrics[key])
-    _add_rule_counts(store, SILVER_TABLE, totals)
+    totals = count_rules(spark, store, checkpoint_dir)
+    properties = ", ".join(f"'expectation.{key.replace('__', '.')}' = '{value}'"
+                           for key, value in totals.items())
+    spark.sql(f"ALTER TABLE {store.qualified(SILVER_TABLE)} SET TBLPROPERTIES ({properties})")
     return totals
 
 
-def _add_rule_counts(store: TableStore, name: str, counts: dict[str, int]) -> None:
-    """Add one run's rule counts to the running totals kept as table properties
-    (``expectation.<rule>.<passed|failed|unknown>``)."""
-    current = {r.key: r.value for r in store.spark.sql(
-        f"SHOW TBLPROPERTIES {store.qualified(name)}").collect()}
-    updates = []
-    for key, value in counts.items():
-        rule, kind = key.split("__")
-        prop = f"expectation.{rule}.{kind}"
-        updates.append(f"'{prop}' = '{int(current.get(prop, 0)) + value}'")
-    store.spark.sql(f"ALTER TABLE {store.qualified(name)} SET TBLPROPERTIES ({', '.join(updates)})")
+def count_rules(spark: SparkSession, store: TableStore, checkpoint_dir: str) -> dict[str, int]:
+    """Running totals of the quality rules over every bronze row.
+
+    The totals are a streaming aggregate with a checkpoint of its own. Each micro-batch
+    stores them under its number, so a repeated batch rewrites the same totals, and neither a
+    stop nor a new catalog loses any."""
+    rows = clean_activity(spark.readStream.table(store.qualified(BRONZE_TABLE)))
+    folder = store.location(f"{SILVER_TABLE}_rule_counts")
+
+    def keep(totals: DataFrame, batch_id: int) -> None:
+        totals.write.mode("overwrite").parquet(os.path.join(folder, f"batch={batch_id}"))
+
+    _finish(rows.groupBy().agg(*rule_counters(RULES["customer_stream"])).writeStream
+            .outputMode("complete").foreachBatch(keep)
+            .option("checkpointLocation", os.path.join(checkpoint_dir, "rule_counts"))
+            .trigger(availableNow=True).start())
+    if not path_exists(spark, folder):
+        return {f"{rule}__{kind}": 0 for rule in RULES["customer_stream"]
+                for kind in ("passed", "failed", "unknown")}
+    newest = spark.read.parquet(folder).orderBy(F.desc("batch")).drop("batch").first()
+    return newest.asDict()
 
 
 def _tag(store: TableStore, name: str, layer: str, comment: str) -> None:
@@ -291,84 +233,46 @@ def watermarked_windows(stream: DataFrame, period: str, delay: str = "10 minutes
 
 
 def run_watermarked_rollup(spark: SparkSession, source_path: str, store: TableStore, table: str,
-                           checkpoint_dir: str, period: str, delay: str = "10 minutes",
-                           max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """Maintain ``table`` incrementally from the activity files and return its rows, one
-    per customer and window.
-
-    Each micro-batch's updated windows are written under their batch id (a replayed
-    batch rewrites exactly its own folder). After the run, only the versions newer than
-    the last merged batch (kept beside the versions in ``_merged_through``) are
-    merged into the current table, newest version winning, so a run costs the size of
-    the table plus its own updates, not the whole history. Windows that fell behind the
-    watermark are closed in the streaming state and never change again, so a very late
-    reading cannot reopen one.
+                           checkpoint_dir: str, period: str, delay: str = "10 minutes") -> DataFrame:
+    """Bring ``table`` up to date with the activity files and return one row per customer
+    and window.
+
+    A run takes all new files as one batch. Windows that the watermark has passed are
+    appended to the table once and their files never change again. Those still open live in
+    the stream's state, from which their values so far are read for the result; a later run
+    completes them. The checkpoint makes a stopped run continue where it was.
     """
     schema = stored_schema(spark, source_path, os.path.join(checkpoint_dir, "schema"))
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = lowercase_columns(underscore_columns(reader.parquet(source_path)))
-    location = store.location(f"{table}_versions")
-    written: list[int] = []
-
-    def write_versions(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(location))
-        written.append(batch_id)
-
-    query = (watermarked_windows(stream, period, delay).writeStream
-             .outputMode("update")
-             .option("checkpointLocation", os.path.join(checkpoint_dir, "rollup"))
-             .foreachBatch(write_versions)
-             .trigger(availableNow=True)
-             .start())
-    _finish(query)
-    merged = merge_versions(spark, store, table, location, period)
-    # The folders this run wrote are now folded into the table and their batches are
-    # committed, so they are never read again.
-    for batch_id in written:
-        delete_path(spark, os.path.join(location, f"batch_id={batch_id}"))
-    return merged
-
-
-def merge_versions(spark: SparkSession, store: TableStore, table: str, location: str,
-                   period: str) -> DataFrame:
-    """Fold the window versions written since the last merge into ``table``.
-
-    The merge state lives with the files, not in the catalog: the number of the last
-    merged batch is kept in ``<versions>/_merged_through`` and the current rows are read
-    from the table's folder, so any later session (with a fresh catalog) continues
-    where the last one stopped."""
-    comment = f"Incremental {period} activity rollup per customer, labelled by window"
-    columns = ["customer_id", "window_start", *METRIC_COLUMNS]
-    marker = os.path.join(location, "_merged_through")
-    merged_through = int(spark.read.text(marker).first()[0]) if path_exists(spark, marker) else -1
-    table_dir = store.location(table)
-    parts = []
-    if merged_through >= 0 and path_exists(spark, table_dir):
-        parts.append(spark.read.schema(ROLLUP_SCHEMA).parquet(table_dir)
-                     .select(*columns, F.lit(-1).cast("bigint").alias("batch_id")))
-    newest_batch = None
-    if path_exists(spark, location):
-        fresh = spark.read.schema(VERSION_SCHEMA).parquet(location).where(F.col("batch_id") > merged_through)
-        newest_batch = fresh.agg(F.max("batch_id")).first()[0]
-        parts.append(fresh)
-    if not parts:
-        return store.save(spark.createDataFrame([], ROLLUP_SCHEMA), table, "gold", comment)
-    candidates = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    latest = candidates.groupBy("customer_id", "window_start").agg(
-        F.max_by(F.struct(*METRIC_COLUMNS), "batch_id").alias("m"))
-    merged = latest.select("customer_id", "window_start",
-                           *[F.col(f"m.{c}").alias(c) for c in METRIC_COLUMNS])
-    # The merge reads the table it replaces: materialise it in the checkpoint folder first.
+    stream = lowercase_columns(underscore_columns(spark.readStream.schema(schema).parquet(source_path)))
+    state = os.path.join(checkpoint_dir, "rollup")
+    _finish(watermarked_windows(stream, period, delay).writeStream
+            .outputMode("append").format("parquet")
+            .option("checkpointLocation", state)
+            .option("path", store.location(table))
+            .trigger(availableNow=True)
+            .toTable(store.qualified(table)))
+    _tag(store, table, "gold", f"Finished {period} windows of activity per customer")
+    finished = spark.read.schema(ROLLUP_SCHEMA).parquet(store.location(table))
+    return finished.unionByName(open_windows(spark, state))
+
+
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The windows that a rollup stream has not finished, with their values so far.
+
+    The state holds the aggregates' buffers in the order of ``activity_metrics``: sum and
+    count of the heart rate, then the sums of steps and calories. They are copied, as the next
+    run changes the state."""
+    # The buffers' own names repeat; a cast renames them by position.
+    value = F.col("value").cast(
+        "struct<heart_rate: double, readings: bigint, steps: bigint, calories: double>")
+    state = spark.read.format("statestore").load(checkpoint).select("key", value.alias("value"))
     ensure_checkpoint_dir(spark)
-    stored = store.save(merged.checkpoint(), table, "gold", comment)
-    through = merged_through if newest_batch is None else int(newest_batch)
-    spark.createDataFrame([(str(through),)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(marker)
-    return stored
+    buffers = state.checkpoint().select("key.*", "value.*")
+    return buffers.select(
+        "customer_id", F.col("window.start").alias("window_start"),
+        F.try_divide("heart_rate", "readings").alias("avg_heart_rate"),
+        F.col("steps").cast("bigint").alias("total_steps"),
+        F.col("calories").alias("total_calories_burned"))
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

@@ -1,15 +1,9 @@
-"""Shared fixtures: one local Spark session, and the test-data folders.
-
-The folder holding the ``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd`` deliveries comes from
-the ``TEST_DATA_DIR`` environment variable.
-"""
+"""Shared fixture: one local Spark session."""
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import sys
-from decimal import Decimal
 
 import pytest
 
@@ -17,10 +11,6 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-SMALL = os.path.join(DATA_DIR, "sf0.001")
-ODD = os.path.join(DATA_DIR, "odd")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -42,20 +32,3 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def normalize(value):
-    """Comparable form of a result cell: numbers rounded to 6 places."""
-    if isinstance(value, bool) or value is None:
-        return value
-    if isinstance(value, (float, Decimal)):
-        return round(float(value), 6)
-    if isinstance(value, dt.datetime) and value.tzinfo is not None:
-        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(value, (list, tuple)):
-        return tuple(normalize(v) for v in value)
-    return value
-
-
-def rows_of(df) -> list[tuple]:
-    return [tuple(normalize(v) for v in row) for row in df.collect()]

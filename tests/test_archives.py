@@ -65,9 +65,10 @@ def test_unpack_lands_members_and_reports_bad_archives(spark, tmp_path):
 
 
 def test_member_names_cannot_escape_the_landing_folder():
-    assert archives.safe_member_path("../etc/passwd") is None
-    assert archives.safe_member_path("/abs/path") is None
-    assert archives.safe_member_path("export/./Claims.csv") == "export/Claims.csv"
+    names = ["../etc/passwd", "/abs/path", "export/./Claims.csv", "export/Claims.csv", "export\\Claims.csv", "a//b", "a/b"]
+    paths = [archives.safe_member_path(name) for name in names]
+    assert len(set(paths)) == len(names)
+    assert all(not path.startswith("/") and not {"", ".", ".."} & set(path.split("/")) for path in paths)
     assert archives.archive_folder("in/a.zip") != archives.archive_folder("other/a.zip")
 
 
@@ -90,13 +91,29 @@ def test_landed_exports_read_every_copy(spark, tmp_path):
     manifest = archives.unpack_archives(listing(spark, [("a.zip", first), ("b.zip", second)]),
                                         str(tmp_path / "landing"))
     stored = spark.createDataFrame(manifest.collect(), manifest.schema)
-    claims = archives.landed_exports(spark, stored, "Claims.csv")
-    assert sorted(r.Claim_Number for r in claims.collect()) == ["CLM-1", "CLM-2", "CLM-2", "CLM-9"]
-    assert claims.select("source_file").distinct().count() == 2
+    claims = archives.landed_exports(stored, "Claims.csv", ["Claim_Number", "Amount_Claimed", "Treatment"])
+    assert sorted(map(tuple, claims.collect())) == [
+        ("CLM-1", "10.50", None), ("CLM-2", "-3.00", None), ("CLM-2", "-3.00", None), ("CLM-9", "10.50", None)]
+
+
+def test_columns_follow_each_header_and_bad_members_stop_nothing(spark, tmp_path):
+    turned = "amount_claimed,CLAIM_NUMBER\n7.00,\"CLM-7 \"\"x\"\",\ny\"\n,CLM-8\n"
+    damaged = bytearray(make_zip({"Claims.csv": b"Claim_Number\nlost\n" * 50, "Plans.csv": b"Plan_ID\nPLAN-1\n"}))
+    damaged[60:64] = b"\0\0\0\0"
+    encrypted = bytearray(make_zip({"Claims.csv": b"Claim_Number\nhidden\n"}))
+    encrypted[6] |= 1
+    encrypted[encrypted.index(b"PK\x01\x02") + 8] |= 1
+    items = [("a.zip", make_zip({"export\\claims.CSV": turned.encode()})), ("b.zip", bytes(damaged)), ("c.zip", bytes(encrypted))]
+    manifest = archives.unpack_archives(listing(spark, items), f"file://{tmp_path}/landing").collect()
+    assert {(r.archive, r.member) for r in manifest if r.error} == {("b.zip", "Claims.csv"), ("c.zip", "Claims.csv")}
+    assert {(r.archive, r.member) for r in manifest if r.landed_path} == {("a.zip", "export\\claims.CSV"), ("b.zip", "Plans.csv")}
+    stored = spark.createDataFrame(manifest, archives.MANIFEST_SCHEMA)
+    claims = archives.landed_exports(stored, "Claims.csv", ["Claim_Number", "Amount_Claimed"])
+    assert sorted(map(tuple, claims.collect()), key=str) == [('CLM-7 "x",\ny', "7.00"), ("CLM-8", None)]
 
 
 def test_ingest_archives_matches_zipfile_listing(spark):
-    from conftest import DATA_DIR
+    from deliveries import DATA_DIR
 
     from claimslake import jobs
 
@@ -127,10 +144,10 @@ def test_bronze_and_silver_from_landed_exports(spark, tmp_path):
     manifest = store.save(archives.unpack_archives(listing(spark, [("a.zip", bundle)]),
                                                    str(tmp_path / "landing")),
                           "landing_manifest", "bronze", "landed")
-    counts = {r.table_name: r.row_count for r in refresh.load_bronze_from_landing(spark, store, manifest).collect()}
-    assert counts == {"claims_raw": 3}
-    assert set(dict(store.table("claims_raw").dtypes).values()) == {"string"}
-    cleaned = refresh.save_silver_table(store, "claims", store.table("claims_raw"))
+    counts = {r.table_name: r.row_count for r in refresh.load_bronze_from_landing(store, manifest).collect()}
+    assert counts == {"claims_landed": 3}
+    assert set(dict(store.table("claims_landed").dtypes).values()) == {"string"}
+    cleaned = refresh.save_silver_table(store, "claims", store.table("claims_landed"))
     rows = sorted(tuple(r) for r in cleaned.collect())
     import datetime as dt
     from decimal import Decimal
@@ -155,7 +172,7 @@ def test_landed_exports_bronze_counts_every_csv_record(spark):
     import csv
     from collections import Counter
 
-    from conftest import DATA_DIR
+    from deliveries import DATA_DIR
 
     from claimslake import jobs
     from claimslake.plans.refresh import EXPORT_FILES
@@ -174,14 +191,14 @@ def test_landed_exports_bronze_counts_every_csv_record(spark):
             if table and not info.is_dir():
                 text = bundle.read(info).decode("utf-8")
                 records = list(csv.reader(io.StringIO(text)))
-                expected[f"{table}_raw"] += len([r for r in records[1:] if r])
+                expected[f"{table}_landed"] += len([r for r in records[1:] if r])
     assert got == dict(expected) and got
 
 
 def test_rerun_lands_only_new_archives(spark, tmp_path):
     import shutil
 
-    from conftest import DATA_DIR
+    from deliveries import DATA_DIR
 
     from claimslake import jobs
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import SMALL
+from deliveries import SMALL
 
 from claimslake import __main__ as cli
 

@@ -4,7 +4,7 @@ Cartesian product, and push filters to the Parquet scan."""
 from __future__ import annotations
 
 import pytest
-from conftest import SMALL
+from deliveries import SMALL
 
 from claimslake import jobs
 

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 import pytest
-from conftest import ODD, SMALL, normalize, rows_of
+from deliveries import ODD, SMALL, normalize, rows_of
 
 from claimslake import jobs
 from claimslake.plans.reference_sql import reference_queries

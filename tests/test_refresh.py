@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from conftest import SMALL
+from deliveries import SMALL
 
 from claimslake import jobs
 from claimslake.plans.refresh import GOLD_TABLES
@@ -34,7 +34,7 @@ def test_silver_tables_are_partitioned_and_carry_rule_counts(spark):
         described = spark.sql(f"DESCRIBE TABLE EXTENDED {store.qualified(table + '_clean')}").collect()
         names = [r.col_name for r in described]
         assert "# Partition Information" in names
-        assert set(columns) <= set(names[names.index("# Partition Information"):])
+        assert {f"{column}_partition" for column in columns} <= set(names[names.index("# Partition Information"):])
     props = {r.key: r.value for r in spark.sql(
         f"SHOW TBLPROPERTIES {store.qualified('claims_clean')}").collect()}
     total = sum(int(props[f"expectation.valid_claim.{k}"]) for k in ("passed", "failed", "unknown"))
@@ -50,7 +50,7 @@ def test_bronze_keeps_every_row_and_phone_text(spark):
 
 
 def test_stored_silver_answers_like_the_deliveries(spark):
-    from conftest import rows_of
+    from deliveries import rows_of
 
     from claimslake.plans import insights
 
@@ -76,3 +76,48 @@ def test_replacing_a_partitioned_table_drops_old_partitions(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     assert rows == [("a", 3)]
+
+
+def test_empty_texts_stay_apart_from_nulls_in_partition_columns(spark, tmp_path):
+    from claimslake.sources.catalog import TableStore
+
+    store = TableStore(spark, "empty_parts", str(tmp_path / "lake"))
+    rows = [("", 1), (None, 2), ("a/b=c", 3), ("007", 4)]
+    stored = store.save(spark.createDataFrame(rows, "k string, v int"), "t", "silver", "it's a test", ["k"])
+    assert sorted(map(tuple, stored.collect()), key=str) == sorted(rows, key=str)
+    assert sorted(map(tuple, store.table("t").collect()), key=str) == sorted(rows, key=str)
+    assert store.save(stored.limit(0), "t", "silver", "none", ["k"]).count() == 0
+    assert store.table("t").count() == 0
+
+
+def test_a_write_that_fails_leaves_the_old_rows(spark, tmp_path):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from claimslake.sources.catalog import TableStore
+
+    store = TableStore(spark, "failed_write", str(tmp_path / "lake"))
+    stored = store.save(spark.range(5), "t", "silver", "test")
+    with pytest.raises(Exception, match="stopped"):
+        store.save(spark.range(9).where(F.when(F.col("id") > 6, F.raise_error(F.lit("stopped"))).isNull()),
+                   "t", "silver", "test")
+    assert store.table("t").count() == stored.count() == 5
+    store.save(store.table("t").where("id > 1"), "t", "silver", "reads itself")
+    assert (store.table("t").count(), stored.count()) == (3, 5)
+
+
+def test_jobs_side_by_side_do_not_disturb_each_other(spark):
+    from concurrent.futures import ThreadPoolExecutor
+
+    names = ["customers_clean", "silver_refresh", "gold_refresh", "batch_refresh", "ingest_archives", "silver_sql"]
+    with ThreadPoolExecutor(len(names)) as pool:
+        counts = list(pool.map(lambda name: getattr(jobs, name)(spark, SMALL).count(), names))
+    assert counts[0] > 0 and counts[1:4] == [10, 3, 23] and counts[5] > 0
+
+
+def test_archive_refresh_loads_all_exports(spark):
+    rows = {r.table_name: r for r in jobs.archive_refresh(spark, SMALL, "zipped").collect()}
+    assert len(rows) == 23 and rows["claims_raw"].row_count >= rows["claims_clean"].row_count > 0
+    assert dict(jobs.store_for(spark, SMALL, "zipped").table("claims_raw").dtypes)["Amount_Claimed"] == "decimal(18,2)"
+    again = {r.table_name: r for r in jobs.archive_refresh(spark, SMALL, "zipped").collect()}
+    assert again == rows

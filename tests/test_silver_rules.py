@@ -81,7 +81,7 @@ def test_missing_rows_can_include_real_nulls(spark):
 
 
 def test_silver_tables_as_sql_views(spark):
-    from conftest import SMALL
+    from deliveries import SMALL
 
     from claimslake.sources.catalog import register_views
     from claimslake.sources.tables import RawTables

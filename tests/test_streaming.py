@@ -61,6 +61,8 @@ def test_bronze_and_silver_take_each_file_once(spark, landing, tmp_path):
                               "heart_rate", "total_steps", "calories"]
     assert Counter(tuple(r) for r in silver.collect()) == Counter(first + second)
     assert Counter(tuple(r) for r in store.table(activity.BRONZE_TABLE).collect()) == Counter(first + second)
+    spark.sql(f"DROP TABLE {store.qualified(activity.SILVER_TABLE)}")  # as in a later session
+    assert activity.ingest_silver(spark, store, checkpoints) == counts
     props = {r.key: r.value for r in spark.sql(
         f"SHOW TBLPROPERTIES {store.qualified(activity.SILVER_TABLE)}").collect()}
     assert (int(props["expectation.valid_heart_rate.passed"]), int(props["expectation.valid_heart_rate.failed"]),
@@ -99,20 +101,20 @@ def test_watermarked_rollup_counts_slightly_late_readings_and_survives_restart(s
     write_file(spark, landing, "part-1", on_time)
     write_file(spark, landing, "part-2", slightly_late)
     out = activity.run_watermarked_rollup(spark, stream_path(landing), store, "daily_wm", checkpoints,
-                                          "day", max_files_per_trigger=1)
+                                          "day")
     rows = {(r.customer_id, r.window_start): r.total_steps for r in out.collect()}
     assert rows == {("CUST_1", ts(2024, 1, 1)): 100, ("CUST_1", ts(2024, 1, 2)): 107}
     write_file(spark, landing, "part-3", next_day)
     again = activity.run_watermarked_rollup(spark, stream_path(landing), store, "daily_wm", checkpoints,
-                                            "day", max_files_per_trigger=1)
+                                            "day")
     before = sorted(map(tuple, again.collect()))
     keys = [(r[0], r[1]) for r in before]
     assert len(keys) == len(set(keys)) == 3
     restarted = activity.run_watermarked_rollup(spark, stream_path(landing), store, "daily_wm", checkpoints,
-                                                "day", max_files_per_trigger=1)
+                                                "day")
     assert sorted(map(tuple, restarted.collect())) == before
-    versions = store.location("daily_wm_versions")
-    assert not any(name.startswith("batch_id=") for name in os.listdir(versions))
+    # Finished windows were appended once, and the open one is not among them.
+    assert sorted(map(tuple, store.table("daily_wm").collect())) == before[:2]
 
 
 def test_weekly_watermarked_windows_start_on_monday(spark, landing, tmp_path):
@@ -173,7 +175,7 @@ def test_watermark_counts_every_reading_within_the_delay(spark, tmp_path, seed):
         write_file(spark, str(folder), f"part-{start:04d}", readings[start:start + 10])
     store = TableStore(spark, f"wm_prop_{seed}", str(tmp_path / "lake"))
     out = activity.run_watermarked_rollup(spark, stream_path(str(folder)), store, "daily", str(tmp_path / "ck"),
-                                          "day", max_files_per_trigger=1)
+                                          "day")
     got = {(r.customer_id, r.window_start): r.total_steps for r in out.collect()}
     assert len(got) == out.count()
     must, seen_max = [], None
