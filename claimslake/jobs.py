@@ -11,6 +11,7 @@ defaults.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from claimslake.functions.columns import lowercase_columns
 from claimslake.operators.quality import RULES, expectation_report
 from claimslake.plans import agents as agent_facts
 from claimslake.plans import customers as customer_facts
-from claimslake.plans import insights, profiling, refresh, reports
+from claimslake.plans import insights, profiling, refresh, reports, trends
 from claimslake.plans import providers as provider_facts
 from claimslake.plans.silver import SilverTables, clean_payments
 from claimslake.session import source_tag
@@ -292,6 +293,58 @@ def claim_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.claim_status_summary(s.claims, s.reimbursement, s.rejected_claims)
 
 
+# ------------------------------------------------------------------ trends
+
+def provider_facts_by_year(spark: SparkSession, source_dir: str,
+                           database: str | None = None) -> DataFrame:
+    """Store the provider fact table per claim year, so that years can be compared; the
+    stored rows."""
+    s = silver(spark, source_dir)
+    facts = provider_facts.provider_facts_by_year(s.claims, s.reimbursement, s.rejected_claims)
+    store = store_for(spark, source_dir, database, "provider_facts_by_year")
+    return store.save(facts, "provider_facts_by_year", "gold",
+                      "Per provider and claim year: profit, settlement time, reimbursed and rejected claims")
+
+
+def plan_loss_ratio_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Premiums paid in, reimbursements approved and their ratio per plan and year."""
+    s = silver(spark, source_dir)
+    return trends.plan_loss_ratio_by_year(s.policies, s.payments, s.claims, s.reimbursement)
+
+
+def claims_reserve_estimate(spark: SparkSession, source_dir: str,
+                            as_of: dt.date | str = trends.DEFAULT_AS_OF) -> DataFrame:
+    """Per claim month, the amount approved by ``as_of`` and the total expected once late
+    reimbursements have arrived, to size reserves."""
+    s = silver(spark, source_dir)
+    day = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+    return trends.claims_reserve_estimate(s.claims, s.reimbursement, day)
+
+
+def provider_price_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median claimed amount per provider and treatment beside that of all providers."""
+    return trends.provider_price_comparison(silver(spark, source_dir).claims)
+
+
+def reference_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every reference between the tables, the rows whose id is missing, unknown, or held
+    by one or by several parent rows (which multiply in joins)."""
+    s = silver(spark, source_dir)
+    tables = {table: s.table(table) for table in BATCH_TABLES}
+    return trends.reference_integrity_report(tables | {"customer_stream": _activity_batch(spark, source_dir)})
+
+
+def customer_activity_and_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily activity of every customer with a wearable beside the claims they made."""
+    s = silver(spark, source_dir)
+    return trends.customer_activity_and_claims(_activity_batch(spark, source_dir), s.policies, s.claims)
+
+
+def customer_retention_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per year of first policy, the customers still covered in each later year."""
+    return trends.customer_retention_by_cohort(lowercase_columns(_raw(spark, source_dir).policies))
+
+
 # ------------------------------------------------------------------ insights
 
 def claims_for_agent(spark: SparkSession, source_dir: str,

@@ -41,9 +41,10 @@ def claim_outcomes(claims: DataFrame, reimbursement: DataFrame,
 
 
 def provider_outcome_totals(claims: DataFrame, reimbursement: DataFrame,
-                            rejected_claims: DataFrame) -> DataFrame:
-    """Per provider id (NULL a group): profit over never-rejected claims, mean settlement
-    days, reimbursed combinations, and whether any never-rejected claim exists."""
+                            rejected_claims: DataFrame, by_year: bool = False) -> DataFrame:
+    """Per provider id (NULL a group), with ``by_year`` also per claim year: profit over
+    never-rejected claims, mean settlement days, reimbursed combinations, and whether any
+    never-rejected claim exists."""
     combos = claim_outcomes(claims, reimbursement, rejected_claims)
     never_rejected = F.col("rejected").isNull()
     no_reason = F.col("reason").isNull()
@@ -51,7 +52,7 @@ def provider_outcome_totals(claims: DataFrame, reimbursement: DataFrame,
     profit = F.when(~approved, F.lit(0)).otherwise(F.col("amount_claimed") - F.col("amount_approved"))
     days = F.when(~approved, F.lit(0)).otherwise(_days_between("reimbursement_date", "claim_date"))
     settled_days = F.when(no_reason, days)
-    return combos.groupBy("provider_id").agg(
+    return combos.groupBy("provider_id", *([F.year("claim_date").alias("claim_year")] if by_year else [])).agg(
         F.sum(F.when(never_rejected, profit)).cast(TOTAL).alias("total_profit"),
         F.count_if(never_rejected).alias("kept_claims"),
         (F.sum(settled_days).cast("double") / F.count(settled_days)).alias("average_settlement_time"),
@@ -110,3 +111,19 @@ def providers_agg_facts(claims: DataFrame, reimbursement: DataFrame,
     return totals.join(rejected, "provider_id").select(
         "provider_id", "total_profit", "average_settlement_time", "total_reimburse_claims",
         "total_rejected_claims")
+
+
+def provider_facts_by_year(claims: DataFrame, reimbursement: DataFrame,
+                           rejected_claims: DataFrame) -> DataFrame:
+    """``providers_agg_facts`` for the claims of each calendar year alone, claims without a
+    date being a year of their own (NULL)."""
+    totals = provider_outcome_totals(claims, reimbursement, rejected_claims, by_year=True) \
+        .where((F.col("kept_claims") > 0) & F.col("provider_id").isNotNull())
+    rejected = (claims.select("claim_number", F.col("provider_id").alias("id"),
+                              F.year("claim_date").alias("year"))
+                .join(rejected_claims.select("claim_number", "reason"), "claim_number")
+                .groupBy("id", "year").agg(F.count("reason").alias("total_rejected_claims")))
+    same = (F.col("provider_id") == F.col("id")) & F.col("claim_year").eqNullSafe(F.col("year"))
+    return totals.join(rejected, same).select(
+        "provider_id", "claim_year", "total_profit", "average_settlement_time",
+        "total_reimburse_claims", "total_rejected_claims")
