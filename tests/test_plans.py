@@ -19,7 +19,9 @@ READ_ONLY = [
     "provider_claim_payments", "reimbursement_by_customer", "approved_by_treatment",
     "fully_paid_percentage", "parameter_choices", "agent_customer_extremes",
     "profile_row_counts", "profile_missing_counts", "profile_unique_values", "profile_email_domains",
-    "profile_missing_rows", "data_quality_report",
+    "profile_missing_rows", "data_quality_report", "plan_loss_ratio_by_year",
+    "claims_reserve_estimate", "provider_price_comparison", "reference_integrity_report",
+    "customer_activity_and_claims", "customer_retention_by_cohort",
 ]
 
 
