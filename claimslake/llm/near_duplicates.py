@@ -36,6 +36,8 @@ LEAST_WEIGHT = 0.05
 #: Document frequencies are counted in this many hashed slots. A slot's noise is the mean
 #: number of shingles per document over the number of slots, whatever the number of documents.
 SLOT_BITS = 20
+#: Blocks in which the counts of the slots are summed.
+SLOT_BLOCKS = 256
 
 TABLE_BITS = 16
 _words = re.compile(r"\w+").findall
@@ -67,40 +69,67 @@ def slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def common_shingles(docs: DataFrame) -> list[tuple[int, float]]:
-    """(slot, share of documents) of the shingles in at least ``COMMON_SHARE`` of all texts.
+def slot_counts(texts: DataFrame) -> tuple[np.ndarray, int]:
+    """In how many texts every slot occurs, and the number of texts with words.
 
-    Every text is counted. A task reports the slots that reach a quarter of that share among
-    its own texts, so shares are exact to within that quarter, and there are at most four
-    times shingles per document / ``COMMON_SHARE`` of them. Texts with the same smallest
-    shingle are versions of one text and count once per task: being copied often does not
-    make a text's own wording common.
+    Reads ``text`` and ``part``: a text that several rows hold counts once when their parts
+    add up to 1. Tasks hand on all of their counts in blocks, which are summed on the
+    executors, so the result does not depend on how the rows are laid out.
     """
-    schema = StructType.fromDDL("slot int, n long")
+    schema = StructType.fromDDL("block int, counts binary")
     arrow = to_arrow_schema(schema)
 
     def count(batches):
-        totals, texts, seen = np.zeros(1 << SLOT_BITS, np.int32), 0, set()
+        # The last block holds the number of texts.
+        totals = np.zeros((SLOT_BLOCKS + 1, (1 << SLOT_BITS) // SLOT_BLOCKS))
+        flat = totals.reshape(-1)
         for rows in python_rows(batches):
-            found = []
-            for (text,) in rows:
+            for text, part in rows:
                 hashes = shingles(text)
-                if len(hashes) and (smallest := int(hashes.min())) not in seen:
-                    seen.add(smallest)
-                    texts += 1
-                    found.append(np.unique(slots(hashes)))
-            if found:
-                slot, n = np.unique(np.concatenate(found), return_counts=True)
-                totals[slot] += n.astype(np.int32)
-        often = np.flatnonzero(totals >= max(2, texts * COMMON_SHARE / 4))
-        yield record_batch([(-1, texts), *zip(often.tolist(), totals[often].tolist())], arrow)
-
-    # At most one row per slot reaches the driver.
-    counts = (docs.select("text").mapInArrow(count, schema)
-              .groupBy("slot").agg(F.sum("n").alias("n")).toArrow().to_pydict())
-    counts = dict(zip(counts["slot"], counts["n"]))
-    texts = counts.pop(-1, 0)
-    return [(slot, n / texts) for slot, n in sorted(counts.items()) if n >= COMMON_SHARE * texts]
+                if len(hashes):
+                    flat[np.unique(slots(hashes))] += part
+                    totals[-1, 0] += part
+        yield record_batch([(block, counts.tobytes()) for block, counts in
+                            enumerate(totals.astype(np.float32)) if counts.any()], arrow)
+
+    def add(batches):
+        totals = {}
+        for rows in python_rows(batches):
+            for block, counts in rows:
+                totals[block] = totals.get(block, 0) + np.frombuffer(counts, np.float32).astype(float)
+        yield record_batch([(block, counts.tobytes()) for block, counts in totals.items()], arrow)
+
+    summed = (texts.select("text", "part").mapInArrow(count, schema)
+              .repartition(SLOT_BLOCKS // 4, "block").mapInArrow(add, schema).toArrow())
+    totals = np.zeros((SLOT_BLOCKS + 1, (1 << SLOT_BITS) // SLOT_BLOCKS))
+    for block, counts in zip(*(column.to_pylist() for column in summed.columns)):
+        totals[block] += np.frombuffer(counts)
+    totals = np.rint(totals).astype(np.int64)
+    return totals[:-1].reshape(-1), int(totals[-1, 0])
+
+
+def text_copies(docs: DataFrame) -> DataFrame:
+    """``doc_id``, the text's checksum ``copy`` and the smallest id with that text, ``chosen``,
+    for every row; ``rows`` is the number of rows with the chosen id and that text."""
+    copies = docs.select("doc_id", F.unhex(F.md5("text")).alias("copy"))
+    chosen = (copies.filter("copy is not null").groupBy("copy", "doc_id").agg(F.count("*").alias("rows"))
+              .groupBy("copy").agg(F.min("doc_id").alias("chosen"), F.min_by("rows", "doc_id").alias("rows")))
+    return copies.join(chosen, "copy", "left")
+
+
+def common_shingles(docs: DataFrame, copies: DataFrame | None = None) -> list[tuple[int, float]]:
+    """(slot, share of texts) of the shingles in at least ``COMMON_SHARE`` of all texts.
+
+    Equal texts count once: being copied often does not make a text's own wording common.
+    """
+    copies = text_copies(docs) if copies is None else copies
+    chosen = (copies.filter("doc_id = chosen").select("doc_id", "copy", (1 / F.col("rows")).alias("part"))
+              .distinct())
+    texts = docs.select("doc_id", "text", F.unhex(F.md5("text")).alias("copy"))
+    # The same plan at every size; the ids of a large corpus do not fit in a broadcast.
+    counts, total = slot_counts(texts.join(chosen.hint("shuffle_hash"), ["doc_id", "copy"]))
+    often = np.flatnonzero(counts >= max(1, COMMON_SHARE * total))
+    return [(slot, n / total) for slot, n in zip(often.tolist(), counts[often].tolist())]
 
 
 def slot_weights(common: list[tuple[int, float]]) -> np.ndarray:
@@ -293,11 +322,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     class of its own; equal texts without words form a class; rows with a repeated id share
     its class, and every input row gives one output row.
     """
-    common = common_shingles(docs)
-    copies = docs.select("doc_id", F.unhex(F.md5("text")).alias("copy"))
     # The smallest id stands for all equal texts.
-    chosen = copies.filter("copy is not null").groupBy("copy").agg(F.min("doc_id").alias("chosen"))
-    copies = cut_lineage(copies.join(chosen, "copy", "left"))
+    copies = cut_lineage(text_copies(docs))
+    common = common_shingles(docs, copies)
     sketches = cut_lineage(sketch(docs, common).join(
         copies.filter("doc_id = chosen").select("doc_id").distinct(), "doc_id", "left_semi"))
     classes = connected_classes(find_links(docs, sketches, common))

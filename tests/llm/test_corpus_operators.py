@@ -71,6 +71,20 @@ def test_classes_equal_brute_force(spark, versions):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_document_frequencies_do_not_depend_on_the_layout(spark):
+    """Made-up texts of which a third share a passage, each with an exact copy."""
+    rng = random.Random(12)
+    passage = sampled_words(rng, 60)
+    texts = [" ".join(sampled_words(rng, 40) + passage * (n % 3 == 0)) for n in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts * 2)) + [(0, texts[0])], "doc_id long, text string")
+    expected = np.zeros(1 << near_duplicates.SLOT_BITS, int)
+    for text in texts:
+        expected[np.unique(near_duplicates.slots(near_duplicates.shingles(text)))] += 1
+    common = [(int(slot), expected[slot] / 300) for slot in np.flatnonzero(expected >= 3)]
+    for partitions in (1, 7, 60):
+        assert near_duplicates.common_shingles(docs.repartition(partitions)) == common
+
+
 def test_samples_agree_as_often_as_the_bags_are_similar():
     rng = np.random.default_rng(1)
     hashes = np.sort(rng.integers(0, 2 ** 63, 300).astype(np.uint64))
