@@ -4,8 +4,10 @@ A document is a bag of five-word shingles weighted by TF-IDF. Improved consisten
 sampling draws samples of which two documents share a fraction equal to their weighted
 Jaccard similarity. Samples are grouped into bands; documents that agree on a whole band meet
 in a bucket, where each is compared with the bucket's first document on their whole texts.
-Those that differ from it meet again in smaller buckets, told apart by further samples, so a
-bucket is never expanded into pairs. Verified links are joined into classes.
+Those that differ from it meet again in smaller buckets, told apart by further samples.
+Verified links are joined into classes. Where a bucket still holds several classes whose
+documents were not compared, an exact join on their rarest shingles finds the links between
+them, so a bucket is never expanded into all of its pairs.
 
 Only sketches and links are grouped; exact copies are represented by one document each.
 """
@@ -27,6 +29,8 @@ from claimslake.llm.texts import cut_lineage, map_rows, python_rows, record_batc
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+#: Share by which bounds on summed weights are loosened, as sums of floats are rounded.
+ROUNDING = 1e-5
 BANDS, BAND_SAMPLES = 10, 4
 #: Further samples that divide the buckets of documents that differ from their first one.
 EXTRA_SAMPLES = 4
@@ -259,14 +263,75 @@ def _crowded(members: DataFrame) -> DataFrame:
     return cut_lineage(members.join(leaders, "key"))
 
 
-def find_links(docs: DataFrame, sketches: DataFrame, common: list[tuple[int, float]]) -> DataFrame:
-    """Verified links ``a`` > ``b`` between documents whose texts differ.
+def _mixed(members: DataFrame) -> DataFrame:
+    """The rows of ``members`` whose ``key`` is found in two classes or more."""
+    mixed = (members.groupBy("key")
+             .agg(F.min("class_id").alias("least"), F.max("class_id").alias("most"))
+             .filter("least < most").select("key"))
+    return members.join(mixed, "key", "left_semi")
+
+
+def rare_prefix(text: str | None, weights: np.ndarray, counts: np.ndarray) -> tuple[float, list, list]:
+    """The text's total weight, its rarest shingles, and for each of these the weight from it
+    on, in order of rarity.
+
+    What two similar texts share weighs at least ``SIMILARITY`` of either, so the rarest
+    shingle that they share has that much weight from it on in both. Shingles that no other
+    text has are left out.
+    """
+    hashes, own = weighted_shingles(text, weights)
+    times = counts[slots(hashes)]
+    order = np.lexsort((hashes, times))
+    rest = np.cumsum(own[order][::-1], dtype=float)[::-1]
+    total = float(rest[0]) if len(rest) else 0.0
+    kept = (rest >= SIMILARITY * total * (1 - ROUNDING)) & (times[order] > 1)
+    return total, hashes[order][kept].astype(np.int64).tolist(), rest[kept].tolist()
+
+
+def remaining_links(buckets: DataFrame, texts: DataFrame, classes: DataFrame,
+                    common: list[tuple[int, float]]) -> DataFrame | None:
+    """Verified links between documents that share a bucket and are in different classes,
+    where neither is the bucket's leader; None if there is no such bucket.
+
+    Leaders were compared with their whole buckets. The others are joined on their rarest
+    shingles; pairs are compared if the weight from the shared one on can make them similar.
+    """
+    others = (buckets.filter("doc_id != leader").join(classes, "doc_id", "left")
+              .select("key", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")))
+    waiting = cut_lineage(_mixed(others).select("doc_id", "class_id").distinct())
+    if waiting.isEmpty():
+        return None
+    own = texts.join(waiting.hint("shuffle_hash"), "doc_id")
+    counts, _ = slot_counts(own.select("text", F.lit(1.0).alias("part")))
+    shared = own.sparkSession.sparkContext.broadcast(np.minimum(counts, 2 ** 31 - 1).astype(np.int32))
+
+    def prepare():
+        weights = slot_weights(common)
+        return lambda text: rare_prefix(text, weights, shared.value)
+
+    prefixes = map_rows(own, ["text"], "total double, keys array<long>, rests array<double>",
+                        prepare, carry=("doc_id", "class_id"))
+    entries = cut_lineage(_mixed(prefixes.select(
+        "doc_id", "class_id", "total", F.inline(F.arrays_zip(F.col("keys").alias("key"),
+                                                             F.col("rests").alias("rest"))))))
+    one, two = (entries.select("key", *(F.col(name).alias(f"{name}_{side}") for name in
+                                        ("doc_id", "class_id", "total", "rest"))) for side in "ab")
+    least = SIMILARITY / (1 + SIMILARITY) * (1 - ROUNDING)
+    pairs = (one.join(two, "key")
+             .filter((F.col("doc_id_a") > F.col("doc_id_b")) & (F.col("class_id_a") != F.col("class_id_b"))
+                     & (F.least("rest_a", "rest_b") >= least * (F.col("total_a") + F.col("total_b"))))
+             .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
+    return cut_lineage(compare(pairs, texts, common).filter("alike").select("a", "b"))
+
+
+def find_links(buckets: DataFrame, texts: DataFrame, sketches: DataFrame,
+               common: list[tuple[int, float]]) -> DataFrame:
+    """Verified links ``a`` > ``b`` between documents and the leaders of their buckets, and of
+    the smaller buckets of those that differ from the leader.
 
     ``sketches`` holds one document per distinct text.
     """
-    members = _crowded(sketches.select(F.explode("bands").alias("key"), "doc_id"))
-    texts = cut_lineage(docs.select("doc_id", "text").join(
-        members.select("doc_id").distinct(), "doc_id", "left_semi"))
+    members = buckets
     links = None
     for level in range(EXTRA_SAMPLES + 1):
         pairs = (members.filter("doc_id != leader")
@@ -327,6 +392,12 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     common = common_shingles(docs, copies)
     sketches = cut_lineage(sketch(docs, common).join(
         copies.filter("doc_id = chosen").select("doc_id").distinct(), "doc_id", "left_semi"))
-    classes = connected_classes(find_links(docs, sketches, common))
+    buckets = _crowded(sketches.select(F.explode("bands").alias("key"), "doc_id"))
+    texts = cut_lineage(docs.select("doc_id", "text").join(
+        buckets.select("doc_id").distinct(), "doc_id", "left_semi"))
+    classes = connected_classes(find_links(buckets, texts, sketches, common))
+    more = remaining_links(buckets, texts, classes, common)
+    if more is not None and not more.isEmpty():
+        classes = connected_classes(more.union(classes.select("doc_id", "class_id")))
     found = copies.join(classes.withColumnRenamed("doc_id", "chosen"), "chosen", "left")
     return found.select("doc_id", F.coalesce("class_id", "chosen", "doc_id").alias("class_id"))

@@ -71,6 +71,27 @@ def test_classes_equal_brute_force(spark, versions):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_revisions_that_share_a_template_are_linked(spark, monkeypatch):
+    """Made-up texts around one passage, each with two revisions: the second is similar to the
+    first, but not to the text itself. As in a large corpus, no wording is common."""
+    monkeypatch.setattr(near_duplicates, "common_shingles", lambda *_: [])
+    template, rows = sampled_words(random.Random(11), 100), []
+    for n in range(0, 900, 3):
+        own = [f"own{n}x{place}" for place in range(120)]
+        rows += [(n + step, " ".join(own[18 * step:50] + template + own[50:80 + 18 * step])) for step in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {row.doc_id: row.class_id for row in near_duplicates.near_duplicate_classes(docs).collect()}
+    weights, bands = near_duplicates.slot_weights([]), []
+    for _, text in rows:
+        bag = near_duplicates.weighted_shingles(text, weights)
+        samples = near_duplicates.draw_samples(*bag, near_duplicates.BANDS * near_duplicates.BAND_SAMPLES)
+        bands.append(set(near_duplicates.band_keys(samples)))
+    # Similar texts that meet in a bucket are linked; very few do not meet.
+    met = [(n, n + 1) for n in range(899) if n % 3 < 2 and bands[n] & bands[n + 1]]
+    assert len(met) > 590 and [pair for pair in met if found[pair[0]] != found[pair[1]]] == []
+    assert all(found[n] // 3 == n // 3 for n in range(900))
+
+
 def test_document_frequencies_do_not_depend_on_the_layout(spark):
     """Made-up texts of which a third share a passage, each with an exact copy."""
     rng = random.Random(12)
