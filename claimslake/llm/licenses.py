@@ -22,13 +22,49 @@ from claimslake.llm.texts import map_rows
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2",
            "cc by nc": "cc-by-nc"}
 
-#: License notices as templates, by label.
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met: <<beginOptional>>1.<<endOptional>> "
+    "Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. <<beginOptional>>2.<<endOptional>> Redistributions "
+    "in binary form must reproduce the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials provided with the "
+    "distribution. ")
+
+#: License notices and texts as templates, by label: one or several each.
 TEMPLATES = {
-    "mit": "<<beginOptional>>Released<<endOptional>> under the <<beginOptional>>terms of the "
-           "<<endOptional>>MIT License",
+    "mit": ("<<beginOptional>>Released<<endOptional>> under the <<beginOptional>>terms of the "
+            "<<endOptional>>MIT License",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+            "software and associated documentation files (the Software), to deal in the Software "
+            "without restriction, including without limitation the rights to use, copy, modify, "
+            "merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
+            "permit persons to whom the Software is furnished to do so, subject to the following "
+            "conditions: The above copyright notice and this permission notice <<beginOptional>>"
+            "(including the next paragraph)<<endOptional>> shall be included in all copies or "
+            "substantial portions of the Software. <<beginOptional>>The Software is provided as is, "
+            "without warranty of any kind, express or implied, including but not limited to the "
+            "warranties of merchantability, fitness for a particular purpose and noninfringement. "
+            "In no event shall the authors or copyright holders be liable for any claim, damages or "
+            "other liability, whether in an action of contract, tort or otherwise, arising from, "
+            "out of or in connection with the Software or the use or other dealings in the "
+            "Software.<<endOptional>>"),
+    "isc": "Permission to use, copy, modify, and<<beginOptional>>/or<<endOptional>> distribute this "
+           "software for any purpose with or without fee is hereby granted, provided that the above "
+           "copyright notice and this permission notice appear in all copies. <<beginOptional>>The "
+           "software is provided as is and <<var;name=holder;match=6>> disclaims all warranties with "
+           "regard to this software including all implied warranties of merchantability and fitness. "
+           "In no event shall <<var;name=holder;match=6>> be liable for any special, direct, "
+           "indirect, or consequential damages or any damages whatsoever resulting from loss of use, "
+           "data or profits, whether in an action of contract, negligence or other tortious action, "
+           "arising out of or in connection with the use or performance of this "
+           "software.<<endOptional>>",
+    "bsd-2": _BSD_CONDITIONS + "This software is provided by",
     "apache-2": "Licensed under the Apache License, Version 2<<beginOptional>>.0<<endOptional>>",
-    "bsd-3": "Redistribution and use in source and binary forms, with or without modification, "
-             "are permitted provided that the following conditions are met",
+    "bsd-3": _BSD_CONDITIONS + "<<beginOptional>>3.<<endOptional>> Neither the name of "
+             "<<var;name=holder;match=12>> nor the names of <<var;name=owner;match=3>> contributors "
+             "may be used to endorse or promote products derived from this software without specific "
+             "prior written permission",
     "cc-by": "licensed under <<beginOptional>>a <<endOptional>>Creative Commons Attribution "
              "<<var;name=version;match=2>> <<beginOptional>>International<<endOptional>> License",
     "cc-by-nc": "Licensed under CC BY-NC <<var;name=version;match=2>>",
@@ -38,8 +74,9 @@ TEMPLATES = {
     "gpl-3": "under the <<beginOptional>>terms of the <<endOptional>>GNU General Public License"
              "<<beginOptional>> as published by the Free Software Foundation<<endOptional>>, "
              "<<beginOptional>>either <<endOptional>>version 3",
-    "mpl-2": "subject to the terms of the Mozilla Public License, v<<beginOptional>>ersion"
-             "<<endOptional>> 2.0",
+    "mpl-2": ("subject to the terms of the Mozilla Public License, <<beginOptional>>v.<<endOptional>> "
+              "<<beginOptional>>version<<endOptional>> 2.0",
+              "subject to the terms of the Mozilla Public License, v2.0"),
 }
 
 #: Words are runs of ASCII letters and digits and of any other non-ASCII characters.
@@ -145,14 +182,15 @@ def _structs(places: list[tuple]) -> list[dict]:
 class LicenseScanner:
     """Finds phrases and template matches in whole texts."""
 
-    def __init__(self, phrases: dict[str, str], templates: dict[str, str]):
+    def __init__(self, phrases: dict[str, str], templates: dict[str, str | tuple[str, ...]]):
         between = rb"[^0-9a-z\x80-\xff]+"
         self.phrases = [
             (words_of(phrase), re.compile(rb"(?<![0-9a-z\x80-\xff])(?=" + between.join(
                 map(re.escape, words_of(phrase))) + rb"(?![0-9a-z\x80-\xff]))"), label)
             for phrase, label in phrases.items()]
         self.templates = [(TokenAutomaton.compile(template), label)
-                          for label, template in templates.items()]
+                          for label, wordings in templates.items()
+                          for template in ((wordings,) if isinstance(wordings, str) else wordings)]
 
     def scan(self, text: str | None) -> tuple[int, list[dict], float]:
         """Word count; every place (label, first and last word, whether from a phrase); and
@@ -180,7 +218,7 @@ class LicenseScanner:
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
-                  templates: dict[str, str] | None = None) -> DataFrame:
+                  templates: dict[str, str | tuple[str, ...]] | None = None) -> DataFrame:
     """One row per document: its word count, the places of license wording (label, first and
     last word counted from 0, whether a plain phrase gave it) and the share of words in them.
 
