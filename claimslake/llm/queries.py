@@ -12,8 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimslake.llm import (bpe, language_id, licenses, near_duplicates, packing, quality,
-                            secret_spans, token_files, toxicity, vector_search)
+from claimslake.llm import (bpe, hard_negatives, jaccard_join, language_id, licenses,
+                            near_duplicates, packing, quality, secret_spans, token_files, toxicity,
+                            vector_search, whitening)
 from claimslake.llm.texts import shared_folder
 
 VOCABULARY, RANKS = "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"
@@ -28,6 +29,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _whole_vectors(spark: SparkSession, source_dir: str, scale: int) -> DataFrame:
+    """The embeddings without NULL or non-finite components, as ``vector``: every component
+    times ``scale``, rounded down to a long."""
+    return (spark.read.parquet(f"{source_dir}/embeddings.parquet")
+            .filter(vector_search.is_usable("embedding"))
+            .withColumn("vector", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))))
+
+
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 best matches by inner product of every twentieth vector among all others, over
     components scaled to whole numbers."""
@@ -132,3 +141,24 @@ def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The counts and the verdict of the quality rules for every document."""
     return quality.apply_rules(_documents(spark, source_dir)).drop("cleaned")
+
+
+def mined_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector, over components scaled to whole numbers. Every
+    seventh vector takes the next label first, as wrong labels do in real collections."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _whole_vectors(spark, source_dir, 256).select(
+        "vec_id", label.alias("label"), F.col("vector").cast("array<double>").alias("vector"))
+    return hard_negatives.mine_hard_negatives(rows, "vec_id % 50 = 0")
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every vector along the four main components of all distinct ones, whitened, over
+    components scaled to whole numbers."""
+    return whitening.whiten_vectors(_whole_vectors(spark, source_dir, 256).select("vec_id", "vector"))
+
+
+def similar_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The number of distinct four-word runs of every document, and the smallest id among the
+    documents that chains of similar texts join it to."""
+    return jaccard_join.similar_components(_documents(spark, source_dir))

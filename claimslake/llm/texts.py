@@ -70,3 +70,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(session.checkpoint_root(df.sparkSession))
     return df.checkpoint()
+
+
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """The same rows, written as a compressed table under the shared folder and read back.
+    Unlike a checkpoint it has a known size, by which joins are planned."""
+    folder = shared_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
