@@ -52,24 +52,28 @@ def shingle_set(text: str | None) -> np.ndarray:
     count = len(words) - length + 1
     joined = np.full(count, length, np.uint64)
     for place in range(length):
-        joined = mix(joined * _STEP + hashes[place:place + count])
-    return np.unique(joined)
+        joined *= _STEP
+        joined += hashes[place:place + count]
+    joined = np.sort(mix(joined))
+    return joined[np.append(True, joined[1:] != joined[:-1])]
 
 
 def slots(tokens: np.ndarray) -> np.ndarray:
     return (tokens >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def slot_counts(docs: DataFrame) -> np.ndarray:
-    """How many texts have a token in each slot."""
+def slot_counts(docs: DataFrame) -> tuple[np.ndarray, int]:
+    """How many texts have a token in each slot, and the number of texts."""
     def count(batches):
-        totals = np.zeros(1 << SLOT_BITS, np.int64)
+        totals, texts = np.zeros(1 << SLOT_BITS, np.int64), 0
         for rows in python_rows(batches):
             for text, in rows:
-                totals[np.unique(slots(shingle_set(text)))] += 1
-        return {0: totals}
+                totals[slots(shingle_set(text))] += 1  # once per slot
+            texts += len(rows)
+        return {0: totals, 1: np.array([texts])}
 
-    return sum_arrays(docs.select("text"), count, np.int64).get(0, np.zeros(1 << SLOT_BITS, np.int64))
+    found = sum_arrays(docs.select("text"), count, np.int64)
+    return found.get(0, np.zeros(1 << SLOT_BITS, np.int64)), int(found.get(1, [0])[0])
 
 
 def rare_tokens(tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int]:
@@ -115,7 +119,7 @@ class TokenGroup:
         return np.flatnonzero(self._alike(shared, len(tokens)))
 
 
-def group_similar(docs: DataFrame, counts: np.ndarray) -> DataFrame:
+def group_similar(docs: DataFrame, counts: np.ndarray, total: int) -> DataFrame:
     """Pack similar sets into groups and link those within a group.
 
     One row per document: ``n_shingles``, ``leader`` (a document that links lead to, or
@@ -126,13 +130,17 @@ def group_similar(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     arrow = to_arrow_schema(schema)
     shared = docs.sparkSession.sparkContext.broadcast(np.minimum(counts, 2 ** 31 - 1).astype(np.int32))
 
-    def signature(text):
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def signature(doc_id, text):
         tokens = shingle_set(text)
         if not len(tokens):
-            return None, None, None
-        least = mix(tokens * _STEP).min()
-        return (int(tokens[0].astype(np.int64)), int(least.astype(np.int64)),
-                hashlib.md5(tokens.tobytes()).digest())
+            return None, None, None, None
+        first, second = tokens[0], mix(tokens * _STEP).min()
+        # The smallest hash of a large group of copies is frequent: its sets go to several tasks.
+        tasks = 1 + 2 * parts * int(shared.value[slots(tokens[0])]) // total
+        part = first + np.uint64((doc_id or 0) % tasks)
+        return *(int(value.astype(np.int64)) for value in (part, first, second)), hashlib.md5(tokens).digest()
 
     def group(batches):
         carried, members, found, last, size = [], [], [], None, 0
@@ -172,11 +180,10 @@ def group_similar(docs: DataFrame, counts: np.ndarray) -> DataFrame:
         if members:
             yield record_batch(close(), arrow)
 
-    signed = map_rows(docs, ["text"], "first long, second long, copy binary", lambda: signature,
-                      carry=("doc_id", "text"))
-    # Similar sets mostly have the same smallest hashes. The id parts large groups of copies.
-    keys = ["first", "second", "copy", "doc_id"]
-    return (signed.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    signed = map_rows(docs, ["doc_id", "text"], "part long, first long, second long, copy binary",
+                      lambda: signature, carry=("doc_id", "text"))
+    # Similar sets mostly have the same smallest hashes.
+    return (signed.repartition("part").sortWithinPartitions("first", "second", "copy", "doc_id")
             .select("doc_id", "text", "copy").mapInArrow(group, schema))
 
 
@@ -261,14 +268,21 @@ def similar_components(docs: DataFrame) -> DataFrame:
     no part in links and have a NULL component. Every input row gives one output row.
     """
     docs = docs.select("doc_id", "text")
-    grouped = store(group_similar(docs, slot_counts(docs)), "similar-sets")
+    grouped = store(group_similar(docs, *slot_counts(docs)), "similar-sets")
     links = grouped.filter("doc_id != leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))
     classes = connected_classes(links)
-    entries = grouped.filter("group is not null").select(
-        "doc_id", "group", F.col("n_shingles").alias("size"), "short",
-        F.posexplode("tokens").alias("place", "token")).select(
-        "token", "doc_id", "group", "size", (F.col("place") < F.col("short")).alias("short"))
-    entries = store(_between_classes(entries, classes).drop("class_id"), "shared-tokens")
+    # Most tokens belong to one set, or to sets of one class. They are left out first, on rows
+    # that hold nothing else.
+    known = grouped.filter("group is not null").join(classes, "doc_id", "left").withColumn(
+        "class_id", F.coalesce("class_id", "doc_id"))
+    tokens = (known.select("class_id", F.explode("tokens").alias("token")).groupBy("token")
+              .agg(F.min("class_id").alias("least"), F.max("class_id").alias("most"))
+              .filter("least < most").select("token"))
+    entries = known.select("doc_id", "short", F.posexplode("tokens").alias("place", "token")).select(
+        "token", "doc_id", (F.col("place") < F.col("short")).alias("short"))
+    entries = entries.join(store(tokens, "shared-tokens"), "token", "left_semi")
+    entries = store(entries.join(known.select("doc_id", "group", F.col("n_shingles").alias("size")), "doc_id"),
+                    "token-groups")
     sets = entries.select("doc_id", "group").distinct()
     texts = store(docs.join(sets.select("doc_id").distinct(), "doc_id", "left_semi"), "compared-texts")
     # One group per token joins what is left of large classes; the rest is then few pairs.
