@@ -120,7 +120,7 @@ class TokenGroup:
 
 
 def group_similar(docs: DataFrame, counts: np.ndarray, total: int) -> DataFrame:
-    """Pack similar sets into groups and link those within a group.
+    """Pack sets with the same smallest hash into groups and link those within a group.
 
     One row per document: ``n_shingles``, ``leader`` (a document that links lead to, or
     itself), and, for one document per distinct set and task, its ``group`` and rarest
@@ -143,12 +143,12 @@ def group_similar(docs: DataFrame, counts: np.ndarray, total: int) -> DataFrame:
         return *(int(value.astype(np.int64)) for value in (part, first, second)), hashlib.md5(tokens).digest()
 
     def group(batches):
-        carried, members, found, last, size = [], [], [], None, 0
+        carried, members, found, last, size, least = [], [], [], None, 0, None
 
         def close():
             nonlocal carried
             both = carried + members
-            leaders = TokenGroup([tokens for _, tokens in both]).leaders()
+            leaders = TokenGroup([tokens for _, tokens in both]).leaders() if len(both) > 1 else np.zeros(1, int)
             rows = []
             for (doc_id, tokens), leader in zip(members, leaders[len(carried):]):
                 rare, short = rare_tokens(tokens, shared.value)
@@ -168,9 +168,12 @@ def group_similar(docs: DataFrame, counts: np.ndarray, total: int) -> DataFrame:
                     found.append((doc_id, last[2], last[1], None, None, None))
                 else:
                     tokens = shingle_set(text)
-                    if members and (len(members) == GROUP_SETS or size + len(tokens) > GROUP_TOKENS):
+                    full = len(members) == GROUP_SETS or size + len(tokens) > GROUP_TOKENS
+                    if members and (full or tokens[0] != least):
                         found += close()
                         members, size = [], 0
+                    if tokens[0] != least:
+                        carried, least = [], tokens[0]
                     members.append((doc_id, tokens))
                     size += len(tokens)
                     last = (copy, doc_id, len(tokens))
@@ -187,7 +190,7 @@ def group_similar(docs: DataFrame, counts: np.ndarray, total: int) -> DataFrame:
             .select("doc_id", "text", "copy").mapInArrow(group, schema))
 
 
-def open_groups(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+def open_groups(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` between sets and members of the groups that they are held against.
 
     ``pairs`` has ``doc_id`` and ``group``; ``sets`` has ``doc_id``, ``group`` and ``class_id``.
@@ -201,8 +204,8 @@ def open_groups(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFram
     asking = pairs.join(copies, "group").select(
         "doc_id", "group", (F.pmod(F.xxhash64("doc_id"), "copies") + 1).cast("int").alias("part"),
         F.lit(1).alias("asks"))
-    rows = (members.union(asking).join(sets.select("doc_id", "class_id"), "doc_id").join(texts, "doc_id")
-            .select("group", "part", "asks", "doc_id", "class_id", "text"))
+    needed = store(members.union(asking).join(sets.select("doc_id", "class_id"), "doc_id"), "compared-sets")
+    rows = docs.join(needed, "doc_id").select("group", "part", "asks", "doc_id", "class_id", "text")
 
     def compare(batches):
         key, members, group = None, [], None
@@ -233,24 +236,26 @@ def _between_classes(entries: DataFrame, classes: DataFrame) -> DataFrame:
             .withColumn("most", F.max("class_id").over(token)).filter("least < most").drop("least", "most"))
 
 
-def _one_group_each(entries: DataFrame) -> DataFrame:
-    """Per token, one set of every class and a group of the class that has the token most."""
-    found = entries.groupBy("token", "class_id").agg(
-        F.count("*").alias("sets"), F.min("doc_id").alias("doc_id"), F.min("group").alias("group"))
-    largest = found.groupBy("token").agg(
-        F.max(F.struct("sets", "class_id", "group")).alias("largest"))
-    return (found.join(largest, "token").filter("class_id != largest.class_id")
-            .select("doc_id", F.col("largest.group").alias("group")).distinct())
+def held_against(entries: DataFrame, one_group: bool) -> DataFrame:
+    """Every set (``doc_id``) with each ``group`` that can hold a similar one of at most its
+    size and of another class; with ``one_group`` only the largest such group of each token.
 
-
-def _all_groups(entries: DataFrame) -> DataFrame:
-    """Every set with each group that can hold a similar one of at most its size."""
+    At the rarest token that two sets share, what is left of both must suffice for the overlap.
+    """
     groups = entries.filter("short").groupBy("token", "group").agg(
-        F.min("size").alias("least"), F.max("size").alias("most"),
-        F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-    sets = entries.select("token", "doc_id", "size", "class_id")
-    return (sets.join(groups, "token")
+        F.count("*").alias("sets"), F.min("size").alias("least"), F.max("size").alias("most"),
+        F.max(F.col("size") - F.col("place")).alias("left"), F.min("class_id").alias("low"),
+        F.max("class_id").alias("high"))
+    if one_group:
+        groups = groups.groupBy("token").agg(F.max(F.struct(
+            "sets", "group", "least", "most", "left", "low", "high")).alias("largest")).select("token", "largest.*")
+    own_left = F.col("size") - F.col("place")
+    # In hundredths, so that the comparison is exact.
+    smaller = F.greatest(F.col("least") * 100, F.col("size") * PERCENT)
+    return (entries.select("token", "doc_id", "size", "place", "class_id").join(groups, "token")
             .filter((F.col("least") <= F.col("size")) & (F.col("size") * PERCENT <= F.col("most") * 100)
+                    & (F.least(own_left, "left") * (100 + PERCENT) * 100
+                       >= (F.col("size") * 100 + smaller) * PERCENT)
                     & ((F.col("low") != F.col("class_id")) | (F.col("high") != F.col("class_id"))))
             .select("doc_id", "group").distinct())
 
@@ -278,18 +283,17 @@ def similar_components(docs: DataFrame) -> DataFrame:
     tokens = (known.select("class_id", F.explode("tokens").alias("token")).groupBy("token")
               .agg(F.min("class_id").alias("least"), F.max("class_id").alias("most"))
               .filter("least < most").select("token"))
-    entries = known.select("doc_id", "short", F.posexplode("tokens").alias("place", "token")).select(
-        "token", "doc_id", (F.col("place") < F.col("short")).alias("short"))
+    entries = known.select("doc_id", F.posexplode("tokens").alias("place", "token"))
     entries = entries.join(store(tokens, "shared-tokens"), "token", "left_semi")
-    entries = store(entries.join(known.select("doc_id", "group", F.col("n_shingles").alias("size")), "doc_id"),
-                    "token-groups")
+    entries = store(entries.join(known.select(
+        "doc_id", "group", F.col("n_shingles").alias("size"), F.col("short").alias("shorter")), "doc_id")
+        .withColumn("short", F.col("place") < F.col("shorter")).drop("shorter"), "token-groups")
     sets = entries.select("doc_id", "group").distinct()
-    texts = store(docs.join(sets.select("doc_id").distinct(), "doc_id", "left_semi"), "compared-texts")
     # One group per token joins what is left of large classes; the rest is then few pairs.
-    for choose in (_one_group_each, _all_groups):
-        pairs = store(choose(_between_classes(entries, classes)), "held-against")
+    for one_group in (True, False):
+        pairs = store(held_against(_between_classes(entries, classes), one_group), "held-against")
         known = sets.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
-        found = store(open_groups(pairs, known, texts), "links")
+        found = store(open_groups(pairs, known, docs), "links")
         if not found.isEmpty():
             classes = connected_classes(found.union(classes.select("doc_id", "class_id")))
     return grouped.join(classes, "doc_id", "left").select(
