@@ -23,6 +23,7 @@ from claimslake.plans import agents as agent_facts
 from claimslake.plans import customers as customer_facts
 from claimslake.plans import insights, profiling, refresh, reports, trends
 from claimslake.plans import providers as provider_facts
+from claimslake.plans.increments import SilverLoads
 from claimslake.plans.silver import SilverTables, clean_payments
 from claimslake.session import source_tag
 from claimslake.sources import archives
@@ -684,6 +685,13 @@ def archive_refresh(spark: SparkSession, source_dir: str, database: str | None =
     return refresh.refresh_all(store, lambda table: refresh.typed_table(manifest, table), cells=True)
 
 
+def incremental_silver_load(spark: SparkSession, source_dir: str,
+                            database: str | None = None) -> DataFrame:
+    """Add newly delivered archives to the silver tables; what every delivery changed."""
+    store = store_for(spark, source_dir, database, "incremental_silver_load")
+    return SilverLoads(store).take_in(_raw(spark, source_dir).table("export_archives"))
+
+
 # Subscription types and the care their subscribers' customers claim for.
 CARE_BY_SUBSCRIPTION = """
 SELECT s.sub_type, c.treatment, count(DISTINCT c.claim_number) AS claims,

@@ -47,10 +47,10 @@ GOLD_COMMENTS = {
 PARALLEL_WRITES = 4
 
 
-def _each(items: Sequence[str], action: Callable[[str], object]) -> None:
+def each_table(items: Sequence[str], action: Callable[[str], object]) -> list:
+    """The results of ``action`` for every table, run a few at a time."""
     with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
-        for future in [pool.submit(action, item) for item in items]:
-            future.result()
+        return [future.result() for future in [pool.submit(action, item) for item in items]]
 
 
 def bronze_name(table: str) -> str:
@@ -66,8 +66,8 @@ def silver_name(table: str) -> str:
 def load_bronze(store: TableStore, read: Callable[[str], DataFrame],
                 tables: Sequence[str] = BATCH_TABLES) -> DataFrame:
     """Store every delivered table unchanged as ``<table>_raw`` and return row counts."""
-    _each(tables, lambda table: store.save(read(table), bronze_name(table), "bronze",
-                                           f"Delivered {table} rows, unchanged"))
+    each_table(tables, lambda table: store.save(read(table), bronze_name(table), "bronze",
+                                                f"Delivered {table} rows, unchanged"))
     return store.row_counts([bronze_name(t) for t in tables])
 
 
@@ -86,17 +86,18 @@ EXPORT_FILES = {
 }
 
 
-def landed_table(manifest: DataFrame, table: str) -> DataFrame:
+def landed_table(manifest: DataFrame, table: str, with_archive: bool = False) -> DataFrame:
     """The landed exports of one table, as text under the delivered column names."""
-    return archives.landed_exports(manifest, EXPORT_FILES[table], RAW_COLUMNS[table])
+    return archives.landed_exports(manifest, EXPORT_FILES[table], RAW_COLUMNS[table], with_archive)
 
 
-def typed_table(manifest: DataFrame, table: str) -> DataFrame:
+def typed_table(manifest: DataFrame, table: str, with_archive: bool = False) -> DataFrame:
     """The landed exports of one table with the types of a delivered table; a value that
     cannot be read as its type is NULL. Paid amounts are delivered as text."""
     types = SILVER_TYPES[table] | ({"paid_amount": "string"} if table == "payments" else {})
-    return landed_table(manifest, table).select(
-        *(F.col(name).try_cast(types[name.lower()]).alias(name) for name in RAW_COLUMNS[table]))
+    return landed_table(manifest, table, with_archive).select(
+        *(F.col(name).try_cast(types[name.lower()]).alias(name) for name in RAW_COLUMNS[table]),
+        *(["archive"] if with_archive else []))
 
 
 def landed_name(table: str) -> str:
@@ -110,7 +111,7 @@ def load_bronze_from_landing(store: TableStore, manifest: DataFrame) -> DataFram
     Cells stay text exactly as delivered (silver types them, unreadable values becoming
     NULL). The tables are written by concurrent jobs. Returns the row counts of the tables
     that had an export with rows."""
-    _each(BATCH_TABLES, lambda table: store.save(
+    each_table(BATCH_TABLES, lambda table: store.save(
         landed_table(manifest, table), landed_name(table), "bronze",
         f"{EXPORT_FILES[table]} rows landed from delivered archives, as text"))
     return store.row_counts([landed_name(t) for t in BATCH_TABLES]).where("row_count > 0")
@@ -139,7 +140,7 @@ def save_silver_table(store: TableStore, table: str, raw: DataFrame) -> DataFram
 def refresh_silver(store: TableStore, read: Callable[[str], DataFrame],
                    tables: Sequence[str] = BATCH_TABLES) -> DataFrame:
     """Build every silver table from the given inputs and return row counts."""
-    _each(tables, lambda table: save_silver_table(store, table, read(table)))
+    each_table(tables, lambda table: save_silver_table(store, table, read(table)))
     return store.row_counts([silver_name(t) for t in tables])
 
 
@@ -157,7 +158,7 @@ def gold_tables(silver: SilverTables) -> dict[str, DataFrame]:
 def refresh_gold(store: TableStore) -> DataFrame:
     """Build the fact tables from the *stored* silver tables and return row counts."""
     facts = gold_tables(SilverTables.from_store(store))
-    _each(list(facts), lambda name: store.save(facts[name], name, "gold", GOLD_COMMENTS[name]))
+    each_table(list(facts), lambda name: store.save(facts[name], name, "gold", GOLD_COMMENTS[name]))
     return store.row_counts(list(GOLD_TABLES))
 
 

@@ -75,6 +75,14 @@ def delete_path(spark: SparkSession, path: str) -> None:
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a glob pattern matches, sorted, on any filesystem."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(pattern)
+    filesystem = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(found.getPath().toString() for found in filesystem.globStatus(hadoop_path) or [])
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever filesystem the path names."""
     jvm = spark.sparkContext._jvm

@@ -188,26 +188,34 @@ def unreadable(manifest: DataFrame) -> DataFrame:
     return manifest.where(F.col("error").isNotNull()).select("archive", "member", "error")
 
 
-def landed_exports(manifest: DataFrame, file_name: str, columns: Sequence[str]) -> DataFrame:
-    """The rows of every landed copy of one CSV export, as text.
+def exports_of(manifest: DataFrame, file_name: str) -> DataFrame:
+    """The landed copies of one CSV export, whatever their folder and case."""
+    stored_name = F.lower(F.regexp_extract("member", r"([^/\\\\]*)$", 1))
+    return manifest.where(F.col("landed_path").isNotNull() & (stored_name == file_name.lower()))
+
+
+def landed_exports(manifest: DataFrame, file_name: str, columns: Sequence[str],
+                   with_archive: bool = False) -> DataFrame:
+    """The rows of every landed copy of one CSV export, as text, and if asked for the
+    ``archive`` that each came in.
 
     ``file_name`` is matched whatever the folder and case. Each file's own header says where
     its columns are, in any order and case; a column that it lacks is NULL, as is an empty
     field. Files are parsed by the tasks, in constant memory, one file per row of the manifest.
     """
-    schema = pa.schema([(name, pa.string()) for name in columns])
-    stored_name = F.lower(F.regexp_extract("member", r"([^/\\\\]*)$", 1))
-    files = (manifest.where(F.col("landed_path").isNotNull() & (stored_name == file_name.lower()))
-             .select("landed_path"))
+    names = [*columns, "archive"] if with_archive else [*columns]
+    schema = pa.schema([(name, pa.string()) for name in names])
+    files = exports_of(manifest, file_name).select("landed_path", "archive")
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path in batch.column(0).to_pylist():
+            for path, archive in zip(*(column.to_pylist() for column in batch.columns)):
                 for rows in csv_rows(path, columns):
+                    values = [*zip(*rows), *([[archive] * len(rows)] if with_archive else [])]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(values, pa.string()) for values in zip(*rows)], schema=schema)
+                        [pa.array(column, pa.string()) for column in values], schema=schema)
 
-    ddl = ", ".join(f"`{name}` string" for name in columns)
+    ddl = ", ".join(f"`{name}` string" for name in names)
     return files.repartition("landed_path").mapInArrow(parse, ddl)
 
 
