@@ -199,8 +199,10 @@ class LicenseScanner:
         total, places = count_words(data), []
         for words, pattern, label in self.phrases:
             if all(word in data for word in words):
+                first = counted = 0
                 for match in pattern.finditer(data):
-                    first = count_words(data[:match.start()])
+                    first += count_words(data[counted:match.start()])
+                    counted = match.start()
                     places.append((label, first, first + len(words) - 1, True))
         possible = [(automaton, label) for automaton, label in self.templates
                     if all(word in data for word in automaton.mandatory)]

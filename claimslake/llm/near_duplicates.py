@@ -317,10 +317,14 @@ def remaining_links(buckets: DataFrame, texts: DataFrame, classes: DataFrame,
     one, two = (entries.select("key", *(F.col(name).alias(f"{name}_{side}") for name in
                                         ("doc_id", "class_id", "total", "rest"))) for side in "ab")
     least = SIMILARITY / (1 + SIMILARITY) * (1 - ROUNDING)
-    pairs = (one.join(two, "key")
-             .filter((F.col("doc_id_a") > F.col("doc_id_b")) & (F.col("class_id_a") != F.col("class_id_b"))
+    # The lighter text has even more weight from the shared shingle on. With that limit before the
+    # join, texts that share a template but are not similar do not meet.
+    lighter = one.filter(F.col("rest_a") >= 2 * least * F.col("total_a"))
+    pairs = (lighter.join(two, "key")
+             .filter((F.col("total_a") <= F.col("total_b")) & (F.col("class_id_a") != F.col("class_id_b"))
                      & (F.least("rest_a", "rest_b") >= least * (F.col("total_a") + F.col("total_b"))))
-             .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
+             .select(F.greatest("doc_id_a", "doc_id_b").alias("a"), F.least("doc_id_a", "doc_id_b").alias("b"))
+             .distinct())
     return cut_lineage(compare(pairs, texts, common).filter("alike").select("a", "b"))
 
 

@@ -33,7 +33,8 @@ BOILERPLATE_WORDS = 25
 WHITE_SPACE = " \t\n\v\f\r"
 _words = re.compile(r"[^\x20\x09-\x0D]+").findall
 _sentence_end = re.compile(r"""[.!?:;…。！？]["'”’»)\]]*(?=[\x20\x09-\x0D]|$)""").search
-_separator = re.compile(r"(?:^|[^\x20\x09-\x0D]*)[#*$%&|<>»·•]+$").match
+#: Marks at the end of words that are separators or menu entries.
+SEPARATORS = "#*$%&|<>»·•"
 
 COLUMNS = ("cleaned string, n_words long, word_chars long, n_symbols long, "
            "n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean")
@@ -56,7 +57,7 @@ def failed_rule(line: str) -> str | None:
     """The first rule that a line with words fails: ``navigation``, ``boilerplate`` or
     ``punctuation`` (it holds no end of a sentence)."""
     words = _words(line)
-    if sum(_separator(word) is not None for word in words) >= NAVIGATION_SHARE * len(words):
+    if sum(word[-1] in SEPARATORS for word in words) >= NAVIGATION_SHARE * len(words):
         return "navigation"
     if len(words) <= BOILERPLATE_WORDS:
         lowered = line.lower()

@@ -17,8 +17,9 @@ import sys
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words remembered per Python worker before the memory is emptied (about 250 MB).
-REMEMBERED_WORDS = 1_200_000
+#: Words remembered of each kind before the memory is emptied (about 40 MB). Spark reuses its
+#: Python workers, so what one stage remembers is still there in the next.
+REMEMBERED_WORDS = 200_000
 
 #: What a text must not hold to be encoded word by word: white space other than spaces and
 #: line breaks, and runs of these.
