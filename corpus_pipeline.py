@@ -7,7 +7,7 @@ executor costs one stage's work at most.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimslake.llm import (language_id, near_duplicates, packing, quality, queries,
@@ -47,7 +47,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
     """Keep one document of every group of near duplicates."""
     classes = near_duplicates.near_duplicate_classes(docs)
     copies = classes.filter("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    # Rows that repeat an id are of one class, too.
+    repeated = F.row_number().over(Window.partitionBy("doc_id").orderBy("text")) > 1
+    kept = (docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+            .join(copies, "doc_id", "left_anti")
+            .withColumn("repeated", F.col("doc_id").isNotNull() & repeated))
+    return kept.filter("not repeated").select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
