@@ -21,14 +21,15 @@ from claimslake.functions.columns import lowercase_columns
 from claimslake.operators.quality import RULES, expectation_report
 from claimslake.plans import agents as agent_facts
 from claimslake.plans import customers as customer_facts
-from claimslake.plans import insights, profiling, refresh, reports, trends
+from claimslake.plans import (cover, insights, paths, persons, profiling, refresh, reports, trends,
+                              wearables)
 from claimslake.plans import providers as provider_facts
 from claimslake.plans.increments import SilverLoads
 from claimslake.plans.silver import SilverTables, clean_payments
 from claimslake.session import source_tag
 from claimslake.sources import archives
 from claimslake.sources.catalog import TableStore, register_views
-from claimslake.streaming import activity
+from claimslake.streaming import activity, readings
 from claimslake.sources.tables import BATCH_TABLES, RawTables
 
 
@@ -346,6 +347,52 @@ def customer_retention_by_cohort(spark: SparkSession, source_dir: str) -> DataFr
     return trends.customer_retention_by_cohort(lowercase_columns(_raw(spark, source_dir).policies))
 
 
+def customer_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The periods without any cover between a customer's policies."""
+    return cover.customer_coverage_gaps(silver(spark, source_dir).policies)
+
+
+def claims_outside_cover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims made on days when the customer had no cover at all."""
+    s = silver(spark, source_dir)
+    return cover.claims_outside_cover(s.claims, s.policies, s.reimbursement)
+
+
+def policy_survival_by_plan(spark: SparkSession, source_dir: str,
+                            as_of: dt.date | str = cover.DEFAULT_AS_OF) -> DataFrame:
+    """Share of each plan's policies still running after each number of days."""
+    day = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+    return cover.policy_survival_by_plan(silver(spark, source_dir).policies, day)
+
+
+def activity_before_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wearable activity in the 30 days before every claim beside the usual activity."""
+    s = silver(spark, source_dir)
+    return wearables.activity_before_claims(s.claims, s.policies, _activity_batch(spark, source_dir))
+
+
+def wear_periods(spark: SparkSession, source_dir: str, max_pause: str = "1 hour") -> DataFrame:
+    """The periods in which each customer wore the device without a longer pause."""
+    return wearables.wear_periods(_activity_batch(spark, source_dir), max_pause)
+
+
+def treatment_paths(spark: SparkSession, source_dir: str, min_share: float = 0.1) -> DataFrame:
+    """The orders in which customers commonly go through treatments."""
+    s = silver(spark, source_dir)
+    return paths.treatment_paths(s.claims, s.policies, float(min_share))
+
+
+def customers_same_person(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One person id for the customer ids that belong to the same person."""
+    return persons.customers_same_person(silver(spark, source_dir).customers)
+
+
+def sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Policies and premium by agent, plan and start year, with all subtotals."""
+    s = silver(spark, source_dir)
+    return agent_facts.sales_totals(s.customers, s.policies)
+
+
 # ------------------------------------------------------------------ insights
 
 def claims_for_agent(spark: SparkSession, source_dir: str,
@@ -758,6 +805,23 @@ def activity_rollups_refresh(spark: SparkSession, source_dir: str,
     return store.row_counts([activity.DAILY_TABLE, activity.WEEKLY_TABLE])
 
 
+def activity_deduplicated(spark: SparkSession, source_dir: str, repeat_window: str = "1 hour",
+                          database: str | None = None) -> DataFrame:
+    """Append new activity readings to a silver table in which redelivered ones count once."""
+    store = store_for(spark, source_dir, database, "activity_deduplicated")
+    return readings.run_deduplication(
+        spark, _activity_source(source_dir), store.location("activity_deduplicated"),
+        _stream_checkpoints(spark, store, "activity_deduplicated"), repeat_window)
+
+
+def heart_rate_alerts(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Alerts for heart rates far above the wearer's own usual level, each stored once."""
+    store = store_for(spark, source_dir, database, "heart_rate_alerts")
+    return readings.run_heart_rate_alerts(
+        spark, _activity_source(source_dir), store.location("heart_rate_alerts"),
+        _stream_checkpoints(spark, store, "heart_rate_alerts"))
+
+
 def _activity_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.clean_activity(_raw(spark, source_dir).table("customer_stream"))
 

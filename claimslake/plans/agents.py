@@ -95,3 +95,22 @@ def agents_agg_facts(customers: DataFrame, policies: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("policies_sold"),
     )
     return known.unionByName(unknown)
+
+
+def sales_totals(customers: DataFrame, policies: DataFrame) -> DataFrame:
+    """Policies and their daily premium by agent, plan and start year, with every subtotal and
+    the grand total; ``level`` names what a row is grouped by.
+
+    A policy counts once for each agent of its customer; without a known customer it goes to
+    the NULL agent. NULL is a plan and a year of its own."""
+    sold = policies.groupBy("customer_id", "plan_id", F.year("policy_start_date").alias("start_year")).agg(
+        F.count("*").alias("policies"), F.sum("daily_premium").alias("daily_premium"))
+    agents = customers.select("customer_id", "agent_id").distinct()
+    keys = ("agent_id", "plan_id", "start_year")
+    totals = sold.join(agents, "customer_id", "left").cube(*keys).agg(
+        *(F.grouping(key).alias(f"all_{key}") for key in keys), F.sum("policies").alias("policies"),
+        F.coalesce(F.sum("daily_premium"), F.lit(0)).cast(TOTAL).alias("daily_premium"))
+    level = F.concat_ws("+", *(F.when(F.col(f"all_{key}") == 0, name)
+                               for key, name in zip(keys, ("agent", "plan", "year"))))
+    return totals.select(F.when(level == "", "total").otherwise(level).alias("level"), *keys, "policies",
+                         "daily_premium")
