@@ -36,6 +36,8 @@ CARRIED_SETS, CARRIED_TOKENS = 4, 1 << 14
 SLOT_BITS = 20
 #: Sets held against one copy of a group.
 QUERIES_PER_GROUP = 1024
+#: Groups per token up to which sets are held against all of them at once.
+FEW_GROUPS = 4
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 GROUPED = "doc_id long, n_shingles long, leader long, group long, short int, tokens array<long>"
@@ -205,7 +207,8 @@ def open_groups(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame
         "doc_id", "group", (F.pmod(F.xxhash64("doc_id"), "copies") + 1).cast("int").alias("part"),
         F.lit(1).alias("asks"))
     needed = store(members.union(asking).join(sets.select("doc_id", "class_id"), "doc_id"), "compared-sets")
-    rows = docs.join(needed, "doc_id").select("group", "part", "asks", "doc_id", "class_id", "text")
+    # The same plan at every size: the sets of a large corpus do not fit in a broadcast.
+    rows = docs.join(needed.hint("merge"), "doc_id").select("group", "part", "asks", "doc_id", "class_id", "text")
 
     def compare(batches):
         key, members, group = None, [], None
@@ -228,14 +231,27 @@ def open_groups(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame
             .mapInArrow(compare, schema))
 
 
-def _between_classes(entries: DataFrame, classes: DataFrame) -> DataFrame:
-    """The entries with their ``class_id``, of tokens that are found in two classes or more."""
-    known = entries.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+def _shared(entries: DataFrame) -> DataFrame:
+    """The entries of tokens that are found in two classes or more."""
     token = Window.partitionBy("token")
-    return (known.withColumn("least", F.min("class_id").over(token))
+    return (entries.withColumn("least", F.min("class_id").over(token))
             .withColumn("most", F.max("class_id").over(token)).filter("least < most").drop("least", "most"))
 
 
+def _between_classes(entries: DataFrame, classes: DataFrame) -> DataFrame:
+    """The entries of tokens between classes as they are known now, with their ``class_id``."""
+    known = entries.join(classes, "doc_id", "left")
+    return _shared(known.withColumn("class_id", F.coalesce("class_id", "doc_id")))
+
+
+def _is_crowded(entries: DataFrame) -> bool:
+    """Whether a set's token is found in more than ``FEW_GROUPS`` groups on average."""
+    tokens = entries.groupBy("token").agg(
+        F.count("*").alias("sets"), F.count_distinct(F.when(F.col("short"), F.col("group"))).alias("groups"))
+    pairs, sets = tokens.agg(F.sum(F.col("sets") * F.col("groups")), F.sum("sets")).first()
+    return (pairs or 0) > FEW_GROUPS * (sets or 0)
+
+
 def held_against(entries: DataFrame, one_group: bool) -> DataFrame:
     """Every set (``doc_id``) with each ``group`` that can hold a similar one of at most its
     size and of another class; with ``one_group`` only the largest such group of each token.
@@ -276,21 +292,18 @@ def similar_components(docs: DataFrame) -> DataFrame:
     grouped = store(group_similar(docs, *slot_counts(docs)), "similar-sets")
     links = grouped.filter("doc_id != leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))
     classes = connected_classes(links)
-    # Most tokens belong to one set, or to sets of one class. They are left out first, on rows
-    # that hold nothing else.
-    known = grouped.filter("group is not null").join(classes, "doc_id", "left").withColumn(
-        "class_id", F.coalesce("class_id", "doc_id"))
-    tokens = (known.select("class_id", F.explode("tokens").alias("token")).groupBy("token")
-              .agg(F.min("class_id").alias("least"), F.max("class_id").alias("most"))
-              .filter("least < most").select("token"))
-    entries = known.select("doc_id", F.posexplode("tokens").alias("place", "token"))
-    entries = entries.join(store(tokens, "shared-tokens"), "token", "left_semi")
-    entries = store(entries.join(known.select(
-        "doc_id", "group", F.col("n_shingles").alias("size"), F.col("short").alias("shorter")), "doc_id")
-        .withColumn("short", F.col("place") < F.col("shorter")).drop("shorter"), "token-groups")
+    # Most tokens belong to one set, or to sets of one leader. They are left out first, on rows
+    # that hold little else.
+    entries = grouped.select("doc_id", F.col("leader").alias("class_id"),
+                             F.posexplode("tokens").alias("place", "token"))
+    about = grouped.filter("group is not null").select(
+        "doc_id", "group", F.col("n_shingles").alias("size"), F.col("short").alias("shorter"))
+    entries = store(_shared(entries).drop("class_id").join(about, "doc_id")
+                    .withColumn("short", F.col("place") < F.col("shorter")).drop("shorter"), "token-groups")
     sets = entries.select("doc_id", "group").distinct()
-    # One group per token joins what is left of large classes; the rest is then few pairs.
-    for one_group in (True, False):
+    # Where tokens have many groups, one group per token joins what is left of large classes; the
+    # rest is then few pairs.
+    for one_group in ([True, False] if _is_crowded(_between_classes(entries, classes)) else [False]):
         pairs = store(held_against(_between_classes(entries, classes), one_group), "held-against")
         known = sets.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
         found = store(open_groups(pairs, known, docs), "links")
