@@ -92,7 +92,9 @@ class TableStore:
     def table(self, name: str) -> DataFrame:
         """A stored table, without the copies that name its partition folders."""
         stored = self.spark.table(self.qualified(name))
-        return stored.drop(*(column for column in stored.columns if column.endswith("_partition")))
+        folders = [column.name for column in self.spark.catalog.listColumns(f"{self.database}.{name}")
+                   if column.isPartition and column.name.endswith("_partition")]
+        return stored.drop(*folders)
 
     def layer_of(self, name: str) -> str | None:
         props = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}")

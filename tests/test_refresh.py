@@ -121,3 +121,14 @@ def test_archive_refresh_loads_all_exports(spark):
     assert dict(jobs.store_for(spark, SMALL, "zipped").table("claims_raw").dtypes)["Amount_Claimed"] == "decimal(18,2)"
     again = {r.table_name: r for r in jobs.archive_refresh(spark, SMALL, "zipped").collect()}
     assert again == rows
+
+
+def test_a_delivered_column_may_end_like_a_partition_folder(spark, tmp_path):
+    from claimslake.sources.catalog import TableStore
+
+    store = TableStore(spark, "named_partition", str(tmp_path / "named"))
+    rows = spark.createDataFrame([(1, "a", "x"), (2, None, "y"), (3, "", "x")], "id int, disk_partition string, kind string")
+    store.save(rows, "parts", "silver", "made up for the test", ["kind"])
+    stored = store.table("parts")
+    assert stored.columns == rows.columns
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, rows.collect()))
