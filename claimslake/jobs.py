@@ -111,9 +111,10 @@ def silver_refresh(spark: SparkSession, source_dir: str, database: str | None =
 
 
 def gold_refresh(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
-    """Clean the delivered tables, store them, and store the three fact tables from them."""
+    """Store the three fact tables from stored silver tables, of which only those with a changed
+    delivery are cleaned again; row counts."""
     store = store_for(spark, source_dir, database, "gold_refresh")
-    refresh.refresh_silver(store, _raw(spark, source_dir).table)
+    refresh.update_silver(store, _raw(spark, source_dir))
     return refresh.refresh_gold(store)
 
 
@@ -753,10 +754,10 @@ GROUP BY s.sub_type, c.treatment"""
 def silver_sql(spark: SparkSession, source_dir: str, statement: str = CARE_BY_SUBSCRIPTION,
                database: str | None = None) -> DataFrame:
     """The answer to one SQL statement over the ten silver tables (``claims_clean`` and so on),
-    which are stored from the current deliveries first. The views live in a session of their
-    own, so statements running side by side never see each other's tables."""
+    which are stored first where their delivery has changed. The views live in a session of
+    their own, so statements running side by side never see each other's tables."""
     store = store_for(spark, source_dir, database, "silver_sql")
-    refresh.refresh_silver(store, _raw(spark, source_dir).table)
+    refresh.update_silver(store, _raw(spark, source_dir))
     names = [refresh.silver_name(table) for table in BATCH_TABLES]
     session = spark.newSession()
     register_views(TableStore(session, store.database, store.root), names)

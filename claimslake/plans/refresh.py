@@ -13,6 +13,7 @@ reporting costs no extra pass; the counts are logged and stored as table propert
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -25,12 +26,16 @@ from claimslake.plans import customers as customer_facts
 from claimslake.plans import providers as provider_facts
 from claimslake.plans.silver import (RECIPES, SILVER_COMMENTS, SILVER_PARTITIONS, SILVER_TYPES,
                                      SilverTables)
+from claimslake.session import path_exists
 from claimslake.sources import archives
 from claimslake.sources.catalog import TableStore
-from claimslake.sources.tables import BATCH_TABLES, RAW_COLUMNS
+from claimslake.sources.tables import BATCH_TABLES, RAW_COLUMNS, RawTables
 
 log = logging.getLogger(__name__)
 
+# Raise this when a silver recipe changes, so that stored tables are built again.
+SILVER_RULES = 1
+
 GOLD_TABLES = ("providers_agg_facts", "agents_agg_facts", "customers_agg_facts")
 
 GOLD_COMMENTS = {
@@ -126,12 +131,13 @@ def save_silver_table(store: TableStore, table: str, raw: DataFrame) -> DataFram
     cleaned = RECIPES[table](raw).observe(observation, *rule_counters(rules))
     stored = store.save(cleaned, silver_name(table), "silver", SILVER_COMMENTS[table],
                         SILVER_PARTITIONS.get(table, ()))
-    rows = report_rows(table, rules, observation.get)
-    props = ", ".join(
-        f"'expectation.{rule}.{kind}' = '{value}'"
+    # Without rows Spark may drop the counting step from the plan: no row passed or failed.
+    counts = defaultdict(int) if stored.isEmpty() else observation.get
+    rows = report_rows(table, rules, counts)
+    store.set_properties(silver_name(table), {
+        f"expectation.{rule}.{kind}": value
         for _, rule, *counts in rows
-        for kind, value in zip(("passed", "failed", "unknown"), counts))
-    store.spark.sql(f"ALTER TABLE {store.qualified(silver_name(table))} SET TBLPROPERTIES ({props})")
+        for kind, value in zip(("passed", "failed", "unknown"), counts)})
     for row in rows:
         log.info("quality %s.%s passed=%d failed=%d unknown=%d", *row)
     return stored
@@ -144,6 +150,25 @@ def refresh_silver(store: TableStore, read: Callable[[str], DataFrame],
     return store.row_counts([silver_name(t) for t in tables])
 
 
+def update_silver(store: TableStore, raw: RawTables, tables: Sequence[str] = BATCH_TABLES) -> list[str]:
+    """Build the silver tables whose delivery changed since they were stored; their names.
+
+    A table remembers the state of the files it was built from together with its own version,
+    so one whose build stopped part way is built again."""
+    def update(table: str) -> bool:
+        name, state = silver_name(table), f"{SILVER_RULES} {raw.state(table)}"
+        if store.exists(name):
+            version = store.version(name)
+            if (store.properties(name).get("built_from") == f"{version} {state}"
+                    and path_exists(store.spark, f"{version}/_SUCCESS")):
+                return False
+        save_silver_table(store, table, raw.table(table))
+        store.set_properties(name, {"built_from": f"{store.version(name)} {state}"})
+        return True
+
+    return [silver_name(table) for table, built in zip(tables, each_table(tables, update)) if built]
+
+
 def gold_tables(silver: SilverTables) -> dict[str, DataFrame]:
     """The three batch fact tables, computed from silver tables."""
     return {

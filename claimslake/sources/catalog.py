@@ -10,13 +10,14 @@ third of all claims) is split into several evenly sized files instead of one hug
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+from pyspark.sql.types import StructType
 
 from claimslake.session import delete_path, warehouse_dir
 
@@ -28,6 +29,42 @@ LAYERS = ("bronze", "silver", "gold")
 _WRITTEN: dict[str, list[str]] = {}
 KEPT_VERSIONS = 2
 
+FOLDER_SUFFIX = "_partition"
+
+
+def _literal(text: str) -> str:
+    """A text as a SQL literal."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def _folder_column(column: str, taken: Sequence[str]) -> str:
+    """Name of the copy of a partition column that names the folders."""
+    name = column + FOLDER_SUFFIX
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _folder_value(column: str) -> Column:
+    """A partition value as its folder's name holds it.
+
+    An empty text and NULL would share a folder, so texts of underscores alone, the empty one
+    among them, get one more underscore."""
+    text = F.col(column).cast("string")
+    return F.when(text.rlike("^_*$"), F.concat(text, F.lit("_"))).otherwise(text)
+
+
+def _from_folders(stored: DataFrame, folders: Mapping[str, str]) -> DataFrame:
+    """Take partition columns (values of ``folders``) from the folders' names (its keys).
+
+    Only texts are: other types might not come back from a name exactly as they were."""
+    types = dict(stored.dtypes)
+    values = {column: F.when(F.col(folder).rlike("^_+$"), F.expr(f"substring(`{folder}`, 2)"))
+              .otherwise(F.col(folder))
+              for folder, column in folders.items() if types[column] == "string"}
+    return stored.withColumns(values).drop(*folders)
+
 
 class TableStore:
     """A database of layered tables.
@@ -56,50 +93,75 @@ class TableStore:
 
         The returned DataFrame reads the version just written, with ``df``'s columns; a
         later write does not change it. ``partition_by`` columns name the folders through a
-        copy, ``<column>_partition``.
+        copy, ``<column>_partition``; ``table`` reads them from there, so that a filter on
+        such a column opens the matching folders only.
         """
         if layer not in LAYERS:
             raise ValueError(f"layer must be one of {LAYERS}, got {layer!r}")
-        # An empty text and NULL would share a partition folder, so the folders are named by
-        # a copy of the column and the files keep the column itself.
-        folders = {column: f"{column}_partition" for column in partition_by}
-        to_write = df.withColumns({copy: F.col(column) for column, copy in folders.items()})
+        folders = {_folder_column(column, df.columns): column for column in partition_by}
+        to_write = df.withColumns({copy: _folder_value(column) for copy, column in folders.items()})
         version = os.path.join(self.location(name), uuid.uuid4().hex)
-        if partition_by:
-            to_write.hint("rebalance", *folders.values()).write.partitionBy(*folders.values()) \
-                .parquet(version)
+        if folders:
+            to_write.hint("rebalance", *folders).write.partitionBy(*folders).parquet(version)
         else:
             to_write.write.parquet(version)
-        self._switch(name, version, df, layer, comment)
-        return self.spark.read.schema(df.schema).parquet(version).select(*df.columns)
-
-    def _switch(self, name: str, version: str, df: DataFrame, layer: str, comment: str) -> None:
-        """Point the table at a complete version and drop versions nobody reads any more."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        plain = f"{self.database}.{name}"
-        try:
-            created = self.spark.catalog.createTable(plain, version, "parquet", description=comment)
-            if created.columns != df.columns:
-                self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)}")
-        except AnalysisException:  # a partitioned table without rows has no file to read types from
-            self.spark.catalog.createTable(plain, version, "parquet", df.schema, comment)
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ('quality' = '{layer}')")
+        self._switch(name, version, to_write.schema, list(folders), layer, comment)
+        return _from_folders(self.spark.read.schema(to_write.schema).parquet(version), folders)
+
+    def _switch(self, name: str, version: str, schema: StructType, folders: Sequence[str],
+                layer: str, comment: str) -> None:
+        """Point the table at a complete version and drop versions nobody reads any more.
+
+        A table with the same columns, layer and comment as before changes its location in one
+        statement, so there is no moment without it. Otherwise it is created anew.
+        """
+        table = self.qualified(name)
+        columns = ", ".join(f"`{field.name.replace('`', '``')}` {field.dataType.simpleString()}"
+                            for field in schema)
+        partitioning = f"PARTITIONED BY ({', '.join(f'`{folder}`' for folder in folders)})" if folders else ""
+        definition = f"({columns}) USING parquet {partitioning} COMMENT {_literal(comment)}"
+        made_as = hashlib.sha256(f"{layer} {definition}".encode()).hexdigest()
+        if self.exists(name) and self.properties(name).get("definition") == made_as:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(version)}")
+        else:
+            # Partitions that the catalog lists would keep their old folders when the table's
+            # location changes; those found in the folders follow it.
+            session = self.spark.newSession()
+            session.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
+            session.sql(f"DROP TABLE IF EXISTS {table}")
+            session.sql(f"CREATE TABLE {table} {definition} LOCATION {_literal(version)} "
+                        f"TBLPROPERTIES ('quality' = '{layer}', 'definition' = '{made_as}')")
+        self.spark.catalog.refreshTable(table)
         written = _WRITTEN.setdefault(self.location(name), [])
         written.append(version)
         while len(written) > KEPT_VERSIONS:
             delete_path(self.spark, written.pop(0))
 
     def table(self, name: str) -> DataFrame:
-        """A stored table, without the copies that name its partition folders."""
-        stored = self.spark.table(self.qualified(name))
+        """A stored table as it was saved, without the copies that name its partition folders."""
+        self.spark.catalog.refreshTable(self.qualified(name))
         folders = [column.name for column in self.spark.catalog.listColumns(f"{self.database}.{name}")
-                   if column.isPartition and column.name.endswith("_partition")]
-        return stored.drop(*folders)
+                   if column.isPartition and FOLDER_SUFFIX in column.name]
+        return _from_folders(self.spark.table(self.qualified(name)),
+                             {folder: folder[:folder.rindex(FOLDER_SUFFIX)] for folder in folders})
+
+    def version(self, name: str) -> str:
+        """The folder that holds the current rows of a stored table."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}")
+        return described.where("col_name = 'Location'").select("data_type").collect()[-1][0]
+
+    def properties(self, name: str) -> dict[str, str]:
+        """The properties of a stored table."""
+        return {row.key: row.value
+                for row in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()}
+
+    def set_properties(self, name: str, properties: Mapping[str, object]) -> None:
+        """Add properties to a stored table or replace them."""
+        pairs = ", ".join(f"{_literal(key)} = {_literal(str(value))}" for key, value in properties.items())
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ({pairs})")
 
     def layer_of(self, name: str) -> str | None:
-        props = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}")
-        rows = props.where(F.col("key") == "quality").select("value").take(1)
-        return rows[0][0] if rows else None
+        return self.properties(name).get("quality")
 
     def row_counts(self, names: Sequence[str], cells: bool = False) -> DataFrame:
         """One row per stored table: ``table_name``, ``row_count`` and, if asked for,

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The ten batch tables, in load order.
 BATCH_TABLES = (
@@ -69,6 +70,15 @@ class RawTables:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source_dir, name)
 
+    def state(self, name: str) -> str:
+        """What tells one delivery of a table from another without reading its rows: the number,
+        total size, names and dates of its files."""
+        files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+                 .load(table_path(self.source_dir, name)))
+        marks = F.xxhash64("path", "modificationTime", "length")
+        row = files.agg(F.count("*"), F.sum("length"), F.bit_xor(marks)).first()
+        return " ".join(map(str, row))
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_COLUMNS or name == ARCHIVE_TABLE:
             return self.table(name)
