@@ -21,8 +21,8 @@ from claimslake.functions.columns import lowercase_columns
 from claimslake.operators.quality import RULES, expectation_report
 from claimslake.plans import agents as agent_facts
 from claimslake.plans import customers as customer_facts
-from claimslake.plans import (cover, insights, paths, persons, profiling, refresh, reports, trends,
-                              wearables)
+from claimslake.plans import (billing, cover, insights, paths, persons, profiling, refresh, reports,
+                              trends, wearables)
 from claimslake.plans import providers as provider_facts
 from claimslake.plans.increments import SilverLoads
 from claimslake.plans.silver import SilverTables, clean_payments
@@ -98,6 +98,13 @@ def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+def quality_quarantine(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Set the silver rows that break a quality rule aside, so that their source can correct them;
+    their number per record and rules broken. The silver tables keep them."""
+    store = store_for(spark, source_dir, database, "quality_quarantine")
+    return refresh.quarantine(store, silver(spark, source_dir))
+
+
 # ------------------------------------------------------------------ refreshes
 
 def bronze_batch_load(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
@@ -353,6 +360,19 @@ def customer_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return cover.customer_coverage_gaps(silver(spark, source_dir).policies)
 
 
+def premium_earned_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Policies in force and premium earned per plan and month."""
+    return billing.premium_earned_by_month(lowercase_columns(_raw(spark, source_dir).policies))
+
+
+def suspected_double_billing(spark: SparkSession, source_dir: str,
+                             max_days: int = billing.DEFAULT_MAX_DAYS) -> DataFrame:
+    """Pairs of claims that may bill the same care twice, and what was approved for both."""
+    raw = _raw(spark, source_dir)
+    return billing.suspected_double_billing(lowercase_columns(raw.claims), lowercase_columns(raw.reimbursement),
+                                            max_days)
+
+
 def claims_outside_cover(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claims made on days when the customer had no cover at all."""
     s = silver(spark, source_dir)

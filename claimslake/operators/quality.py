@@ -86,6 +86,13 @@ def rule_counters(rules: Mapping[str, str]) -> list[Column]:
     return counters
 
 
+def broken_rules(rules: Mapping[str, str]) -> Column:
+    """The names of the rules that a row breaks, in alphabetical order and joined by commas; NULL
+    if it breaks none. A rule that cannot be judged is not broken."""
+    names = F.array_compact(F.array(*(F.when(~F.expr(rules[name]), F.lit(name)) for name in sorted(rules))))
+    return F.when(F.size(names) > 0, F.concat_ws(",", names))
+
+
 def expectation_report(df: DataFrame, table_name: str, rules: Mapping[str, str]) -> DataFrame:
     """Count, in one pass over ``df``, the rows passing, failing and not judged by each rule.
 

@@ -16,11 +16,12 @@ import logging
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from claimslake.operators.quality import RULES, report_rows, rule_counters
+from claimslake.operators.quality import RULES, broken_rules, report_rows, rule_counters
 from claimslake.plans import agents as agent_facts
 from claimslake.plans import customers as customer_facts
 from claimslake.plans import providers as provider_facts
@@ -169,6 +170,22 @@ def update_silver(store: TableStore, raw: RawTables, tables: Sequence[str] = BAT
     return [silver_name(table) for table, built in zip(tables, each_table(tables, update)) if built]
 
 
+def quarantine(store: TableStore, silver: SilverTables, tables: Sequence[str] = BATCH_TABLES) -> DataFrame:
+    """Store the rows of each silver table that break a quality rule as ``<table>_quarantine``,
+    with all their columns and the ``failed_rules``.
+
+    Returns the number of such rows per table, value of its first column and rules broken."""
+    def set_aside(table: str) -> DataFrame:
+        rows = silver.table(table)
+        bad = rows.withColumn("failed_rules", broken_rules(RULES[table])).filter("failed_rules IS NOT NULL")
+        stored = store.save(bad, f"{table}_quarantine", "silver", f"Rows of {table} that break a quality rule")
+        return (stored.groupBy(F.col(rows.columns[0]).cast("string").alias("record_id"), "failed_rules")
+                .agg(F.count("*").alias("row_count"))
+                .select(F.lit(table).alias("table_name"), "record_id", "failed_rules", "row_count"))
+
+    return reduce(DataFrame.unionByName, each_table(tables, set_aside))
+
+
 def gold_tables(silver: SilverTables) -> dict[str, DataFrame]:
     """The three batch fact tables, computed from silver tables."""
     return {
