@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimslake.functions.money import TOTAL
@@ -23,19 +23,25 @@ def premium_earned_by_month(policies: DataFrame) -> DataFrame:
     before they start, are left out; a missing premium is 0, a missing plan a plan of its own."""
     months = F.sequence(F.trunc("policy_start_date", "month"), F.trunc("policy_end_date", "month"),
                         F.expr("INTERVAL 1 MONTH"))
+    period = ["plan_id", "policy_number", "policy_start_date", "policy_end_date"]
+    # Policies are brought together before their rows are spread over months, which then need no
+    # further shuffle.
+    rows_of_policy = F.count("*").over(Window.partitionBy("plan_id", "policy_number"))
     parts = (policies.filter("policy_number IS NOT NULL AND policy_start_date <= policy_end_date")
-             .select("plan_id", "policy_number", "policy_start_date", "policy_end_date",
-                     F.coalesce("daily_premium", F.lit(0)).alias("premium"), F.explode(months).alias("month"))
+             .groupBy(*period).agg(F.max(F.coalesce("daily_premium", F.lit(0))).alias("premium"))
+             .withColumn("periods", rows_of_policy)
+             .select(*period, "premium", "periods", F.explode(months).alias("month"))
              .withColumn("first", F.day(F.greatest("policy_start_date", "month")))
              .withColumn("last", F.day(F.least("policy_end_date", F.last_day("month")))))
-    # A maximum per day of the month, not a row per day: rows of one policy shrink to one per month
-    # before they are shuffled.
+    days = F.col("last") - F.col("first") + 1
+    single = parts.filter("periods = 1").select("plan_id", "month", (F.col("premium") * days).cast(TOTAL).alias("earned"))
+    # Periods of one policy may overlap: a maximum per day of the month, not a row per day.
     daily = [F.max(F.when(F.lit(day).between(F.col("first"), F.col("last")), F.col("premium"))).alias(f"day_{day}")
              for day in DAYS_OF_MONTH]
     earned = reduce(add, (F.coalesce(f"day_{day}", F.lit(0)).cast(TOTAL) for day in DAYS_OF_MONTH))
-    return (parts.groupBy("plan_id", "policy_number", "month").agg(*daily)
-            .select("plan_id", "month", earned.cast(TOTAL).alias("earned"))
-            .groupBy("plan_id", "month")
+    several = (parts.filter("periods > 1").groupBy("plan_id", "policy_number", "month").agg(*daily)
+               .select("plan_id", "month", earned.cast(TOTAL).alias("earned")))
+    return (single.unionByName(several).groupBy("plan_id", "month")
             .agg(F.count("*").alias("policies_in_force"), F.sum("earned").cast(TOTAL).alias("premium_earned")))
 
 

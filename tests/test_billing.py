@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 from decimal import Decimal
 
@@ -81,3 +82,19 @@ def test_quarantined_rows_add_up_to_the_quality_report(spark, folder):
     assert sum(store.table(f"{table}_quarantine").count() for table in BATCH_TABLES) == sum(row[3] for row in found)
     assert rows_of(jobs.quality_quarantine(spark, folder, "set_aside").groupBy().sum("row_count")) == [
         (sum(row[3] for row in found),)]
+
+
+def test_policies_are_not_shuffled_month_by_month(spark):
+    day = dt.date
+    policies = spark.createDataFrame(
+        [("L1", "P1", day(2024, 1, 31), day(2024, 3, 1), Decimal("2.00")),
+         ("L1", "P2", day(2024, 2, 1), day(2024, 2, 10), Decimal("1.00")),
+         ("L1", "P2", day(2024, 2, 6), day(2024, 2, 15), Decimal("3.00")),
+         (None, "P2", day(2024, 2, 6), day(2024, 2, 6), None)],
+        POLICIES)
+    earned = billing.premium_earned_by_month(policies)
+    assert {tuple(row) for row in earned.collect()} == {
+        ("L1", day(2024, 1, 1), 1, Decimal("2.00")), ("L1", day(2024, 2, 1), 2, Decimal("93.00")),
+        ("L1", day(2024, 3, 1), 1, Decimal("2.00")), (None, day(2024, 2, 1), 1, Decimal("0.00"))}
+    plan = earned._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" in plan and not re.search(r"hashpartitioning\([^)]*policy_number[^)]*month", plan)
