@@ -12,29 +12,35 @@ def treatment_paths(claims: DataFrame, policies: DataFrame, min_share: float = 0
 
     Other claims may lie between, and a treatment may repeat. Treatments are taken as written.
     A longer path is looked for only where its shorter ones are common enough, among the first
-    days on which each customer can have reached them."""
+    days on which each customer can have reached them. A customer's days with a treatment stay
+    together in one row, so that a path takes a row per customer and not one per day."""
     holders = policies.filter("customer_id IS NOT NULL").select("policy_number", "customer_id").distinct()
-    days = (claims.filter("claim_date IS NOT NULL AND treatment IS NOT NULL")
-            .select("policy_number", "treatment", "claim_date").distinct()
-            .join(holders, "policy_number").select("customer_id", "treatment", "claim_date").distinct())
-    everyone = days.agg(F.count_distinct("customer_id")).scalar()
+    visits = (claims.filter("claim_date IS NOT NULL AND treatment IS NOT NULL")
+              .select("policy_number", "treatment", "claim_date").distinct()
+              .join(holders, "policy_number").select("customer_id", "treatment", "claim_date").distinct()
+              .groupBy("customer_id", "treatment").agg(F.collect_list("claim_date").alias("days"))
+              .withColumn("last_day", F.array_max("days")))
+    everyone = visits.agg(F.count_distinct("customer_id")).scalar()
 
     def common(reached: DataFrame, steps: list[str]) -> DataFrame:
         return (reached.groupBy(*steps).agg(F.count("*").alias("customers"))
                 .withColumn("share", F.col("customers") / everyone).filter(F.col("share") >= min_share))
 
+    def few(paths: DataFrame) -> DataFrame:
+        # Common paths are few; joining on them by a shuffle would gather a treatment in one task.
+        return F.broadcast(paths) if min_share > 0 else paths
+
     # The first day on which a customer completes a path decides what can follow.
-    reached = days.groupBy("customer_id", F.col("treatment").alias("treatment_1")).agg(
-        F.min("claim_date").alias("since"))
+    reached = visits.select("customer_id", F.col("treatment").alias("treatment_1"), F.array_min("days").alias("since"))
     found = common(reached, ["treatment_1"])
     result = found
-    single = found.select(F.col("treatment_1").alias("treatment"))
-    later = days.join(single, "treatment")
+    later = visits.join(few(found.select(F.col("treatment_1").alias("treatment"))), "treatment")
     for length in (2, 3):
         steps = [f"treatment_{place}" for place in range(1, length + 1)]
-        reached = (reached.join(found.select(*steps[:-1]), steps[:-1]).join(later, "customer_id")
-                   .filter("claim_date > since").withColumnRenamed("treatment", steps[-1])
-                   .groupBy("customer_id", *steps).agg(F.min("claim_date").alias("since")))
+        next_day = F.array_min(F.filter("days", lambda day: day > F.col("since")))
+        reached = (reached.join(few(found.select(*steps[:-1])), steps[:-1]).join(later, "customer_id")
+                   .filter("last_day > since").withColumnRenamed("treatment", steps[-1])
+                   .select("customer_id", *steps, next_day.alias("since")))
         found = common(reached, steps)
         result = result.unionByName(found, allowMissingColumns=True)
     return result.select("treatment_1", "treatment_2", "treatment_3", "customers", "share")

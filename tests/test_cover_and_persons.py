@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -133,3 +134,19 @@ def test_persons_equal_brute_force(spark):
     found = rows_of(persons.customers_same_person(spark.createDataFrame(rows, CUSTOMERS)))
     assert set(found) == expected and len(found) == len(expected)
     assert any(count > 2 for *_, count in expected)
+
+
+def test_paths_take_a_row_per_customer_and_not_one_per_day(spark):
+    days = [dt.date(2024, 1, day) for day in range(1, 29)]
+    claims = spark.createDataFrame(
+        [("P1", "dental", day) for day in days] + [("P1", "vision", days[0]), ("P2", "vision", days[3])],
+        "policy_number string, treatment string, claim_date date")
+    policies = spark.createDataFrame([("P1", "C1"), ("P2", "C2")], "policy_number string, customer_id string")
+    found = paths.treatment_paths(claims, policies)
+    assert {tuple(row) for row in found.collect()} == {
+        ("dental", None, None, 1, 0.5), ("vision", None, None, 2, 1.0), ("dental", "dental", None, 1, 0.5),
+        ("vision", "dental", None, 1, 0.5), ("dental", "dental", "dental", 1, 0.5),
+        ("vision", "dental", "dental", 1, 0.5)}
+    # Paths are unique per customer as they are joined, so no customer's paths are gathered again.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Aggregate \[customer_id#\d+L?, treatment_1", plan)
