@@ -6,6 +6,8 @@ switched to it once it is complete: a write that stops part way leaves the old r
 rerun never appends twice. Partitioned tables are written through
 a rebalancing shuffle on the partition columns, so a hot value (one provider with a
 third of all claims) is split into several evenly sized files instead of one huge task.
+Columns with few values get a folder per value; the values of others share a fixed number of
+folders, as writing and listing a folder each would take longer than the rows themselves.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ _WRITTEN: dict[str, list[str]] = {}
 KEPT_VERSIONS = 2
 
 FOLDER_SUFFIX = "_partition"
+GROUP_SUFFIX = f"{FOLDER_SUFFIX}_group"
+#: Folders shared by the values of a column that has too many for a folder each.
+VALUE_GROUPS = 200
 
 
 def _literal(text: str) -> str:
@@ -38,9 +43,9 @@ def _literal(text: str) -> str:
     return f"'{escaped}'"
 
 
-def _folder_column(column: str, taken: Sequence[str]) -> str:
+def _folder_column(column: str, taken: Sequence[str], suffix: str = FOLDER_SUFFIX) -> str:
     """Name of the copy of a partition column that names the folders."""
-    name = column + FOLDER_SUFFIX
+    name = column + suffix
     while name in taken:
         name += "_"
     return name
@@ -58,11 +63,13 @@ def _folder_value(column: str) -> Column:
 def _from_folders(stored: DataFrame, folders: Mapping[str, str]) -> DataFrame:
     """Take partition columns (values of ``folders``) from the folders' names (its keys).
 
-    Only texts are: other types might not come back from a name exactly as they were."""
+    Only texts are: other types might not come back from a name exactly as they were, and
+    folders shared by several values don't tell them."""
     types = dict(stored.dtypes)
     values = {column: F.when(F.col(folder).rlike("^_+$"), F.expr(f"substring(`{folder}`, 2)"))
               .otherwise(F.col(folder))
-              for folder, column in folders.items() if types[column] == "string"}
+              for folder, column in folders.items()
+              if types[column] == "string" and not folder.startswith(column + GROUP_SUFFIX)}
     return stored.withColumns(values).drop(*folders)
 
 
@@ -88,21 +95,30 @@ class TableStore:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def save(self, df: DataFrame, name: str, layer: str, comment: str,
-             partition_by: Sequence[str] = ()) -> DataFrame:
+             partition_by: Sequence[str] = (), group_by: Sequence[str] = ()) -> DataFrame:
         """Replace table ``name`` with the rows of ``df`` and return the stored table.
 
         The returned DataFrame reads the version just written, with ``df``'s columns; a
         later write does not change it. ``partition_by`` columns name the folders through a
         copy, ``<column>_partition``; ``table`` reads them from there, so that a filter on
-        such a column opens the matching folders only.
+        such a column opens the matching folders only. The values of ``group_by`` columns share
+        ``VALUE_GROUPS`` folders, ``<column>_partition_group``, each value in one of them; files
+        are sorted by these columns, so that a filter skips what cannot match.
         """
         if layer not in LAYERS:
             raise ValueError(f"layer must be one of {LAYERS}, got {layer!r}")
         folders = {_folder_column(column, df.columns): column for column in partition_by}
-        to_write = df.withColumns({copy: _folder_value(column) for copy, column in folders.items()})
+        groups = {_folder_column(column, df.columns, GROUP_SUFFIX): column for column in group_by}
+        to_write = df.withColumns(
+            {copy: _folder_value(column) for copy, column in folders.items()}
+            | {copy: F.pmod(F.xxhash64(column), F.lit(VALUE_GROUPS)).cast("int") for copy, column in groups.items()})
+        folders |= groups
         version = os.path.join(self.location(name), uuid.uuid4().hex)
         if folders:
-            to_write.hint("rebalance", *folders).write.partitionBy(*folders).parquet(version)
+            spread = to_write.hint("rebalance", *folders)
+            if groups:
+                spread = spread.sortWithinPartitions(*folders, *group_by)
+            spread.write.partitionBy(*folders).parquet(version)
         else:
             to_write.write.parquet(version)
         self._switch(name, version, to_write.schema, list(folders), layer, comment)
@@ -131,7 +147,7 @@ class TableStore:
             session.sql(f"DROP TABLE IF EXISTS {table}")
             session.sql(f"CREATE TABLE {table} {definition} LOCATION {_literal(version)} "
                         f"TBLPROPERTIES ('quality' = '{layer}', 'definition' = '{made_as}')")
-        self.spark.catalog.refreshTable(table)
+            self.spark.catalog.refreshTable(table)
         written = _WRITTEN.setdefault(self.location(name), [])
         written.append(version)
         while len(written) > KEPT_VERSIONS:

@@ -107,3 +107,19 @@ def test_only_changed_deliveries_are_cleaned_again(spark, tmp_path):
     assert refresh.update_silver(store, raw) == ["claims_clean"]
     answer = jobs.silver_sql(spark, folder, database="unchanged_parts")
     assert ("gold", "dental", 2, 1) in set(map(tuple, answer.collect()))
+
+
+def test_many_partition_values_share_folders(spark, tmp_path):
+    store, day = TableStore(spark, "shared_folders", str(tmp_path / "lake")), dt.date(2024, 1, 1)
+    providers = [None, "", "a/b=c", *(f"V{number}" for number in range(1500))]
+    rows = [(f"N{number}", "P1", provider, day, "dental", None) for number, provider in enumerate(providers)]
+    schema = ", ".join(f"{name} {SILVER_TYPES['claims'][name.lower()]}" for name in RAW_COLUMNS["claims"])
+    stored = refresh.save_silver_table(store, "claims", spark.createDataFrame(rows, schema))
+    for table in (stored, store.table("claims_clean")):
+        assert table.columns == list(SILVER_TYPES["claims"])
+        assert set(map(tuple, table.collect())) == set(rows) and table.count() == len(rows)
+        assert [row.claim_number for row in table.where("provider_id = 'V7'").collect()] == ["N10"]
+    folders = {file.parent for file in Path(store.version("claims_clean").removeprefix("file:")).rglob("*.parquet")}
+    assert 1 < len(folders) <= 200
+    refresh.save_silver_table(store, "claims", spark.createDataFrame(rows[:5], schema))
+    assert set(map(tuple, store.table("claims_clean").collect())) == set(rows[:5])
