@@ -40,6 +40,18 @@ def map_rows(df: DataFrame, columns: Sequence[str], schema: str,
     ``columns`` into a tuple of new values, whose names and types ``schema`` gives as DDL.
     Other columns are not read.
     """
+    def prepare_lists():
+        function = prepare()
+        return lambda *values: [function(*row) for row in zip(*values)]
+
+    return map_row_lists(df, columns, schema, prepare_lists, carry)
+
+
+def map_row_lists(df: DataFrame, columns: Sequence[str], schema: str,
+                  prepare: Callable[[], Callable[..., list[tuple]]],
+                  carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """``map_rows`` for a function that takes up to ``ROWS_AT_ONCE`` rows at a time: a list of
+    values per column in, a list with a tuple per row out."""
     new = StructType.fromDDL(schema)
     new_arrow = to_arrow_schema(new)
     out = StructType([df.schema[name] for name in carry] + new.fields)
@@ -50,8 +62,8 @@ def map_rows(df: DataFrame, columns: Sequence[str], schema: str,
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
-                values = zip(*(part.column(read.index(name)).to_pylist() for name in columns))
-                made = record_batch([function(*row) for row in values], new_arrow)
+                values = [part.column(read.index(name)).to_pylist() for name in columns]
+                made = record_batch(function(*values), new_arrow)
                 kept = [part.column(read.index(name)) for name in carry]
                 yield pa.RecordBatch.from_arrays([*kept, *made.columns], [*carry, *new_arrow.names])
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from claimslake.llm import language_id, licenses, quality, secret_spans, toxicity
@@ -132,9 +133,34 @@ def test_secrets_without_a_digit_are_found():
     field.weights["any"][:] = [-5, 1, 1]
     for key in ("QwmadeUpErTyzKeyLoPa", "zxkqvmadeup", "MADEUPKEYOFALETTERS"):  # made up for this test
         text = f"use {key} for the connection"
-        assert [text[start:end] for _, start, end in secret_spans.find_secrets(text, field)] == [key]
+        assert [text[start:end] for _, start, end in secret_spans.find_secrets(text, field)] == text.split()
         (_, tags), = secret_spans.labelled_runs(f'token: "{key}" works')
-        assert tags == [1]
+        assert tags == [0, 1, 0]
+
+
+def test_short_and_plain_words_can_be_secrets():
+    words = ["lantern", "meadow", "kiwi42", "harbour", "violet", "copper"]  # made up for this test
+    texts = [f"the {word} stood by the door, secret: {word} and more" for word in words] * 3
+    field = secret_spans.learn_part([*texts, None, "", "the door and more of the garden"])
+    text = "the willow stood by the door, secret word: willow and more"
+    assert secret_spans.find_secrets(text, field) == [("learned", 43, 49)]
+
+
+def test_long_texts_are_decoded_as_a_whole():
+    rng = np.random.default_rng(4)
+    field = secret_spans.SecretField()
+    for length in (1, 2, 50, 700):
+        field.moves = rng.normal(size=(3, 3))
+        emissions, moves = rng.normal(size=(length, 3)), field.transitions()
+        emissions[:, 0] += rng.choice([0, 5, 20], length)
+        score, back = moves[0] + emissions[0], []
+        for emission in emissions[1:]:
+            back.append((score[:, None] + moves).argmax(axis=0))
+            score = (score[:, None] + moves).max(axis=0) + emission
+        tags = [(score + moves[:, 0]).argmax()]
+        for best in reversed(back):
+            tags.append(best[tags[-1]])
+        assert field.best_tags(emissions).tolist() == tags[::-1]
 
 
 def test_field_decodes_the_best_path():
