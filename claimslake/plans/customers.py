@@ -1,7 +1,9 @@
 """Customer facts: renewals, claim frequency, premium ratio, settlement, reimbursement
 ratio, rejections and invalid claims.
 
-Three shared aggregates feed the seven metrics, so each input is joined once:
+The fact table computes all metrics in one pass: each claims row gets the totals of its
+reimbursement and rejection rows, is joined to its policy and summed per customer and claim
+quarter. Metrics asked for alone join only what they need:
 
 * ``claims JOIN policies`` per customer and claim quarter -> frequency, premium ratio,
   invalid claims;
@@ -10,16 +12,19 @@ Three shared aggregates feed the seven metrics, so each input is joined once:
 * ``rejected_claims JOIN claims JOIN policies`` -> rejections, rolled up from per-claim
   counts.
 
-The outcome tables are never joined together here (a claim both reimbursed and
+Rows of the outcome tables are never joined together here (a claim both reimbursed and
 rejected would otherwise multiply). Quarters merge across years and a NULL claim date
 is its own quarter.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimslake.plans.outcomes import with_outcomes
 from claimslake.plans.reports import roll_up
 
 
@@ -30,11 +35,11 @@ def customer_renewals(policies: DataFrame) -> DataFrame:
 
 
 def customer_quarter_totals(claims: DataFrame, policies: DataFrame,
-                            by_year: bool = False) -> DataFrame:
+                            by_year: bool = False, measures: Sequence[str] = ()) -> DataFrame:
     """Per customer id and claim quarter over ``claims JOIN policies``: pairs, claims with
-    a number, summed premium, claims above the policy's coverage. Quarters of different
-    years merge unless ``by_year``."""
-    pairs = claims.select("policy_number", "claim_number", "claim_date", "amount_claimed").join(
+    a number, summed premium, claims above the policy's coverage, and sums of further
+    ``measures`` of the claims. Quarters of different years merge unless ``by_year``."""
+    pairs = claims.select("policy_number", "claim_number", "claim_date", "amount_claimed", *measures).join(
         policies.select("policy_number", "customer_id", "daily_premium", "insurance_coverage"),
         "policy_number")
     periods = [F.quarter("claim_date").alias("quarter")]
@@ -45,16 +50,19 @@ def customer_quarter_totals(claims: DataFrame, policies: DataFrame,
         F.count("claim_number").alias("numbered"),
         F.sum("daily_premium").alias("premium"),
         F.count_if(F.col("amount_claimed") > F.col("insurance_coverage")).alias("invalid"),
+        *(F.sum(measure).alias(measure) for measure in measures),
     )
 
 
-def _quarterly_metrics(claims: DataFrame, policies: DataFrame, by_year: bool = False) -> DataFrame:
-    quarters = customer_quarter_totals(claims, policies, by_year)
+def _quarterly_metrics(claims: DataFrame, policies: DataFrame, by_year: bool = False,
+                       measures: Sequence[str] = ()) -> DataFrame:
+    quarters = customer_quarter_totals(claims, policies, by_year, measures)
     ratio = F.try_divide(F.col("premium").cast("double"), F.nullif(F.col("numbered"), F.lit(0)))
     return quarters.groupBy("customer_id").agg(
         F.avg(F.col("pairs").cast("double")).alias("average_claim_frequency"),
         F.avg(ratio).alias("quarterly_avg_ratio"),
         F.sum("invalid").cast("bigint").alias("invalid_claims"),
+        *(F.sum(measure).alias(measure) for measure in measures),
     )
 
 
@@ -77,6 +85,15 @@ def customer_invalid_claims(claims: DataFrame, policies: DataFrame) -> DataFrame
     return _quarterly_metrics(claims, policies).select("customer_id", "invalid_claims")
 
 
+def _settlement_columns() -> list[Column]:
+    return [
+        F.try_divide(F.col("day_sum").cast("double"), F.nullif(F.col("day_count"), F.lit(0)))
+        .alias("average_settlement_days"),
+        F.try_divide(F.col("approved").cast("double"), F.nullif(F.col("claimed").cast("double"), F.lit(0.0)))
+        .alias("reimbursement_to_claim_ratio"),
+    ]
+
+
 def _settlement_metrics(claims: DataFrame, policies: DataFrame,
                         reimbursement: DataFrame) -> DataFrame:
     combos = reimbursement.select("claim_number", "reimbursement_date", "amount_approved").join(
@@ -90,13 +107,7 @@ def _settlement_metrics(claims: DataFrame, policies: DataFrame,
         .groupBy("customer_id").agg(
             F.sum("day_sum").alias("day_sum"), F.sum("day_count").alias("day_count"),
             F.sum("approved").alias("approved"), F.sum("claimed").alias("claimed"))
-    return per_customer.select(
-        "customer_id",
-        F.try_divide(F.col("day_sum").cast("double"), F.nullif(F.col("day_count"), F.lit(0)))
-        .alias("average_settlement_days"),
-        F.try_divide(F.col("approved").cast("double"), F.nullif(F.col("claimed").cast("double"), F.lit(0.0)))
-        .alias("reimbursement_to_claim_ratio"),
-    )
+    return per_customer.select("customer_id", *_settlement_columns())
 
 
 def customer_settlement_days(claims: DataFrame, policies: DataFrame,
@@ -130,17 +141,16 @@ def customers_agg_facts(claims: DataFrame, policies: DataFrame, reimbursement: D
                         rejected_claims: DataFrame) -> DataFrame:
     """Customer fact table: one row per customer id holding a policy (NULL included),
     every metric attached by non-NULL id and left NULL (not 0) when missing."""
-    renewals = customer_renewals(policies)
-    quarterly = _quarterly_metrics(claims, policies)
-    settlement = _settlement_metrics(claims, policies, reimbursement)
-    rejected = customer_rejected_claims(claims, policies, rejected_claims)
-
-    def attach(left: DataFrame, right: DataFrame) -> DataFrame:
-        # A NULL id on either side never matches, as an equi-join requires.
-        return left.join(right, "customer_id", "left")
-
-    out = attach(attach(attach(renewals, quarterly), settlement), rejected)
-    return out.select(
+    dated = F.when(F.col("claim_date").isNotNull(), F.col("dated_payouts"))
+    handled = with_outcomes(claims.select("policy_number", "claim_number", "claim_date", "amount_claimed"),
+                            reimbursement, rejected_claims).withColumns({
+        "day_sum": F.col("payout_days") - dated * F.unix_date("claim_date"),
+        "day_count": dated,
+        "claimed": F.col("amount_claimed") * F.col("payouts").cast("int"),
+    })
+    measures = ("day_sum", "day_count", "approved", "claimed", "refusals")
+    totals = _quarterly_metrics(handled, policies, measures=measures)
+    # A NULL id on either side never matches, as an equi-join requires.
+    return customer_renewals(policies).join(totals, "customer_id", "left").select(
         "customer_id", "total_policy_renewals", "average_claim_frequency", "quarterly_avg_ratio",
-        "average_settlement_days", "reimbursement_to_claim_ratio", "total_claims_rejected",
-        "invalid_claims")
+        *_settlement_columns(), F.col("refusals").alias("total_claims_rejected"), "invalid_claims")

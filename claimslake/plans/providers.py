@@ -8,55 +8,47 @@ may be both. Two notions of "rejected" coexist on purpose:
 * settlement time and the reimbursed count leave out combinations whose rejection
   carries a reason (a rejection row with a NULL reason counts as not rejected).
 
-Profit, settlement time and the reimbursed count are computed in one pass over
-``claims LEFT JOIN reimbursement LEFT JOIN rejected_claims``. All joins are on
-``claim_number``, so Spark shuffles each input once and joins co-partitioned; the per
-provider aggregate then runs with a map-side partial aggregate, so a hospital holding a
-large share of all claims never lands whole in one task. The rejected count is kept
-apart: joining it through the reimbursement rows would count a rejection once per
-settlement.
+A claim with several reimbursement and rejection rows counts once per combination of them. All
+metrics are computed in one pass over the claims, each with the totals of its outcome rows, so
+combinations are multiplied out as numbers and never as rows. The per provider aggregate runs
+with a map-side partial aggregate, so a hospital holding a large share of all claims never lands
+whole in one task. The rejected count is per rejection row, not per combination.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimslake.functions.money import TOTAL
-
-
-def _days_between(later: str, earlier: str) -> Column:
-    return F.datediff(F.col(later), F.col(earlier))
-
-
-def claim_outcomes(claims: DataFrame, reimbursement: DataFrame,
-                   rejected_claims: DataFrame) -> DataFrame:
-    """Every claim combined with each of its reimbursement rows (or none) and each of its
-    rejection rows (or none). ``rejected`` is TRUE when a rejection row matched."""
-    paid = reimbursement.select("claim_number", "reimbursement_date", "amount_approved")
-    refused = rejected_claims.select("claim_number", "reason", F.lit(True).alias("rejected"))
-    return (claims.select("claim_number", "provider_id", "claim_date", "amount_claimed")
-            .join(paid, "claim_number", "left")
-            .join(refused, "claim_number", "left"))
+from claimslake.plans.outcomes import with_outcomes
 
 
 def provider_outcome_totals(claims: DataFrame, reimbursement: DataFrame,
                             rejected_claims: DataFrame, by_year: bool = False) -> DataFrame:
     """Per provider id (NULL a group), with ``by_year`` also per claim year: profit over
-    never-rejected claims, mean settlement days, reimbursed combinations, and whether any
-    never-rejected claim exists."""
-    combos = claim_outcomes(claims, reimbursement, rejected_claims)
-    never_rejected = F.col("rejected").isNull()
-    no_reason = F.col("reason").isNull()
-    approved = F.col("amount_approved").isNotNull()
-    profit = F.when(~approved, F.lit(0)).otherwise(F.col("amount_claimed") - F.col("amount_approved"))
-    days = F.when(~approved, F.lit(0)).otherwise(_days_between("reimbursement_date", "claim_date"))
-    settled_days = F.when(no_reason, days)
-    return combos.groupBy("provider_id", *([F.year("claim_date").alias("claim_year")] if by_year else [])).agg(
+    never-rejected claims, mean settlement days, reimbursed combinations, never-rejected
+    claims, claims with a rejection row, and rejection rows with a reason."""
+    handled = with_outcomes(claims.select("claim_number", "provider_id", "claim_date", "amount_claimed"),
+                            reimbursement, rejected_claims)
+    never_rejected = F.col("refusals").isNull()
+    approvals = F.coalesce("approvals", F.lit(0))
+    pending = F.greatest(F.coalesce("payouts", F.lit(0)), F.lit(1)) - approvals  # combinations without approval
+    # Combinations without approval add 0; those of an unknown amount claimed add nothing.
+    profit = F.when(approvals == 0, F.lit(0)) \
+        .when(F.col("amount_claimed").isNotNull(), F.col("amount_claimed") * approvals.cast("int") - F.col("approved")) \
+        .when(pending > 0, F.lit(0))
+    dated = F.when(F.col("claim_date").isNull(), F.lit(0)).otherwise(F.coalesce("dated_approvals", F.lit(0)))
+    days = F.when(dated > 0, F.col("approval_days") - dated * F.unix_date("claim_date")).otherwise(F.lit(0))
+    no_reason = F.when(never_rejected, F.lit(1)).otherwise(F.col("refusals") - F.col("reasons"))
+    settled = F.sum(no_reason * (pending + dated))
+    return handled.groupBy("provider_id", *([F.year("claim_date").alias("claim_year")] if by_year else [])).agg(
         F.sum(F.when(never_rejected, profit)).cast(TOTAL).alias("total_profit"),
         F.count_if(never_rejected).alias("kept_claims"),
-        (F.sum(settled_days).cast("double") / F.count(settled_days)).alias("average_settlement_time"),
-        F.count_if(no_reason & approved).alias("total_reimburse_claims"),
+        (F.sum(no_reason * days).cast("double") / F.nullif(settled, F.lit(0))).alias("average_settlement_time"),
+        F.sum(no_reason * approvals).alias("total_reimburse_claims"),
+        F.count("refusals").alias("refused_claims"),
+        F.coalesce(F.sum("reasons"), F.lit(0)).alias("total_rejected_claims"),
     )
 
 
@@ -100,30 +92,24 @@ def providers_agg_facts(claims: DataFrame, reimbursement: DataFrame,
     The provider table plays no part, so unknown provider ids appear. ``keep_all=True``
     keeps every provider with a claim instead, with NULL where a metric has no row."""
     totals = provider_outcome_totals(claims, reimbursement, rejected_claims)
-    rejected = provider_rejected_claims(claims, rejected_claims)
     if keep_all:
-        totals = totals.withColumn(
-            "total_profit", F.when(F.col("kept_claims") > 0, F.col("total_profit")))
-        return totals.join(rejected, "provider_id", "left").select(
-            "provider_id", "total_profit", "average_settlement_time", "total_reimburse_claims",
-            "total_rejected_claims")
-    totals = totals.where((F.col("kept_claims") > 0) & F.col("provider_id").isNotNull())
-    return totals.join(rejected, "provider_id").select(
-        "provider_id", "total_profit", "average_settlement_time", "total_reimburse_claims",
-        "total_rejected_claims")
+        known = F.col("provider_id").isNotNull() & (F.col("refused_claims") > 0)
+        totals = totals.withColumns({
+            "total_profit": F.when(F.col("kept_claims") > 0, F.col("total_profit")),
+            "total_rejected_claims": F.when(known, F.col("total_rejected_claims"))})
+    else:
+        totals = totals.where((F.col("kept_claims") > 0) & (F.col("refused_claims") > 0)
+                              & F.col("provider_id").isNotNull())
+    return totals.select("provider_id", "total_profit", "average_settlement_time", "total_reimburse_claims",
+                         "total_rejected_claims")
 
 
 def provider_facts_by_year(claims: DataFrame, reimbursement: DataFrame,
                            rejected_claims: DataFrame) -> DataFrame:
     """``providers_agg_facts`` for the claims of each calendar year alone, claims without a
     date being a year of their own (NULL)."""
-    totals = provider_outcome_totals(claims, reimbursement, rejected_claims, by_year=True) \
-        .where((F.col("kept_claims") > 0) & F.col("provider_id").isNotNull())
-    rejected = (claims.select("claim_number", F.col("provider_id").alias("id"),
-                              F.year("claim_date").alias("year"))
-                .join(rejected_claims.select("claim_number", "reason"), "claim_number")
-                .groupBy("id", "year").agg(F.count("reason").alias("total_rejected_claims")))
-    same = (F.col("provider_id") == F.col("id")) & F.col("claim_year").eqNullSafe(F.col("year"))
-    return totals.join(rejected, same).select(
+    totals = provider_outcome_totals(claims, reimbursement, rejected_claims, by_year=True)
+    return totals.where((F.col("kept_claims") > 0) & (F.col("refused_claims") > 0)
+                        & F.col("provider_id").isNotNull()).select(
         "provider_id", "claim_year", "total_profit", "average_settlement_time",
         "total_reimburse_claims", "total_rejected_claims")

@@ -216,3 +216,37 @@ def test_providers_by_policies_null_names_and_zero_links(spark):
                                  ("P2", None, None, None, None, None, None)], POL)
     rows = [tuple(r) for r in insights.providers_by_policies(provider, claims, pol, n=10).collect()]
     assert sorted(rows, key=repr) == sorted([(None, 2), ("Solo", 0), ("Ghost", 0)], key=repr)
+
+
+def test_facts_count_combinations_of_outcomes_and_leave_unknown_values_out(spark):
+    import datetime as dt
+    d = dt.date
+    # Made up: one claim has two settlements and three rejections, others lack a date or an amount.
+    claims = spark.createDataFrame([
+        ("C1", "P1", "PR1", d(2020, 1, 1), "Dental_Care", Decimal("100.00")),
+        ("C2", "P1", "PR1", None, "Dental_Care", Decimal("40.00")),
+        ("C3", "P1", "PR1", d(2020, 1, 1), "Dental_Care", None),
+        ("C4", "P1", "PR2", d(2020, 1, 1), "Dental_Care", None),
+    ], CLAIMS)
+    reimbursement = spark.createDataFrame([
+        ("C1", d(2020, 1, 3), Decimal("10.00")), ("C1", d(2020, 1, 9), None),
+        ("C2", d(2020, 1, 3), Decimal("30.00")),
+        ("C3", d(2020, 1, 5), Decimal("7.00")), ("C4", None, Decimal("7.00")),
+    ], REIMB)
+    rejected = spark.createDataFrame([
+        ("R1", "C1", None, None), ("R2", "C1", None, None), ("R3", "C1", None, "Late Filing")], REJ)
+    policies = spark.createDataFrame([("P1", "CU1", "PL1", None, None, Decimal("1.00"), Decimal("99.00"))], POL)
+
+    totals = {r.provider_id: r for r in
+              providers.provider_outcome_totals(claims, reimbursement, rejected).collect()}
+    # C2 earned 10; what C3 and C4 earned is unknown.
+    assert (totals["PR1"].total_profit, totals["PR2"].total_profit) == (Decimal("10.00"), None)
+    # C1: two rejections without a reason x (2 days, and 0 for the settlement without amount); C3: 4 days.
+    assert totals["PR1"].average_settlement_time == pytest.approx((2 * 2 + 2 * 0 + 4) / 5)
+    assert totals["PR2"].average_settlement_time is None
+    assert totals["PR1"].total_reimburse_claims == 2 + 1 + 1
+
+    facts = customers.customers_agg_facts(claims, policies, reimbursement, rejected).first()
+    assert facts.average_settlement_days == pytest.approx((2 + 8 + 4) / 3)
+    assert facts.reimbursement_to_claim_ratio == pytest.approx((10 + 30 + 7 + 7) / (100 + 100 + 40))
+    assert (facts.total_claims_rejected, facts.invalid_claims) == (3, 1)

@@ -112,3 +112,12 @@ def test_windows_are_partitioned(spark, name):
             if depth >= 1:
                 current += ch
         assert len(groups) >= 2 and groups[1].strip(), line
+
+
+@pytest.mark.parametrize("name", ["providers_agg_facts", "customers_agg_facts"])
+def test_fact_tables_join_the_claims_once(spark, name):
+    from claimslake.plans import refresh
+
+    text = _initial_plan(refresh.gold_tables(jobs.silver(spark, SMALL))[name])
+    scans = [line for line in text.splitlines() if "FileScan parquet" in line and "/claims.parquet" in line]
+    assert len(scans) == 1
