@@ -40,7 +40,7 @@ def customer_quarter_totals(claims: DataFrame, policies: DataFrame,
     a number, summed premium, claims above the policy's coverage, and sums of further
     ``measures`` of the claims. Quarters of different years merge unless ``by_year``."""
     pairs = claims.select("policy_number", "claim_number", "claim_date", "amount_claimed", *measures).join(
-        policies.select("policy_number", "customer_id", "daily_premium", "insurance_coverage"),
+        policies.select("policy_number", "customer_id", "daily_premium", "insurance_coverage").hint("shuffle_hash"),
         "policy_number")
     periods = [F.quarter("claim_date").alias("quarter")]
     if by_year:

@@ -27,4 +27,6 @@ def with_outcomes(claims: DataFrame, reimbursement: DataFrame, rejected_claims:
         F.sum(approval_day).alias("approval_days"), F.count(approval_day).alias("dated_approvals"))
     refused = rejected_claims.groupBy("claim_number").agg(
         F.count(F.lit(1)).alias("refusals"), F.count("reason").alias("reasons"))
-    return claims.join(paid, "claim_number", "left").join(refused, "claim_number", "left")
+    # One row per claim number is small enough to look up, which spares sorting all claims by long texts.
+    return claims.join(paid.hint("shuffle_hash"), "claim_number", "left") \
+        .join(refused.hint("shuffle_hash"), "claim_number", "left")

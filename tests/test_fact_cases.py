@@ -250,3 +250,13 @@ def test_facts_count_combinations_of_outcomes_and_leave_unknown_values_out(spark
     assert facts.average_settlement_days == pytest.approx((2 + 8 + 4) / 3)
     assert facts.reimbursement_to_claim_ratio == pytest.approx((10 + 30 + 7 + 7) / (100 + 100 + 40))
     assert (facts.total_claims_rejected, facts.invalid_claims) == (3, 1)
+
+
+def test_claims_are_not_sorted_to_find_their_outcomes(spark, outcome_tables):
+    policies = spark.createDataFrame([("P1", "K1", None, None, None, Decimal("1.00"), Decimal("60.00"))], POL)
+    claims, reimbursement, rejected = outcome_tables
+    for facts, joins, rows in (
+            (providers.providers_agg_facts(claims, reimbursement, rejected), 2, 1),
+            (customers.customers_agg_facts(claims, policies, reimbursement, rejected), 3, 1)):
+        assert facts._jdf.queryExecution().executedPlan().toString().count("ShuffledHashJoin") == joins
+        assert facts.count() == rows
