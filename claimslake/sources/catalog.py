@@ -144,10 +144,11 @@ class TableStore:
             # location changes; those found in the folders follow it.
             session = self.spark.newSession()
             session.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
-            session.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")  # this session forgets the old files, too
             session.sql(f"CREATE TABLE {table} {definition} LOCATION {_literal(version)} "
                         f"TBLPROPERTIES ('quality' = '{layer}', 'definition' = '{made_as}')")
-            self.spark.catalog.refreshTable(table)
+            if not folders:  # refreshing lists all folders, twice
+                self.spark.catalog.refreshTable(table)
         written = _WRITTEN.setdefault(self.location(name), [])
         written.append(version)
         while len(written) > KEPT_VERSIONS:
@@ -155,10 +156,14 @@ class TableStore:
 
     def table(self, name: str) -> DataFrame:
         """A stored table as it was saved, without the copies that name its partition folders."""
-        self.spark.catalog.refreshTable(self.qualified(name))
-        folders = [column.name for column in self.spark.catalog.listColumns(f"{self.database}.{name}")
-                   if column.isPartition and FOLDER_SUFFIX in column.name]
-        return _from_folders(self.spark.table(self.qualified(name)),
+        columns = self.spark.catalog.listColumns(f"{self.database}.{name}")
+        folders = [column.name for column in columns if column.isPartition and FOLDER_SUFFIX in column.name]
+        if not folders:
+            self.spark.catalog.refreshTable(self.qualified(name))
+            return self.spark.table(self.qualified(name))
+        # Refreshing a table lists its folders three times, which takes long where they are many.
+        schema = ", ".join(f"`{column.name.replace('`', '``')}` {column.dataType}" for column in columns)
+        return _from_folders(self.spark.read.schema(schema).parquet(self.version(name)),
                              {folder: folder[:folder.rindex(FOLDER_SUFFIX)] for folder in folders})
 
     def version(self, name: str) -> str:

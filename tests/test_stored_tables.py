@@ -123,3 +123,18 @@ def test_many_partition_values_share_folders(spark, tmp_path):
     assert 1 < len(folders) <= 200
     refresh.save_silver_table(store, "claims", spark.createDataFrame(rows[:5], schema))
     assert set(map(tuple, store.table("claims_clean").collect())) == set(rows[:5])
+
+
+def test_many_folders_are_listed_once_to_read_a_table(spark, tmp_path):
+    store = TableStore(spark, "listed_once", str(tmp_path / "lake"))
+    rows = [(f"k{number}", number) for number in range(40)]  # Spark lists more than 32 folders in a job
+    store.save(spark.createDataFrame(rows, "k string, v int"), "t", "silver", "test", ["k"])
+    spark.sparkContext.setJobGroup("listing", "read a stored table")
+    try:
+        table = store.table("t")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [stage for job in status.getJobIdsForGroup("listing") for stage in status.getJobInfo(job).stageIds]
+    assert [tasks for stage in stages if (tasks := status.getStageInfo(stage).numTasks) >= 40] == [40]
+    assert set(map(tuple, table.collect())) == set(rows)
