reference_integrity_report: deduplicate each table once

Symptom: The report shuffled over three times the size of its input, and read claims, policies and customers twice.
Evidence: A left join drops NULL ids of the parent before its rows are deduplicated. Tables that are the child of one reference and the parent of another were therefore scanned, shuffled and deduplicated once with and once without their NULL ids; for claims that was 95 MB each time.
Fix: Join the counted ids with a full join, which needs no such filter. Ids that only the parent has add nothing to the counts, so the results are the same.
Effect: at 1 GB of input CPU 1119 -> 1051 s, shuffle 3.67 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.66 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 520 -> 520 MB; at 6 GB of input CPU 5176 -> 4629 s, shuffle 22.44 -> 15.14 GB, spill 8.42 -> 4.63 GB, read 6.37 -> 3.92 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1087 -> 1017 s, shuffle 3.70 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.65 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 520 -> 520 MB.

@@ -144,7 +144,9 @@ def reference_integrity(child: DataFrame, column: str, parent: DataFrame) -> Dat
     missing, copies = F.col(column).isNull(), F.col("copies")
     cases = {"missing": missing, "unknown": ~missing & copies.isNull(),
              "matched_once": copies == 1, "matched_repeatedly": copies > 1}
-    return used.join(known, column, "left").agg(
+    # Ids that only the parent has add nothing. A left join would first drop the parent's NULL ids, and a
+    # table that is the child of one reference and the parent of another would be deduplicated twice.
+    return used.join(known, column, "full").agg(
         *(_or_zero(F.sum(F.when(case, F.col("n")))).alias(name) for name, case in cases.items()))
 
 

@@ -61,6 +61,20 @@ def test_references_are_sorted_by_how_often_the_parent_has_the_id(spark):
     assert rows_of(trends.reference_integrity(child.limit(0), "id", parent)) == [(0, 0, 0, 0)]
 
 
+def test_ids_that_only_the_parent_has_count_nowhere(spark):
+    child = spark.createDataFrame([("a",), (None,), (None,), ("",)], "id string")
+    parent = spark.createDataFrame([("a",), ("c",), ("d",), ("d",), (None,), (None,)], "id string")
+    assert rows_of(trends.reference_integrity(child, "id", parent)) == [(2, 1, 1, 0)]
+
+
+def test_tables_with_several_references_are_read_and_deduplicated_once(spark):
+    report = jobs.reference_integrity_report(spark, SMALL)
+    report.collect()
+    final, _, _ = report._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")
+    for table in ("claims", "policies", "customers"):
+        assert final.count(f"/{table}.parquet") == 1, table
+
+
 @pytest.mark.parametrize("source_dir", [SMALL, ODD], ids=["sf0.001", "odd"])
 def test_reference_counts_add_up_to_the_tables(spark, source_dir):
     silver = jobs.silver(spark, source_dir)
