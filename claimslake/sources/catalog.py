@@ -17,7 +17,7 @@ import os
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -83,6 +83,8 @@ class TableStore:
         self.spark = spark
         self.database = database
         self.root = root or os.path.join(warehouse_dir(spark), f"{database}_lake")
+        # Rows of the versions that this store wrote, by the name of the version's folder.
+        self._rows_written: dict[str, int] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
     def qualified(self, name: str) -> str:
@@ -114,13 +116,16 @@ class TableStore:
             | {copy: F.pmod(F.xxhash64(column), F.lit(VALUE_GROUPS)).cast("int") for copy, column in groups.items()})
         folders |= groups
         version = os.path.join(self.location(name), uuid.uuid4().hex)
+        # Counted after the last shuffle: a repeated task before it would count its rows again.
+        counted, count = Observation(), F.count(F.lit(1)).alias("row_count")
         if folders:
-            spread = to_write.hint("rebalance", *folders)
+            spread = to_write.hint("rebalance", *folders).observe(counted, count)
             if groups:
                 spread = spread.sortWithinPartitions(*folders, *group_by)
             spread.write.partitionBy(*folders).parquet(version)
         else:
-            to_write.write.parquet(version)
+            to_write.observe(counted, count).write.parquet(version)
+        self._rows_written[os.path.basename(version)] = counted.get["row_count"]
         self._switch(name, version, to_write.schema, list(folders), layer, comment)
         return _from_folders(self.spark.read.schema(to_write.schema).parquet(version), folders)
 
@@ -186,9 +191,16 @@ class TableStore:
 
     def row_counts(self, names: Sequence[str], cells: bool = False) -> DataFrame:
         """One row per stored table: ``table_name``, ``row_count`` and, if asked for,
-        ``filled_cells`` (cells that are not NULL)."""
+        ``filled_cells`` (cells that are not NULL).
+
+        Rows that this store wrote were counted on the way; tables that have since been replaced
+        by others, and cells, are counted by reading them."""
         parts = []
         for name in names:
+            written = None if cells else self._rows_written.get(os.path.basename(self.version(name)))
+            if written is not None:
+                parts.append(self.spark.sql(f"SELECT {_literal(name)} AS table_name, {written}L AS row_count"))
+                continue
             table = self.table(name)
             filled = sum((F.count(column) for column in table.columns), F.lit(0)).cast("bigint")
             counts = [F.count(F.lit(1)).alias("row_count"), filled.alias("filled_cells")]

@@ -106,6 +106,26 @@ def test_a_write_that_fails_leaves_the_old_rows(spark, tmp_path):
     assert (store.table("t").count(), stored.count()) == (3, 5)
 
 
+def test_rows_are_counted_while_they_are_written(spark, tmp_path):
+    from claimslake.sources.catalog import TableStore
+
+    store = TableStore(spark, "counted", str(tmp_path / "lake"))
+    rows = spark.createDataFrame([(None, 1), (None, 1), ("", 2), ("a", None)], "k string, v int")
+    store.save(rows, "plain", "silver", "test")
+    store.save(rows, "folders", "silver", "test", ["k"])
+    store.save(rows, "groups", "silver", "test", [], ["k"])
+    store.save(rows.where("v > 9"), "none", "silver", "test", ["k"])
+    names = ["plain", "folders", "groups", "none"]
+    counts = store.row_counts(names)
+    assert counts.inputFiles() == []
+    assert dict(map(tuple, counts.collect())) == {"plain": 4, "folders": 4, "groups": 4, "none": 0}
+    # Another store replaces two of the tables: they are read to count them.
+    other = TableStore(spark, "counted", str(tmp_path / "lake"))
+    other.save(rows.limit(1), "plain", "silver", "test")
+    other.save(rows, "none", "silver", "test", ["k"])
+    assert dict(map(tuple, store.row_counts(names).collect())) == {"plain": 1, "folders": 4, "groups": 4, "none": 4}
+
+
 def test_jobs_side_by_side_do_not_disturb_each_other(spark):
     from concurrent.futures import ThreadPoolExecutor
 
