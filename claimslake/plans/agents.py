@@ -80,21 +80,16 @@ def agents_agg_facts(customers: DataFrame, policies: DataFrame) -> DataFrame:
     """
     monthly = agent_monthly_totals(customers, policies)
     per_agent = Window.partitionBy("agent_id")
-    known = monthly.where(F.col("agent_id").isNotNull()).select(
+    known = F.col("agent_id").isNotNull()
+    # Without an agent only the premium stays, so that agent's months become one row.
+    return monthly.select(
         "agent_id",
         F.sum("premium").over(per_agent).cast(TOTAL).alias("total_premium_collected"),
-        F.nullif(F.sum("started").over(per_agent), F.lit(0)).cast("bigint")
+        F.when(known, F.nullif(F.sum("started").over(per_agent), F.lit(0))).cast("bigint")
         .alias("number_of_renewing_customers"),
-        "start_month",
-        F.col("policies_sold").cast("bigint"),
-    )
-    unknown = monthly.where(F.col("agent_id").isNull()).groupBy("agent_id").agg(
-        F.sum("premium").cast(TOTAL).alias("total_premium_collected"),
-        F.lit(None).cast("bigint").alias("number_of_renewing_customers"),
-        F.lit(None).cast("int").alias("start_month"),
-        F.lit(None).cast("bigint").alias("policies_sold"),
-    )
-    return known.unionByName(unknown)
+        F.when(known, F.col("start_month")).alias("start_month"),
+        F.when(known, F.col("policies_sold")).cast("bigint").alias("policies_sold"),
+    ).distinct()
 
 
 def sales_totals(customers: DataFrame, policies: DataFrame) -> DataFrame:

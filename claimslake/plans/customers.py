@@ -39,15 +39,16 @@ def customer_quarter_totals(claims: DataFrame, policies: DataFrame,
     """Per customer id and claim quarter over ``claims JOIN policies``: pairs, claims with
     a number, summed premium, claims above the policy's coverage, and sums of further
     ``measures`` of the claims. Quarters of different years merge unless ``by_year``."""
-    pairs = claims.select("policy_number", "claim_number", "claim_date", "amount_claimed", *measures).join(
+    periods = {"year": F.year("claim_date")} if by_year else {}
+    periods["quarter"] = F.quarter("claim_date")
+    # Whether a claim has a number is all that is needed of it; the long text itself stays out of the shuffle.
+    pairs = claims.select("policy_number", F.col("claim_number").isNotNull().alias("has_number"), "amount_claimed",
+                          *(period.alias(name) for name, period in periods.items()), *measures).join(
         policies.select("policy_number", "customer_id", "daily_premium", "insurance_coverage").hint("shuffle_hash"),
         "policy_number")
-    periods = [F.quarter("claim_date").alias("quarter")]
-    if by_year:
-        periods.insert(0, F.year("claim_date").alias("year"))
     return pairs.groupBy("customer_id", *periods).agg(
         F.count(F.lit(1)).alias("pairs"),
-        F.count("claim_number").alias("numbered"),
+        F.count_if("has_number").alias("numbered"),
         F.sum("daily_premium").alias("premium"),
         F.count_if(F.col("amount_claimed") > F.col("insurance_coverage")).alias("invalid"),
         *(F.sum(measure).alias(measure) for measure in measures),

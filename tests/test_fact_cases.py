@@ -82,6 +82,27 @@ def test_agents_fact_table_null_agent_row(spark):
     ]
 
 
+def test_months_without_an_agent_become_one_row(spark):
+    import datetime as dt
+    cust = spark.createDataFrame([("CU1", "A", None, None, None, None, None, None, None)] * 2, CUST)
+    pol = spark.createDataFrame([
+        ("P1", "CU1", "PL1", dt.date(2020, 3, 1), None, Decimal("2.00"), None),
+        ("P2", "CU1", "PL1", dt.date(2020, 4, 1), None, Decimal("3.00"), None),
+        ("P3", "CU1", "PL1", None, None, None, None),
+    ], POL)
+    assert [tuple(r) for r in agents.agents_agg_facts(cust, pol).collect()] == [(None, Decimal("10.00"), None, None, None)]
+    assert agents.agents_agg_facts(cust, pol.limit(0)).collect() == []
+
+
+def test_premium_ratio_counts_only_claims_with_a_number(spark):
+    pol = spark.createDataFrame([("P1", "CU1", "PL1", None, None, Decimal("10.00"), None),
+                                 ("P2", "CU2", "PL1", None, None, Decimal("10.00"), None)], POL)
+    claims = spark.createDataFrame([("C1", "P1", None, None, None, None), (None, "P1", None, None, None, None),
+                                    ("", "P1", None, None, None, None), (None, "P2", None, None, None, None)], CLAIMS)
+    found = dict(map(tuple, customers.customer_premium_ratio(claims, pol).collect()))
+    assert found == {"CU1": 15.0, "CU2": None}  # three premiums over two numbers; no number at all
+
+
 def test_customer_facts_null_customer_and_missing_metrics(spark):
     import datetime as dt
     pol = spark.createDataFrame([

@@ -121,3 +121,21 @@ def test_fact_tables_join_the_claims_once(spark, name):
     text = _initial_plan(refresh.gold_tables(jobs.silver(spark, SMALL))[name])
     scans = [line for line in text.splitlines() if "FileScan parquet" in line and "/claims.parquet" in line]
     assert len(scans) == 1
+
+
+def test_agent_facts_read_the_policies_once(spark):
+    from claimslake.plans import refresh
+
+    text = _initial_plan(refresh.gold_tables(jobs.silver(spark, SMALL))["agents_agg_facts"])
+    assert text.count("/policies.parquet") == 1
+
+
+def test_customer_facts_shuffle_no_claim_numbers_to_the_policies(spark):
+    import re
+
+    from claimslake.plans import refresh
+
+    text = _initial_plan(refresh.gold_tables(jobs.silver(spark, SMALL))["customers_agg_facts"])
+    shuffled = re.findall(r"Exchange hashpartitioning\(policy_number#\d+, [^\n]*\n[^\n]*Project \[([^\n]*)\]", text)
+    assert any("has_number" in columns for columns in shuffled), text
+    assert not any(re.search(r"(^|, )claim_number#", columns) for columns in shuffled)
